@@ -252,3 +252,37 @@ def duplicate_current_keys(history: DataFrame, spec: HistorySpec, marker: _dt.da
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
     )
+
+
+def schema_violations(spark, source, target, spec: HistorySpec) -> DataFrame:
+    """Rows ``(check, column)`` for every way two schemas do not fit a versioned load.
+
+    Names match without regard to case.  Checks: no_key, key_missing, audit_missing,
+    column_mismatch, type_mismatch and uncomparable (map columns).  Empty when all pass.
+    """
+    from pyspark.sql import types as T
+
+    src = {f.name.lower(): f for f in source.fields}
+    tgt = {f.name.lower(): f for f in target.fields}
+    out: list[tuple[str, str | None]] = []
+    if not spec.keys:
+        out.append(("no_key", None))
+    for k in spec.keys:
+        if k.lower() not in src or k.lower() not in tgt:
+            out.append(("key_missing", k))
+    for a in (spec.start, spec.end, spec.flag):
+        if a is not None and a.lower() not in tgt:
+            out.append(("audit_missing", a))
+    audit = {a.lower() for a in spec.audit}
+    for name in sorted(set(src) ^ set(tgt)):
+        if name not in audit:
+            field = src.get(name) or tgt.get(name)
+            out.append(("column_mismatch", field.name))
+    for name in sorted(set(src) & set(tgt)):
+        if name not in audit and src[name].dataType != tgt[name].dataType:
+            out.append(("type_mismatch", tgt[name].name))
+    for fields in (src, tgt):
+        for name, f in fields.items():
+            if isinstance(f.dataType, T.MapType):
+                out.append(("uncomparable", f.name))
+    return spark.createDataFrame(sorted(set(out), key=lambda x: (x[0], x[1] or "")), "check string, column string")

@@ -81,12 +81,13 @@ def filter_run(runs: DataFrame, target: str) -> DataFrame:
     return runs.filter(F.col("target_table") == target)
 
 
-def run_applied_sql(run_select: str, history_select: str = "SELECT * FROM store_history", checks=None) -> str:
-    """Standard SQL (DuckDB dialect) for the store history after one run, as a set of rows.
+def run_ctes_sql(run_select: str, history_select: str = "SELECT * FROM store_history", checks=None) -> str:
+    """Common table expressions (DuckDB dialect) describing one store run against a history.
 
     ``run_select`` yields one row ``(run_id, d, m, mode)``; ``history_select`` the history
-    before the run.  Written as a changeset followed by an upsert, independently of the
-    single-join plan, so that each checks the other.
+    before the run.  Defines ``run``, ``batch``, ``hist``, ``hc`` (history with currency and
+    same-day tombstone flags), ``flags`` (whether a check rejects the run), ``curk`` (current
+    rows) and ``bk`` (batch keys with their current version, if any).
     """
     checks = set(checks or ("mode", "null_key", "duplicate_key", "duplicate_current", "run_date", "open_end", "stale_end"))
     conditions = ["FALSE"]
@@ -105,8 +106,7 @@ def run_applied_sql(run_select: str, history_select: str = "SELECT * FROM store_
     if "stale_end" in checks:
         conditions.append("EXISTS (SELECT 1 FROM hc, run WHERE NOT hc.cur AND hc.end_date >= run.d)")
     rejected = "\n    OR ".join(conditions)
-    return f"""
-WITH run AS ({run_select}),
+    return f"""WITH run AS ({run_select}),
 batch AS (SELECT b.store_id, b.location, b.value FROM store_batches b JOIN run r ON b.run_id = r.run_id),
 hist AS ({history_select}),
 hc AS (
@@ -122,7 +122,16 @@ bk AS (
          c.start_date AS c_start,
          (b.location IS DISTINCT FROM c.location OR b.value IS DISTINCT FROM c.value) AS differs,
          EXISTS (SELECT 1 FROM hc t WHERE t.tomb AND NOT t.cur AND t.store_id = b.store_id) AS has_tomb
-  FROM batch b LEFT JOIN curk c ON c.store_id = b.store_id),
+  FROM batch b LEFT JOIN curk c ON c.store_id = b.store_id)"""
+
+
+def run_applied_sql(run_select: str, history_select: str = "SELECT * FROM store_history", checks=None) -> str:
+    """Standard SQL for the store history after one run, as a set of rows.
+
+    Written as a changeset followed by an upsert, independently of the single-join plan,
+    so that each checks the other.  A rejected run leaves the history as it was.
+    """
+    return run_ctes_sql(run_select, history_select, checks) + """,
 tomb_ranked AS (
   SELECT hc.*, row_number() OVER (PARTITION BY store_id ORDER BY location NULLS FIRST, value NULLS FIRST) AS rn
   FROM hc WHERE tomb AND NOT cur),
@@ -177,3 +186,41 @@ INITIAL_HISTORY_SQL = run_applied_sql(
     "SELECT * FROM store_history WHERE FALSE",
     ("null_key", "duplicate_key"),
 )
+
+
+def changeset_sql(run_select: str, gated: bool = True) -> str:
+    """Standard SQL for the rows one run writes, labelled by kind of change.
+
+    With ``gated`` the result is empty when a check rejects the run.
+    """
+    gate = "WHERE NOT (SELECT rejected FROM flags)" if gated else ""
+    return run_ctes_sql(run_select) + f""",
+labelled AS (
+  SELECT b.store_id, b.location, b.value, r.d AS start_date, r.m AS end_date, 'Y' AS active_flag,
+         CASE WHEN b.has_tomb THEN 'reopen' ELSE 'insert' END AS change
+  FROM bk b, run r WHERE NOT b.has_cur
+  UNION ALL
+  SELECT b.store_id, b.location, b.value, r.d, r.m, 'Y',
+         CASE WHEN b.c_start IS NOT DISTINCT FROM r.d THEN 'overwrite' ELSE 'insert' END
+  FROM bk b, run r WHERE b.has_cur AND b.differs
+  UNION ALL
+  SELECT c.store_id, c.location, c.value, c.start_date, r.d - 1, 'N', 'close'
+  FROM curk c JOIN bk b ON b.store_id = c.store_id, run r
+  WHERE b.differs AND c.start_date IS DISTINCT FROM r.d
+  UNION ALL
+  SELECT c.store_id, c.location, c.value, c.start_date, r.d - 1, 'N', 'delete'
+  FROM curk c, run r
+  WHERE r.mode = 'full' AND c.store_id NOT IN (SELECT store_id FROM batch WHERE store_id IS NOT NULL))
+SELECT * FROM labelled {gate}
+"""
+
+
+# Rows the earliest delta run writes, labelled; empty when the run is rejected.
+CHANGESET_SQL = changeset_sql(earliest_run_sql(DELTA))
+# First five changes of each kind of the earliest delta run, by store key.
+CHANGE_PREVIEW_SQL = (
+    "WITH c AS (" + changeset_sql(earliest_run_sql(DELTA), gated=False) + ")\n"
+    "SELECT change, CAST(rank AS INTEGER) AS rank, store_id, location, value, start_date, end_date, active_flag FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY change ORDER BY store_id, start_date NULLS FIRST) AS rank FROM c) "
+    "WHERE rank <= 5"
+)
