@@ -84,7 +84,8 @@ def failed_checks(
     failed = []
     if "mode" in checks and run.mode is None:
         failed.append("mode")
-    flags = {**_flags_row(batch_flags(batch, spec)), **_flags_row(history_flags(history, spec, run))}
+    both = batch_flags(batch, spec).unionByName(history_flags(history, spec, run), allowMissingColumns=True)
+    flags = _flags_row(both.agg(*[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in both.columns]))
     failed += [name for name, bad in flags.items() if bad and name in checks]
     return sorted(failed)
 

@@ -1,0 +1,107 @@
+"""A history kept as a sequence of written versions with a ledger of runs.
+
+Every applied run writes a complete new history folder; nothing is ever overwritten.  A
+ledger folder holds one small JSON entry per finished run (applied or rejected) and per
+rollback, written through the Hadoop file system with an atomic rename.  The current
+history is the folder of the last applied run not rolled back (or the initial table), so:
+
+* progress is persisted after each run, and a restarted replay resumes after the last
+  finished run without applying any run twice;
+* a failed run leaves the previous version readable;
+* a rollback only repoints the current version to the one before the last applied run.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dimhistory.plans.job import LoadResult
+from dimhistory.session import write_text
+
+
+class VersionedHistory:
+    def __init__(self, spark: SparkSession, root: str, initial_path: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.initial_path = initial_path
+        self.ledger_dir = f"{self.root}/ledger"
+
+    # Hadoop file system access (metadata and tiny files only).
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def entries(self) -> list[dict]:
+        hpath, fs = self._fs(self.ledger_dir)
+        if not fs.exists(hpath):
+            return []
+        names = sorted(
+            str(st.getPath().getName()) for st in fs.listStatus(hpath) if str(st.getPath().getName()).endswith(".json")
+        )
+        out = []
+        for name in names:
+            fpath, _ = self._fs(f"{self.ledger_dir}/{name}")
+            stream = fs.open(fpath)
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = []
+            line = reader.readLine()
+            while line is not None:
+                text.append(line)
+                line = reader.readLine()
+            reader.close()
+            out.append(json.loads("\n".join(text)))
+        return out
+
+    def _append(self, entry: dict) -> None:
+        seq = len(self.entries())
+        write_text(self.spark, f"{self.ledger_dir}/{seq:08d}.json", json.dumps(entry, default=str))
+
+    def applied_stack(self) -> list[str]:
+        stack: list[str] = []
+        for e in self.entries():
+            if e["kind"] == "run" and e["return_code"] == 0:
+                stack.append(e["history_path"])
+            elif e["kind"] == "rollback" and stack:
+                stack.pop()
+        return stack
+
+    def finished_runs(self) -> set:
+        return {e["run_id"] for e in self.entries() if e["kind"] == "run"}
+
+    def current_path(self) -> str:
+        stack = self.applied_stack()
+        return stack[-1] if stack else self.initial_path
+
+    def current(self) -> DataFrame:
+        return self.spark.read.parquet(self.current_path())
+
+    def new_version_path(self, run_id) -> str:
+        return f"{self.root}/versions/run-{run_id}-{uuid.uuid4().hex}"
+
+    def record(self, result: LoadResult) -> None:
+        self._append(
+            {
+                "kind": "run",
+                "run_id": result.run_id,
+                "return_code": result.return_code,
+                "message": result.message,
+                "run_date": result.run_date.isoformat(),
+                "rows_inserted": result.rows_inserted,
+                "rows_updated": result.rows_updated,
+                "history_path": result.history_path,
+            }
+        )
+
+    def rollback(self) -> str | None:
+        """Undo the last applied run; return the path now current (None if nothing to undo)."""
+        stack = self.applied_stack()
+        if not stack:
+            return None
+        self._append({"kind": "rollback", "undone": stack[-1]})
+        return self.current_path()
