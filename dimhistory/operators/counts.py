@@ -42,11 +42,12 @@ def change_counts_per_run(history: DataFrame, batches: DataFrame, runs: DataFram
         if m is not None:
             marker_hit = marker_hit | (F.col(end) == date_lit(m))
     tomb = F.coalesce(F.col(end) == F.date_sub(F.col(start), 1), F.lit(False))
-    touchable = history.filter(marker_hit | tomb).select(*keys, start, end, *tracked)
+    touchable = history.filter(marker_hit | tomb).select(*keys, start, end, *tracked, F.lit(True).alias("_h"))
 
-    is_cur = F.col(end).isNull() | F.coalesce(F.col(end) == F.col("_m"), F.lit(False))
-    is_tomb_today = F.col(start).eqNullSafe(F.col("_d")) & F.col(end).eqNullSafe(F.date_sub(F.col("_d"), 1))
-    joined = staged.join(touchable, keys, "left").withColumn("_cur", F.coalesce(is_cur, F.lit(False)))
+    matched = F.col("_h").isNotNull()
+    is_cur = matched & (F.col(end).isNull() | F.coalesce(F.col(end) == F.col("_m"), F.lit(False)))
+    is_tomb_today = matched & F.col(start).eqNullSafe(F.col("_d")) & F.col(end).eqNullSafe(F.date_sub(F.col("_d"), 1))
+    joined = staged.join(touchable, keys, "left").withColumn("_cur", is_cur)
     same = values_struct(joined, tracked, "_s_").eqNullSafe(values_struct(joined, tracked))
     per_key = joined.groupBy("run_id", *keys).agg(
         F.max("_cur").alias("has_cur"),
@@ -73,10 +74,10 @@ def change_counts_per_run(history: DataFrame, batches: DataFrame, runs: DataFram
         .groupBy("_m")
         .agg(F.count(F.lit(1)).alias("_cur_rows"))
     )
-    matched = counted.groupBy("run_id").agg(F.sum("_matched").alias("_matched"))
+    matched_keys = counted.groupBy("run_id").agg(F.sum("_matched").alias("_matched"))
     absent = (
         runs.join(F.broadcast(cur_per_marker), runs["_m"].eqNullSafe(cur_per_marker["_m"]), "left")
-        .join(matched, "run_id", "left")
+        .join(matched_keys, "run_id", "left")
         .select(
             "run_id",
             F.when(F.col("_mode") == "full", F.lit(DELETE)).otherwise(F.lit(KEEP)).alias("change"),

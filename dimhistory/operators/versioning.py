@@ -48,11 +48,21 @@ _H = "_h_"
 
 
 def live_predicate(spec: HistorySpec, run: RunParams) -> Column:
-    """Rows a run can touch: current versions and tombstones dated on the run date."""
+    """Rows a run can touch: current versions and tombstones dated on the run date.
+
+    Written without ``coalesce`` so that Parquet receives it as pushed filters.
+    """
     start, end = F.col(spec.start), F.col(spec.end)
-    d = date_lit(run.run_date)
-    tomb_today = start.eqNullSafe(d) & end.eqNullSafe(date_lit(run.day_before))
-    return F.coalesce(is_current(spec.end, run.marker) | tomb_today, F.lit(False))
+    tomb_today = (start == date_lit(run.run_date)) & (end == date_lit(run.day_before))
+    return is_current(spec.end, run.marker) | tomb_today
+
+
+def frozen_predicate(spec: HistorySpec, run: RunParams) -> Column:
+    """The exact complement of :func:`live_predicate`, never NULL."""
+    start, end = F.col(spec.start), F.col(spec.end)
+    tomb_today = start.eqNullSafe(date_lit(run.run_date)) & end.eqNullSafe(date_lit(run.day_before))
+    closed = end.isNotNull() if run.marker is None else end.isNotNull() & (end != date_lit(run.marker))
+    return closed & ~tomb_today
 
 
 def classify(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunParams) -> DataFrame:
@@ -70,16 +80,16 @@ def classify(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunPa
     m = date_lit(run.marker)
     d_1 = date_lit(run.day_before)
 
-    live_pred = live_predicate(spec, run)
-    frozen = history.filter(~live_pred).select(*cols, F.lit(None).cast("string").alias(CHANGE))
+    frozen = history.filter(frozen_predicate(spec, run)).select(*cols, F.lit(None).cast("string").alias(CHANGE))
 
-    by_key = Window.partitionBy(*keys)
+    # One window per key over the live rows: current rows sort first, so the first row
+    # tells whether the key has a current version, and row 1 is the tombstone to reopen.
     orderable = [c for c in tracked if not has_map(history.schema[c].dataType)]
     ranked = Window.partitionBy(*keys).orderBy(F.col("_cur").desc(), *[F.col(c).asc_nulls_first() for c in orderable])
     live = (
-        history.filter(live_pred)
+        history.filter(live_predicate(spec, run))
         .withColumn("_cur", is_current(spec.end, run.marker))
-        .withColumn("_has_cur", F.max("_cur").over(by_key))
+        .withColumn("_has_cur", F.first("_cur").over(ranked))
         .withColumn("_rn", F.row_number().over(ranked))
         .select(
             *keys,

@@ -11,6 +11,7 @@ from dimhistory.operators.checks import failed_checks, normalized_mode, runs_pre
 from dimhistory.operators.counts import change_counts_per_run
 from dimhistory.operators.versioning import CHANGE, changeset as changeset_of
 from dimhistory.sources.tables import batch_of, earliest_run, read_table, runs_for
+from dimhistory.plans.checks import LOAD_PREFLIGHT_SQL
 from dimhistory.spec import DELTA, FULL, STORE_SPEC
 
 STORES = "stores"
@@ -142,3 +143,31 @@ k AS (SELECT h.store_id, bool_or({_CURRENT}) AS has_cur, max(h.end_date) AS last
       FROM store_history h, r GROUP BY h.store_id)
 SELECT b.store_id, b.location, b.value, k.last_end FROM b JOIN k ON k.store_id = b.store_id WHERE NOT k.has_cur
 """
+
+# Per valid stores run, applied alone: how many keys or current rows fall in each class.
+CHANGE_COUNTS_SQL = f"""
+WITH pf AS ({LOAD_PREFLIGHT_SQL}),
+v AS (
+  SELECT l.run_id, l.run_date AS d, l.end_marker AS m, lower(trim(l.load_mode)) AS mode
+  FROM load_runs l JOIN pf USING (run_id) WHERE l.target_table = 'stores' AND pf.passes),
+b AS (SELECT s.run_id, s.store_id, s.location, s.value, v.d, v.m FROM store_batches s JOIN v USING (run_id)),
+cls AS (
+  SELECT b.run_id,
+    CASE WHEN c.store_id IS NULL AND NOT EXISTS (
+              SELECT 1 FROM store_history t WHERE t.store_id = b.store_id AND t.start_date = b.d AND t.end_date = b.d - 1)
+           THEN 'insert'
+         WHEN c.store_id IS NULL THEN 'reopen'
+         WHEN b.location IS NOT DISTINCT FROM c.location AND b.value IS NOT DISTINCT FROM c.value THEN 'unchanged'
+         WHEN c.start_date IS NOT DISTINCT FROM b.d THEN 'overwrite'
+         ELSE 'close' END AS change
+  FROM b LEFT JOIN store_history c
+    ON c.store_id = b.store_id AND (c.end_date IS NULL OR coalesce(c.end_date = b.m, FALSE))),
+absent AS (
+  SELECT v.run_id, CASE WHEN v.mode = 'full' THEN 'delete' ELSE 'keep' END AS change, count(*) AS n
+  FROM v JOIN store_history c ON (c.end_date IS NULL OR coalesce(c.end_date = v.m, FALSE))
+  WHERE NOT EXISTS (SELECT 1 FROM store_batches s WHERE s.run_id = v.run_id AND s.store_id = c.store_id)
+  GROUP BY 1, 2)
+SELECT run_id, change, count(*) AS n FROM cls GROUP BY 1, 2
+UNION ALL
+SELECT run_id, change, n FROM absent WHERE n > 0
+"""

@@ -17,6 +17,8 @@ from dimhistory.spec import ASSORTMENT_SPEC, DELTA, FULL, STORE_SPEC, HistorySpe
 
 STORES = "stores"
 ASSORTMENT = "assortment"
+# Checks that guard the keys only: NULL and repeated batch keys, two current versions.
+KEY_CHECKS = ("null_key", "duplicate_key", "duplicate_current")
 
 
 def load_one_run(
@@ -51,7 +53,10 @@ def composite_key_load(spark: SparkSession, base: str) -> DataFrame:
     Prices, promotion flags, tag lists and dimension structs are all tracked.
     """
     run = earliest_run(read_table(spark, base, "load_runs"), ASSORTMENT, DELTA)
-    return load_one_run(spark, base, run, ASSORTMENT, ASSORTMENT_SPEC)
+    history = read_table(spark, base, "assortment_history")
+    batch = batch_of(read_table(spark, base, "assortment_batches"), run.run_id)
+    result = load(history, batch, ASSORTMENT_SPEC, run, checks=KEY_CHECKS)
+    return history_after(spark, history, result)
 
 
 def empty_history(spark: SparkSession, staging_schema: T.StructType, spec: HistorySpec = STORE_SPEC) -> DataFrame:
@@ -224,3 +229,46 @@ CHANGE_PREVIEW_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY change ORDER BY store_id, start_date NULLS FIRST) AS rank FROM c) "
     "WHERE rank <= 5"
 )
+
+# Assortment history after its earliest delta run, keyed by store and SKU.
+ASSORTMENT_AFTER_FIRST_DELTA_SQL = """
+WITH r AS (
+  SELECT run_id, run_date AS d, end_marker AS m FROM load_runs
+  WHERE target_table = 'assortment' AND lower(trim(load_mode)) = 'delta' ORDER BY run_id LIMIT 1),
+b AS (SELECT a.store_id, a.sku, a.shelf_price, a.on_promo, a.tags, a.dims FROM assortment_batches a JOIN r USING (run_id)),
+hc AS (SELECT h.*, (h.end_date IS NULL OR coalesce(h.end_date = r.m, FALSE)) AS cur,
+              (h.start_date IS NOT DISTINCT FROM r.d AND h.end_date IS NOT DISTINCT FROM r.d - 1) AS tomb
+       FROM assortment_history h, r),
+rejected AS (SELECT
+    EXISTS (SELECT 1 FROM b WHERE store_id IS NULL OR sku IS NULL)
+ OR EXISTS (SELECT 1 FROM b WHERE store_id IS NOT NULL AND sku IS NOT NULL GROUP BY store_id, sku HAVING count(*) > 1)
+ OR EXISTS (SELECT 1 FROM hc WHERE cur GROUP BY store_id, sku HAVING count(*) > 1) AS x),
+curk AS (SELECT * FROM hc WHERE cur),
+bk AS (
+  SELECT b.*, c.store_id IS NOT NULL AS has_cur, c.start_date AS c_start,
+         NOT (b.shelf_price IS NOT DISTINCT FROM c.shelf_price AND b.on_promo IS NOT DISTINCT FROM c.on_promo
+              AND b.tags IS NOT DISTINCT FROM c.tags AND b.dims IS NOT DISTINCT FROM c.dims) AS differs
+  FROM b LEFT JOIN curk c ON c.store_id = b.store_id AND c.sku = b.sku),
+reopen_keys AS (
+  SELECT DISTINCT t.store_id, t.sku FROM hc t JOIN bk ON bk.store_id = t.store_id AND bk.sku = t.sku
+  WHERE t.tomb AND NOT t.cur AND NOT bk.has_cur),
+tomb_ranked AS (
+  SELECT hc.*, row_number() OVER (PARTITION BY store_id, sku ORDER BY shelf_price NULLS FIRST) AS rn
+  FROM hc WHERE tomb AND NOT cur),
+kept AS (
+  SELECT store_id, sku, shelf_price, on_promo, tags, dims, start_date, end_date, active_flag FROM hc
+  WHERE NOT tomb AND NOT (cur AND (store_id, sku) IN (SELECT store_id, sku FROM bk WHERE has_cur AND differs))
+  UNION ALL
+  SELECT store_id, sku, shelf_price, on_promo, tags, dims, start_date, end_date, active_flag FROM tomb_ranked
+  WHERE NOT (rn = 1 AND (store_id, sku) IN (SELECT store_id, sku FROM reopen_keys))),
+fresh AS (
+  SELECT b.store_id, b.sku, b.shelf_price, b.on_promo, b.tags, b.dims, r.d, r.m, 'Y'
+  FROM bk b, r WHERE NOT b.has_cur OR b.differs
+  UNION ALL
+  SELECT c.store_id, c.sku, c.shelf_price, c.on_promo, c.tags, c.dims, c.start_date, r.d - 1, 'N'
+  FROM curk c JOIN bk b ON b.store_id = c.store_id AND b.sku = c.sku, r
+  WHERE b.differs AND c.start_date IS DISTINCT FROM r.d)
+SELECT * FROM kept WHERE NOT (SELECT x FROM rejected)
+UNION ALL SELECT * FROM fresh WHERE NOT (SELECT x FROM rejected)
+UNION ALL SELECT * FROM assortment_history WHERE (SELECT x FROM rejected)
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from dimhistory.functions.predicates import date_lit
 from dimhistory.operators.checks import runs_preflight
 from dimhistory.plans.job import LoadResult, load
+from dimhistory.plans.changes import CHANGE_COUNTS_SQL
+from dimhistory.plans.checks import LOAD_PREFLIGHT_SQL
 from dimhistory.plans.loads import run_applied_sql
 from dimhistory.plans.store import VersionedHistory
 from dimhistory.session import new_location
@@ -251,3 +253,20 @@ FROM v CROSS JOIN k
 JOIN snaps s1 ON s1.i = v.first_i
 LEFT JOIN snaps s2 ON s2.i = v.last_i + 1
 """
+
+# One status row per stores run, each loaded alone against the given history.
+LOAD_BY_NAME_SQL = f"""
+WITH pf AS ({LOAD_PREFLIGHT_SQL}),
+cc AS ({CHANGE_COUNTS_SQL}),
+agg AS (
+  SELECT run_id,
+         sum(CASE WHEN change IN ('insert', 'close') THEN n ELSE 0 END) AS ins,
+         sum(CASE WHEN change IN ('overwrite', 'close', 'reopen', 'delete') THEN n ELSE 0 END) AS upd
+  FROM cc GROUP BY run_id)
+SELECT l.run_id, CAST(CASE WHEN pf.passes THEN 0 ELSE -1 END AS INTEGER) AS return_code, l.run_date,
+       CAST(CASE WHEN pf.passes THEN coalesce(agg.ins, 0) ELSE 0 END AS BIGINT) AS rows_inserted,
+       CAST(CASE WHEN pf.passes THEN coalesce(agg.upd, 0) ELSE 0 END AS BIGINT) AS rows_updated,
+       CASE WHEN pf.passes THEN 'applied' ELSE 'rejected: ' || array_to_string(pf.failed, ', ') END AS message
+FROM load_runs l JOIN pf USING (run_id) LEFT JOIN agg USING (run_id)
+WHERE l.target_table = 'stores'
+"""
