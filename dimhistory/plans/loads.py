@@ -124,7 +124,7 @@ curk AS (SELECT * FROM hc WHERE cur),
 bk AS (
   SELECT b.store_id, b.location, b.value,
          c.store_id IS NOT NULL AS has_cur,
-         c.start_date AS c_start,
+         c.start_date AS c_start, c.location AS c_location, c.value AS c_value,
          (b.location IS DISTINCT FROM c.location OR b.value IS DISTINCT FROM c.value) AS differs,
          EXISTS (SELECT 1 FROM hc t WHERE t.tomb AND NOT t.cur AND t.store_id = b.store_id) AS has_tomb
   FROM batch b LEFT JOIN curk c ON c.store_id = b.store_id)"""
@@ -157,9 +157,9 @@ fresh AS (
   SELECT b.store_id, b.location, b.value, r.d AS start_date, r.m AS end_date, 'Y' AS active_flag
   FROM bk b, run r WHERE NOT b.has_cur OR b.differs
   UNION ALL
-  SELECT c.store_id, c.location, c.value, c.start_date, r.d - 1, 'N'
-  FROM curk c JOIN bk b ON b.store_id = c.store_id, run r
-  WHERE b.differs AND c.start_date IS DISTINCT FROM r.d
+  SELECT b.store_id, b.c_location, b.c_value, b.c_start, r.d - 1, 'N'
+  FROM bk b, run r
+  WHERE b.has_cur AND b.differs AND b.c_start IS DISTINCT FROM r.d
   UNION ALL
   SELECT c.store_id, c.location, c.value, c.start_date, r.d - 1, 'N'
   FROM curk c, run r
@@ -209,9 +209,9 @@ labelled AS (
          CASE WHEN b.c_start IS NOT DISTINCT FROM r.d THEN 'overwrite' ELSE 'insert' END
   FROM bk b, run r WHERE b.has_cur AND b.differs
   UNION ALL
-  SELECT c.store_id, c.location, c.value, c.start_date, r.d - 1, 'N', 'close'
-  FROM curk c JOIN bk b ON b.store_id = c.store_id, run r
-  WHERE b.differs AND c.start_date IS DISTINCT FROM r.d
+  SELECT b.store_id, b.c_location, b.c_value, b.c_start, r.d - 1, 'N', 'close'
+  FROM bk b, run r
+  WHERE b.has_cur AND b.differs AND b.c_start IS DISTINCT FROM r.d
   UNION ALL
   SELECT c.store_id, c.location, c.value, c.start_date, r.d - 1, 'N', 'delete'
   FROM curk c, run r
