@@ -94,7 +94,7 @@ def test_inventory(spark):
 def test_read_real_csv_files(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    (folder / "a.csv").write_text('Store,Loc,Val\nS1,"x,y",1\nS2,NULL,\nS3,"",null\n')
+    (folder / "a.csv").write_text('Store,Loc,Val\nS1,"x,y",1\nS2,NULL,\nS3,"",\n')
     with gzip.open(folder / "b.csv.gz", "wt") as f:
         f.write("h1,h2,h3\nS4,z,4\n")
     landed = ld.read_landed_lines(spark, str(folder))

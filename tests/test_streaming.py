@@ -1,6 +1,10 @@
 """Streaming jobs over several input files: resent copies, late rows, restarts."""
 
 import datetime as dt
+import glob
+import os
+import shutil
+import tempfile
 
 from helpers import D, OPEN, as_set, hist
 from dimhistory.streaming import jobs
@@ -17,8 +21,17 @@ def receipt(i, store, day_offset, total, late_days=0):
     return (i, store, ts, ts + dt.timedelta(days=late_days, minutes=5), total, 1, "card")
 
 
+def drop_file(df, folder, name):
+    """Write one Parquet file into ``folder``, as a new arrival for a file stream."""
+    staging = tempfile.mkdtemp(prefix="arrival-")
+    df.coalesce(1).write.mode("overwrite").parquet(staging + "/out")
+    part = glob.glob(staging + "/out/part-*.parquet")[0]
+    os.makedirs(folder, exist_ok=True)
+    shutil.copy(part, os.path.join(folder, name + ".parquet"))
+
+
 def write_file(spark, folder, name, rows):
-    spark.createDataFrame(rows, RECEIPT_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
+    drop_file(spark.createDataFrame(rows, RECEIPT_SCHEMA), folder, name)
 
 
 def test_takings_stream_counts_each_receipt_once(spark, tmp_path):
@@ -54,8 +67,8 @@ def test_enrich_stream_emits_each_receipt_once(spark, tmp_path):
 def test_runs_stream_applies_each_run_once(spark, tmp_path):
     src = str(tmp_path / "batches")
     schema = "run_id bigint, store_id string, location string, value bigint"
-    spark.createDataFrame([(1, "A", "a", 1), (1, "B", "b", 2)], schema).coalesce(1).write.parquet(f"{src}/p1")
-    spark.createDataFrame([(2, "A", "a2", 1)], schema).coalesce(1).write.parquet(f"{src}/p2")
+    drop_file(spark.createDataFrame([(1, "A", "a", 1), (1, "B", "b", 2)], schema), src, "p1")
+    drop_file(spark.createDataFrame([(2, "A", "a2", 1)], schema), src, "p2")
     runs = spark.createDataFrame(
         [(1, "stores", D(2024, 1, 1), "full", OPEN), (2, "stores", D(2024, 1, 2), "delta", OPEN), (3, "stores", D(2024, 1, 3), "full", OPEN)],
         "run_id bigint, target_table string, run_date date, load_mode string, end_marker date",
@@ -81,8 +94,8 @@ def test_runs_stream_applies_each_run_once(spark, tmp_path):
 def test_landing_stream_lands_each_file_once(spark, tmp_path):
     src = str(tmp_path / "lines")
     schema = "line_id bigint, file_name string, line_no int, line string"
-    spark.createDataFrame([(1, "a.csv", 1, "h"), (2, "a.csv", 2, "A1,x,1")], schema).coalesce(1).write.parquet(f"{src}/p1")
-    spark.createDataFrame([(3, "b.csv", 1, "h"), (4, "b.csv", 2, "B1,x,zz")], schema).coalesce(1).write.parquet(f"{src}/p2")
-    spark.createDataFrame([(5, "a.csv", 1, "h"), (6, "a.csv", 2, "A1,x,1")], schema).coalesce(1).write.parquet(f"{src}/p3")
+    drop_file(spark.createDataFrame([(1, "a.csv", 1, "h"), (2, "a.csv", 2, "A1,x,1")], schema), src, "p1")
+    drop_file(spark.createDataFrame([(3, "b.csv", 1, "h"), (4, "b.csv", 2, "B1,x,zz")], schema), src, "p2")
+    drop_file(spark.createDataFrame([(5, "a.csv", 1, "h"), (6, "a.csv", 2, "A1,x,1")], schema), src, "p3")
     out = jobs.run_landing_stream(spark, src, str(tmp_path / "job"), max_files=1)
     assert sorted((r.file_name, r.store_id) for r in out.collect()) == [("a.csv", "A1")]
