@@ -36,8 +36,7 @@ def hot_keys(facts: DataFrame, key: str, partitions: int) -> list:
     return [r[0] for r in rows]
 
 
-def _salted(facts: DataFrame, dims: DataFrame, key: str, salt_source: Column, partitions: int):
-    hot = hot_keys(facts, key, partitions)
+def _salted(facts: DataFrame, dims: DataFrame, key: str, salt_source: Column, partitions: int, hot: list):
     if not hot:
         return facts.withColumn(_SALT, F.lit(0)), dims.withColumn(_SALT, F.lit(0))
     is_hot = F.col(key).isin(hot)
@@ -58,12 +57,15 @@ def as_of_join(
     start: str = "start_date",
     end: str = "end_date",
     partitions: int | None = None,
+    key_counts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Each fact with every dimension version of its key valid on ``day``.
 
     ``how='left'`` keeps facts without a valid version once, with NULL dimension columns;
     ``how='left_anti'`` returns only those facts.  ``salt_source`` is a deterministic
-    column (such as the fact id) used to spread hot keys.
+    column (such as the fact id) used to spread hot keys.  Hot keys are counted on
+    ``key_counts_from`` when given (for example the raw input of a de-duplicated frame,
+    whose key column is read without waiting for the de-duplication), else on ``facts``.
     """
     spark = facts.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -71,7 +73,8 @@ def as_of_join(
         F.col(key).alias("_dk"), F.col(start).alias("_ds"), F.col(end).alias("_de"), *[F.col(c).alias("_d_" + c) for c in dim_columns]
     )
     f = facts.withColumn("_day", day)
-    f, valid = _salted(f, valid.withColumnRenamed("_dk", key), key, salt_source, partitions)
+    hot = hot_keys((key_counts_from if key_counts_from is not None else facts).select(key), key, partitions)
+    f, valid = _salted(f, valid.withColumnRenamed("_dk", key), key, salt_source, partitions, hot)
     valid = valid.withColumnRenamed(key, "_dk").withColumnRenamed(_SALT, "_dsalt")
     cond = (
         (f[key] == valid["_dk"])

@@ -38,7 +38,18 @@ class LoadResult:
         return self.return_code == 0
 
 
-def write_classified(classified: DataFrame, path: str) -> tuple[int, int]:
+def needs_compaction(history: DataFrame, files_per_core: int = 4) -> bool:
+    """True when the history is spread over many more files than the cluster has cores.
+
+    Each run writes the untouched rows back file for file, plus the files of the joined
+    part, so the file count grows with the number of runs; once it passes this bound the
+    next write rebalances its output into evenly sized files.
+    """
+    spark = history.sparkSession
+    return len(history.inputFiles()) > files_per_core * spark.sparkContext.defaultParallelism
+
+
+def write_classified(classified: DataFrame, path: str, compact: bool = False) -> tuple[int, int]:
     """Write the history part of a classified frame; return (inserted, updated) from the write."""
     obs = Observation("load_counts")
     change = F.col(CHANGE)
@@ -47,7 +58,10 @@ def write_classified(classified: DataFrame, path: str) -> tuple[int, int]:
         F.count_if(change == INSERT).alias("inserted"),
         F.count_if(change.isin(*UPDATES)).alias("updated"),
     )
-    observed.drop(CHANGE).write.mode("errorifexists").parquet(path)
+    out = observed.drop(CHANGE)
+    if compact:
+        out = out.hint("rebalance")
+    out.write.mode("errorifexists").parquet(path)
     metrics = obs.get
     return int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0)
 
@@ -69,7 +83,7 @@ def load(
         if failed:
             return LoadResult(-1, "rejected: " + ", ".join(failed), run.run_date, run_id=run.run_id)
         target = path or new_location(history.sparkSession, "history")
-        inserted, updated = write_classified(classify(history, batch, spec, run), target)
+        inserted, updated = write_classified(classify(history, batch, spec, run), target, needs_compaction(history))
         return LoadResult(
             0,
             f"applied: {inserted} inserted, {updated} updated, run date {run.run_date.isoformat()}",

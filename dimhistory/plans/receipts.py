@@ -26,7 +26,9 @@ def sale_day(col: str = "receipt_ts"):
 def enrich_receipts(receipts: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct receipt with every store version valid on its sale day (or NULLs)."""
     r = distinct_receipts(receipts).select(RECEIPT_KEY, "store_id", "receipt_ts", "total")
-    return as_of_join(r, history, "store_id", sale_day(), F.col(RECEIPT_KEY), ["location", "value", "start_date"])
+    return as_of_join(
+        r, history, "store_id", sale_day(), F.col(RECEIPT_KEY), ["location", "value", "start_date"], key_counts_from=receipts
+    )
 
 
 def receipts_as_of_join(spark: SparkSession, base: str) -> DataFrame:
@@ -44,9 +46,10 @@ def receipts_by_location_version(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Per store id as written: receipts whose store had no valid version on the sale day."""
-    receipts = distinct_receipts(read_table(spark, base, "store_receipts")).select(RECEIPT_KEY, "store_id", "receipt_ts")
+    raw = read_table(spark, base, "store_receipts")
+    receipts = distinct_receipts(raw).select(RECEIPT_KEY, "store_id", "receipt_ts")
     history = read_table(spark, base, "store_history")
-    orphans = as_of_join(receipts, history, "store_id", sale_day(), F.col(RECEIPT_KEY), [], how="left_anti")
+    orphans = as_of_join(receipts, history, "store_id", sale_day(), F.col(RECEIPT_KEY), [], how="left_anti", key_counts_from=raw)
     return orphans.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("receipt_ts").alias("first_ts"), F.max("receipt_ts").alias("last_ts")
     )
@@ -63,7 +66,7 @@ def late_receipts(spark: SparkSession, base: str) -> DataFrame:
         RECEIPT_KEY, "store_id", "receipt_ts", "ingested_at", "total", "item_count", "tender"
     )
     delay = F.expr("timestampdiff(MICROSECOND, receipt_ts, ingested_at)")
-    late = receipts.distinct().withColumn("_delay", delay).filter(F.col("_delay") > DAY_MICROS)
+    late = distinct_receipts(receipts).withColumn("_delay", delay).filter(F.col("_delay") > DAY_MICROS)
     return late.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"), F.floor(F.max("_delay") / 1_000_000).cast("bigint").alias("max_delay_s")
     )

@@ -28,6 +28,7 @@ class VersionedHistory:
         self.root = root.rstrip("/")
         self.initial_path = initial_path
         self.ledger_dir = f"{self.root}/ledger"
+        self._entries: list[dict] | None = None
 
     # Hadoop file system access (metadata and tiny files only).
     def _fs(self, path: str):
@@ -36,6 +37,12 @@ class VersionedHistory:
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def entries(self) -> list[dict]:
+        """Ledger entries in order; read from storage once, then kept in step by this writer."""
+        if self._entries is None:
+            self._entries = self._read_entries()
+        return list(self._entries)
+
+    def _read_entries(self) -> list[dict]:
         hpath, fs = self._fs(self.ledger_dir)
         if not fs.exists(hpath):
             return []
@@ -61,6 +68,7 @@ class VersionedHistory:
     def _append(self, entry: dict) -> None:
         seq = len(self.entries())
         write_text(self.spark, f"{self.ledger_dir}/{seq:08d}.json", json.dumps(entry, default=str))
+        self._entries.append(entry)
 
     def applied_stack(self) -> list[str]:
         stack: list[str] = []

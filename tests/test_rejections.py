@@ -62,3 +62,14 @@ def test_schema_contract(spark):
     assert ("column_mismatch", "location") in got
     typed = stage(spark, []).withColumn("value", F.col("value").cast("string")).schema
     assert {r.check for r in schema_violations(spark, typed, tgt, STORE_SPEC).collect()} == {"type_mismatch"}
+
+
+def test_load_by_table_names(spark, tmp_path):
+    from dimhistory.plans.job import load_tables
+    from dimhistory.sources.tables import create_tables
+
+    create_tables(spark, "stage_stores", "hist_stores", stage(spark, []).schema, STORE_SPEC)
+    stage(spark, [("A", "x", 1), ("B", "y", 2)]).write.insertInto("stage_stores")
+    result = load_tables(spark, "stage_stores", "hist_stores", STORE_SPEC, "DELTA", "2022-10-26", "9999-12-31", str(tmp_path / "v1"))
+    assert result.return_code == 0 and (result.rows_inserted, result.rows_updated) == (2, 0)
+    assert spark.read.parquet(result.history_path).count() == 2
