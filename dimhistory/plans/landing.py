@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,19 +56,28 @@ class StagingArea:
     def seen_files(self) -> DataFrame:
         return self.staging().select("file_name").union(self.failed().select("file_name")).distinct()
 
-    def land(self, lines: DataFrame) -> tuple[int, int]:
-        """Land the files of ``lines`` not landed before; return (rows landed, files failed)."""
+    def land(self, lines: DataFrame) -> int:
+        """Land the files of ``lines`` not landed before; return how many files failed.
+
+        The parsed lines are persisted (memory, spilling to disk) for the two passes a
+        whole-file rejection needs: one to find the failed files, one to write the rest.
+        """
         self.create_if_missing()
         fresh = lines.join(maybe_broadcast(self.seen_files()), "file_name", "left_anti")
-        rows, failed = ld.land(fresh)
-        failed_now = failed.select("file_name", F.col("first_bad_line").cast("int")).cache()
-        n_failed = failed_now.count()
-        landed = rows.join(F.broadcast(failed_now.select("file_name")), "file_name", "left_anti") if n_failed else rows
-        landed.write.mode("append").parquet(self.staging_path)
-        if n_failed:
-            failed_now.write.mode("append").parquet(self.failed_path)
-        failed_now.unpersist()
-        return self.staging().count(), n_failed
+        typed = ld.typed_lines(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            failed = ld.failed_files(typed).select("file_name", F.col("first_bad_line").cast("int")).collect()
+            if failed:
+                failed_df = self.spark.createDataFrame(failed, FAILED_SCHEMA)
+                rows = typed.join(F.broadcast(failed_df.select("file_name")), "file_name", "left_anti")
+            else:
+                rows = typed
+            rows.select(*STAGING_SCHEMA.fieldNames()).write.mode("append").parquet(self.staging_path)
+            if failed:
+                failed_df.write.mode("append").parquet(self.failed_path)
+        finally:
+            typed.unpersist()
+        return len(failed)
 
 
 def land_store_csv(spark: SparkSession, base: str) -> DataFrame:

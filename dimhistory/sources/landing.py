@@ -68,6 +68,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def failed_files(typed: DataFrame) -> DataFrame:
+    """Files with a bad line, and the first such line (one row per failed file)."""
+    return typed.filter("_bad").groupBy("file_name").agg(F.min("line_no").alias("first_bad_line"))
+
+
 def land(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed lines into typed staging rows of good files and a list of failed files.
 
@@ -75,7 +80,7 @@ def land(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     failed files ``(file_name, first_bad_line)``.
     """
     typed = typed_lines(lines)
-    failed = typed.filter("_bad").groupBy("file_name").agg(F.min("line_no").alias("first_bad_line"))
+    failed = failed_files(typed)
     rows = typed.join(maybe_broadcast(failed.select("file_name")), "file_name", "left_anti").drop("_bad")
     return rows.select("file_name", "line_no", "store_id", "location", "value"), failed
 
