@@ -14,9 +14,10 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def distinct_receipts(receipts: DataFrame) -> DataFrame:
-    """One row per receipt id.  Resent copies are identical rows, so any copy will do; the
-    partial aggregate collapses copies inside each task before the shuffle."""
-    return receipts.dropDuplicates([RECEIPT_KEY])
+    """One row per receipt id.  Resent copies are identical rows, so the distinct rows are
+    the distinct receipts; grouping on the row itself stays a hash aggregate, and its
+    partial step collapses copies inside each task before the shuffle."""
+    return receipts.distinct()
 
 
 def sale_day(col: str = "receipt_ts"):

@@ -35,4 +35,4 @@ def test_hot_store_is_salted(spark):
         text = plan_text(receipts.receipts_as_of_join(spark, base()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
-    assert "_salt" in text and "sequence" in text
+    assert "_salt" in text and "explode" in text
