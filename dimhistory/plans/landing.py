@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimhistory.plans.job import load
+from dimhistory.plans.store import VersionedHistory
 from dimhistory.session import maybe_broadcast, new_location, path_exists
 from dimhistory.sources import landing as ld
-from dimhistory.sources.tables import earliest_run, read_table
+from dimhistory.sources.tables import earliest_run, read_table, table_path
 from dimhistory.spec import STORE_SPEC, RunParams
 
 STAGING_SCHEMA = T.StructType(
@@ -120,13 +120,14 @@ def seed_history_append(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(history.schema).parquet(table)
 
 
-def land_and_load(spark: SparkSession, lines: DataFrame, history: DataFrame, root: str,
-                  marker: _dt.date | None = _dt.date(9999, 12, 31)) -> tuple[DataFrame, list]:
+def land_and_load(spark: SparkSession, lines: DataFrame, history_path: str, root: str,
+                  marker: _dt.date | None = _dt.date(9999, 12, 31)) -> VersionedHistory:
     """The daily job: land each file, then load it as a run dated and typed by its path.
 
     Files are taken in order of their landing date, then name; each landed file becomes one
-    run applied to the history left by the previous one.  A file that failed landing, or
-    whose run is rejected, changes nothing.  Returns the final history and the run results.
+    run applied to the history left by the previous one, through a versioned history whose
+    ledger lets a restarted job skip files already loaded.  A file that failed landing, or
+    whose run is rejected, changes nothing.
     """
     area = StagingArea(spark, f"{root}/landing")
     area.land(lines)
@@ -136,22 +137,22 @@ def land_and_load(spark: SparkSession, lines: DataFrame, history: DataFrame, roo
         .orderBy("landed_on", "file_name")
         .collect()
     )
-    results = []
+    store = VersionedHistory(spark, f"{root}/history", history_path)
+    done = store.finished_runs()
     for i, f in enumerate(files):
+        if i in done:
+            continue
         run = RunParams.of(f["landed_on"], marker, f["kind"], i)
         batch = area.staging().filter(F.col("file_name") == f["file_name"]).select("store_id", "location", "value")
-        result = load(history, batch, STORE_SPEC, run, f"{root}/history/{i:05d}")
-        results.append(result)
-        if result.applied:
-            history = spark.read.parquet(result.history_path)
-    return history, results
+        store.apply(batch, STORE_SPEC, run)
+    return store
 
 
 def land_and_load_files(spark: SparkSession, base: str) -> DataFrame:
     """Land the landed CSV files and load each into the store history in date order."""
     root = new_location(spark, "daily")
-    history, _ = land_and_load(spark, read_table(spark, base, "store_landing"), read_table(spark, base, "store_history"), root)
-    return history
+    store = land_and_load(spark, read_table(spark, base, "store_landing"), table_path(base, "store_history"), root)
+    return store.current()
 
 
 _SPLIT = r"""

@@ -35,7 +35,8 @@ def replay(
     """Apply runs in order, each to the history left by the previous one.
 
     Runs already in the ledger are skipped, so calling again after a stop resumes after
-    the last finished run.  ``stop_after`` ends the call after that many new runs.
+    the last finished run.  ``stop_after`` ends the call after that many new runs.  Each
+    run rewrites only the live part of the history (see :class:`VersionedHistory`).
     """
     done = store.finished_runs()
     applied_now = 0
@@ -44,8 +45,7 @@ def replay(
             continue
         if stop_after is not None and applied_now >= stop_after:
             break
-        result = load(store.current(), batch_of(batches, run.run_id), spec, run, store.new_version_path(run.run_id))
-        store.record(result)
+        store.apply(batch_of(batches, run.run_id), spec, run)
         applied_now += 1
     return store
 

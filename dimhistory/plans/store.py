@@ -1,13 +1,24 @@
-"""A history kept as a sequence of written versions with a ledger of runs.
+"""A history kept as immutable segments, with a ledger of runs.
 
-Every applied run writes a complete new history folder; nothing is ever overwritten.  A
-ledger folder holds one small JSON entry per finished run (applied or rejected) and per
-rollback, written through the Hadoop file system with an atomic rename.  The current
-history is the folder of the last applied run not rolled back (or the initial table), so:
+A load run can only touch *live* rows: current versions and tombstones dated on the run
+date.  Closed versions never change again.  So a version of the history is stored as
+a list of Parquet segments: *closed* segments, written once and shared by every later
+version, and one *live* segment.  Each run reads the live segment, joins it to its batch,
+and writes one new folder split in two (rows still live, rows now closed); the new version
+is the old closed segments, the new closed part and the new live part.  A run therefore
+writes in proportion to the live rows (about one per key), not to the whole history.
+
+Before using the short path a run checks, with a filter pushed into the Parquet scan, that
+no closed segment holds a row it could touch (which only a changed marker or an unusual
+back-dated run could cause); if one does, or when closed segments have piled up, the run
+rewrites the whole history into one closed and one live segment instead.
+
+A ledger folder holds one small JSON entry per finished run (applied or rejected) and per
+rollback, written through the Hadoop file system with an atomic rename.  So:
 
 * progress is persisted after each run, and a restarted replay resumes after the last
   finished run without applying any run twice;
-* a failed run leaves the previous version readable;
+* nothing is ever overwritten, and a failed run leaves the previous version readable;
 * a rollback only repoints the current version to the one before the last applied run.
 """
 
@@ -16,10 +27,19 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dimhistory.operators.checks import failed_checks
+from dimhistory.operators.versioning import CHANGE, INSERT, UPDATES, classify, live_predicate
 from dimhistory.plans.job import LoadResult
 from dimhistory.session import write_text
+from dimhistory.spec import CHECK_NAMES, HistorySpec, RunParams
+
+# Closed segments beyond which a run rewrites the history into one segment again.
+MAX_CLOSED_SEGMENTS = 32
+_PART = "_segment"
 
 
 class VersionedHistory:
@@ -29,6 +49,7 @@ class VersionedHistory:
         self.initial_path = initial_path
         self.ledger_dir = f"{self.root}/ledger"
         self._entries: list[dict] | None = None
+        self._schema: T.StructType | None = None
 
     # Hadoop file system access (metadata and tiny files only).
     def _fs(self, path: str):
@@ -36,6 +57,10 @@ class VersionedHistory:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _exists(self, path: str) -> bool:
+        hpath, fs = self._fs(path)
+        return bool(fs.exists(hpath))
+
     def entries(self) -> list[dict]:
         """Ledger entries in order; read from storage once, then kept in step by this writer."""
         if self._entries is None:
@@ -50,12 +75,10 @@ class VersionedHistory:
             str(st.getPath().getName()) for st in fs.listStatus(hpath) if str(st.getPath().getName()).endswith(".json")
         )
         out = []
+        jvm = self.spark.sparkContext._jvm
         for name in names:
             fpath, _ = self._fs(f"{self.ledger_dir}/{name}")
-            stream = fs.open(fpath)
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(fpath), "UTF-8"))
             text = []
             line = reader.readLine()
             while line is not None:
@@ -70,29 +93,120 @@ class VersionedHistory:
         write_text(self.spark, f"{self.ledger_dir}/{seq:08d}.json", json.dumps(entry, default=str))
         self._entries.append(entry)
 
-    def applied_stack(self) -> list[str]:
-        stack: list[str] = []
+    # Versions.
+    def _versions(self) -> list[dict]:
+        """Stack of applied versions, each ``{"closed": [...], "live": path | None}``."""
+        stack: list[dict] = []
         for e in self.entries():
             if e["kind"] == "run" and e["return_code"] == 0:
-                stack.append(e["history_path"])
+                stack.append({"closed": e["closed"], "live": e["live"]})
             elif e["kind"] == "rollback" and stack:
                 stack.pop()
         return stack
 
+    def applied_stack(self) -> list[dict]:
+        return self._versions()
+
+    def current_version(self) -> dict:
+        stack = self._versions()
+        return stack[-1] if stack else {"closed": [], "live": None}
+
     def finished_runs(self) -> set:
         return {e["run_id"] for e in self.entries() if e["kind"] == "run"}
 
-    def current_path(self) -> str:
-        stack = self.applied_stack()
-        return stack[-1] if stack else self.initial_path
+    def schema(self) -> T.StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(self.initial_path).schema
+        return self._schema
 
-    def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path())
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema())
+        return self.spark.read.schema(self.schema()).parquet(*paths)
+
+    def version_paths(self, version: dict) -> list[str]:
+        if version["live"] is None and not version["closed"]:
+            return [self.initial_path]
+        return [*version["closed"], *([version["live"]] if version["live"] else [])]
 
-    def new_version_path(self, run_id) -> str:
-        return f"{self.root}/versions/run-{run_id}-{uuid.uuid4().hex}"
+    def current(self) -> DataFrame:
+        return self._read(self.version_paths(self.current_version()))
+
+    def read_version(self, version: dict) -> DataFrame:
+        return self._read(self.version_paths(version))
+
+    # Applying runs.
+    def apply(self, batch: DataFrame, spec: HistorySpec, run: RunParams, checks: tuple[str, ...] = CHECK_NAMES) -> LoadResult:
+        """Check one run against the current version; if it passes, write the next version."""
+        version = self.current_version()
+        history = self.current()
+        try:
+            failed = failed_checks(history, batch, spec, run, checks)
+        except Exception as exc:
+            failed = [f"execution error: {type(exc).__name__}: {exc}"]
+        if failed:
+            result = LoadResult(-1, "rejected: " + ", ".join(failed), run.run_date, run_id=run.run_id)
+            self._record(result, version)
+            return result
+        full_rewrite = (
+            version["live"] is None
+            or len(version["closed"]) >= MAX_CLOSED_SEGMENTS
+            or self._closed_rows_are_touched(version, spec, run)
+        )
+        source = history if full_rewrite else self._read([version["live"]])
+        kept_closed = [] if full_rewrite else list(version["closed"])
+        target = f"{self.root}/versions/run-{run.run_id}-{uuid.uuid4().hex}"
+        try:
+            inserted, updated = self._write_split(classify(source, batch, spec, run), spec, run, target)
+        except Exception as exc:
+            result = LoadResult(-1, f"execution error: {type(exc).__name__}: {exc}", run.run_date, run_id=run.run_id)
+            self._record(result, version)
+            return result
+        closed_part, live_part = f"{target}/{_PART}=closed", f"{target}/{_PART}=live"
+        new_version = {
+            "closed": kept_closed + ([closed_part] if self._exists(closed_part) else []),
+            "live": live_part if self._exists(live_part) else None,
+        }
+        if new_version["live"] is None and not new_version["closed"]:
+            empty = f"{target}/empty"
+            self.spark.createDataFrame([], self.schema()).write.parquet(empty)
+            new_version["closed"] = [empty]
+        result = LoadResult(
+            0,
+            f"applied: {inserted} inserted, {updated} updated, run date {run.run_date.isoformat()}",
+            run.run_date,
+            inserted,
+            updated,
+            target,
+            run.run_id,
+        )
+        self._record(result, new_version)
+        return result
+
+    def _closed_rows_are_touched(self, version: dict, spec: HistorySpec, run: RunParams) -> bool:
+        """Whether a closed segment holds a row this run could touch (a pushed-down scan)."""
+        if not version["closed"]:
+            return False
+        spec = spec.resolve(self.schema().fieldNames())
+        closed = self._read(version["closed"]).select(spec.start, spec.end)
+        return bool(closed.filter(live_predicate(spec, run)).limit(1).collect())
+
+    def _write_split(self, classified: DataFrame, spec: HistorySpec, run: RunParams, target: str) -> tuple[int, int]:
+        """One write: rows still live under this run and rows now closed, in two folders."""
+        spec = spec.resolve(self.schema().fieldNames())
+        obs = Observation("run_counts")
+        change = F.col(CHANGE)
+        observed = classified.observe(
+            obs,
+            F.count_if(change == INSERT).alias("inserted"),
+            F.count_if(change.isin(*UPDATES)).alias("updated"),
+        )
+        part = F.when(F.coalesce(live_predicate(spec, run), F.lit(False)), F.lit("live")).otherwise(F.lit("closed"))
+        observed.drop(CHANGE).withColumn(_PART, part).write.mode("errorifexists").partitionBy(_PART).parquet(target)
+        metrics = obs.get
+        return int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0)
 
-    def record(self, result: LoadResult) -> None:
+    def _record(self, result: LoadResult, version: dict) -> None:
         self._append(
             {
                 "kind": "run",
@@ -102,14 +216,14 @@ class VersionedHistory:
                 "run_date": result.run_date.isoformat(),
                 "rows_inserted": result.rows_inserted,
                 "rows_updated": result.rows_updated,
-                "history_path": result.history_path,
+                "closed": version["closed"],
+                "live": version["live"],
             }
         )
 
-    def rollback(self) -> str | None:
-        """Undo the last applied run; return the path now current (None if nothing to undo)."""
-        stack = self.applied_stack()
-        if not stack:
+    def rollback(self) -> dict | None:
+        """Undo the last applied run; return the version now current (None if nothing to undo)."""
+        if not self._versions():
             return None
-        self._append({"kind": "rollback", "undone": stack[-1]})
-        return self.current_path()
+        self._append({"kind": "rollback"})
+        return self.current_version()

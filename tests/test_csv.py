@@ -107,3 +107,40 @@ def test_read_real_csv_files(spark, tmp_path):
     assert sorted((r.store_id, r.location) for r in typed.collect()) == [("S1", "x,y"), ("S2", None), ("S3", "")]
     listed = ld.staged_files(spark, str(folder)).collect()
     assert len(listed) == 2 and all(r.length > 0 for r in listed)
+
+
+def test_land_and_load_applies_files_in_date_order(spark, tmp_path):
+    import datetime as dt
+
+    from helpers import OPEN, as_set, hist
+    from dimhistory.plans.landing import land_and_load
+
+    initial = str(tmp_path / "history")
+    hist(spark, [("A", "old", 1, dt.date(2024, 1, 1), OPEN, "Y")]).write.parquet(initial)
+    full = "landing/stores/2025-01-02/stores_full_20250102_1.csv"
+    delta = "landing/stores/2025-01-05/stores_delta_20250105_2.csv"
+    bad = "landing/stores/2025-01-03/stores_delta_20250103_3.csv"
+    df = lines(
+        spark,
+        [
+            (delta, 1, "id,loc,val"),
+            (delta, 2, "C,c,3"),
+            (full, 1, "id,loc,val"),
+            (full, 2, "A,new,1"),
+            (full, 3, "B,b,2"),
+            (bad, 1, "id,loc,val"),
+            (bad, 2, "B,b,two"),
+        ],
+    )
+    store = land_and_load(spark, df, initial, str(tmp_path / "job"))
+    assert as_set(store.current()) == as_set(
+        hist(
+            spark,
+            [
+                ("A", "old", 1, dt.date(2024, 1, 1), dt.date(2025, 1, 1), "N"),
+                ("A", "new", 1, dt.date(2025, 1, 2), OPEN, "Y"),
+                ("B", "b", 2, dt.date(2025, 1, 2), OPEN, "Y"),
+                ("C", "c", 3, dt.date(2025, 1, 5), OPEN, "Y"),
+            ],
+        )
+    )

@@ -50,7 +50,7 @@ def test_resume_gives_same_history(spark, tmp_path):
 def test_rollback_restores_previous_version(spark, tmp_path):
     store = start(spark, tmp_path, "rb")
     replay(spark, store, batches(spark), RUNS[:2], STORE_SPEC)
-    before_last = as_set(spark.read.parquet(store.applied_stack()[0]))
+    before_last = as_set(store.read_version(store.applied_stack()[0]))
     store.rollback()
     assert as_set(store.current()) == before_last
     assert ("A", "a", 1, D(2024, 1, 1), OPEN, "Y") in before_last
@@ -63,3 +63,55 @@ def test_repeated_run_changes_nothing(spark, tmp_path):
     replay(spark, store, b, twice, STORE_SPEC)
     entries = store.entries()
     assert entries[-1]["rows_inserted"] == 0 and entries[-1]["rows_updated"] == 0
+
+
+def test_closed_rows_are_written_once(spark, tmp_path):
+    store = start(spark, tmp_path, "seg")
+    replay(spark, store, batches(spark), RUNS, STORE_SPEC)
+    versions = store.applied_stack()
+    # After the first run every version keeps the closed segments of the one before it.
+    for before, after in zip(versions[1:], versions[2:]):
+        assert after["closed"][: len(before["closed"])] == before["closed"]
+    assert as_set(store.current()) == as_set(
+        hist(
+            spark,
+            [
+                ("A", "a", 1, D(2024, 1, 1), D(2024, 1, 1), "N"),
+                ("A", "a2", 1, D(2024, 1, 2), D(2024, 1, 2), "N"),
+                ("A", "a3", 1, D(2024, 1, 5), OPEN, "Y"),
+                ("B", "b", 2, D(2024, 1, 1), OPEN, "Y"),
+            ],
+        )
+    )
+
+
+def straight_replay(spark, history, batches, runs, spec):
+    """Brute force: apply each run in order, in memory, with the same checks."""
+    from dimhistory.operators.checks import failed_checks
+    from dimhistory.operators.versioning import apply_run
+    from dimhistory.sources.tables import batch_of
+
+    rows = history.collect()
+    schema = history.schema
+    for run in runs:
+        current = spark.createDataFrame(rows, schema)
+        batch = batch_of(batches, run.run_id)
+        if not failed_checks(current, batch, spec, run):
+            rows = apply_run(current, batch, spec, run).collect()
+    return spark.createDataFrame(rows, schema)
+
+
+def test_assortment_replay_matches_straight_replay(spark):
+    import os
+
+    from dimhistory.plans.replay import replay_assortment_runs
+    from dimhistory.sources.tables import read_table, runs_in_order
+    from dimhistory.spec import ASSORTMENT_SPEC
+    from compare import rows_of_spark
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    runs = runs_in_order(read_table(spark, base, "load_runs"), "assortment")
+    expected = straight_replay(
+        spark, read_table(spark, base, "assortment_history"), read_table(spark, base, "assortment_batches"), runs, ASSORTMENT_SPEC
+    )
+    assert rows_of_spark(replay_assortment_runs(spark, base)) == rows_of_spark(expected)
