@@ -99,7 +99,7 @@ class VersionedHistory:
         stack: list[dict] = []
         for e in self.entries():
             if e["kind"] == "run" and e["return_code"] == 0:
-                stack.append({"closed": e["closed"], "live": e["live"]})
+                stack.append({"closed": e["closed"], "live": e["live"], "stats": e.get("stats")})
             elif e["kind"] == "rollback" and stack:
                 stack.pop()
         return stack
@@ -109,7 +109,7 @@ class VersionedHistory:
 
     def current_version(self) -> dict:
         stack = self._versions()
-        return stack[-1] if stack else {"closed": [], "live": None}
+        return stack[-1] if stack else {"closed": [], "live": None, "stats": None}
 
     def finished_runs(self) -> set:
         return {e["run_id"] for e in self.entries() if e["kind"] == "run"}
@@ -141,7 +141,7 @@ class VersionedHistory:
         version = self.current_version()
         history = self.current()
         try:
-            failed = failed_checks(history, batch, spec, run, checks)
+            failed = self._failed_checks(version, history, batch, spec, run, checks)
         except Exception as exc:
             failed = [f"execution error: {type(exc).__name__}: {exc}"]
         if failed:
@@ -157,20 +157,26 @@ class VersionedHistory:
         kept_closed = [] if full_rewrite else list(version["closed"])
         target = f"{self.root}/versions/run-{run.run_id}-{uuid.uuid4().hex}"
         try:
-            inserted, updated = self._write_split(classify(source, batch, spec, run), spec, run, target)
+            inserted, updated, closed_stats = self._write_split(classify(source, batch, spec, run), spec, run, target)
         except Exception as exc:
             result = LoadResult(-1, f"execution error: {type(exc).__name__}: {exc}", run.run_date, run_id=run.run_id)
             self._record(result, version)
             return result
         closed_part, live_part = f"{target}/{_PART}=closed", f"{target}/{_PART}=live"
+        kept_stats = [] if full_rewrite else list(version.get("stats") or [])
+        has_closed = self._exists(closed_part)
         new_version = {
-            "closed": kept_closed + ([closed_part] if self._exists(closed_part) else []),
+            "closed": kept_closed + ([closed_part] if has_closed else []),
             "live": live_part if self._exists(live_part) else None,
+            "stats": kept_stats + ([closed_stats] if has_closed else []),
         }
+        if len(new_version["stats"]) != len(new_version["closed"]):
+            new_version["stats"] = None
         if new_version["live"] is None and not new_version["closed"]:
             empty = f"{target}/empty"
             self.spark.createDataFrame([], self.schema()).write.parquet(empty)
             new_version["closed"] = [empty]
+            new_version["stats"] = None
         result = LoadResult(
             0,
             f"applied: {inserted} inserted, {updated} updated, run date {run.run_date.isoformat()}",
@@ -183,6 +189,26 @@ class VersionedHistory:
         self._record(result, new_version)
         return result
 
+    def _failed_checks(self, version: dict, history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunParams, checks) -> list[str]:
+        """The run's failed checks.  When every closed segment was closed under this run's
+        marker, closed rows can be neither current nor duplicated, so only the live segment
+        is scanned and the closed segments answer from the maxima kept in the ledger."""
+        stats = version.get("stats")
+        marker = run.marker.isoformat() if run.marker else None
+        if version["live"] is None or stats is None or any(st["marker"] != marker for st in stats):
+            return failed_checks(history, batch, spec, run, checks)
+        failed = set(failed_checks(self._read([version["live"]]), batch, spec, run, checks))
+        starts = [st["max_start"] for st in stats if st["max_start"]]
+        ends = [st["max_end"] for st in stats if st["max_end"]]
+        d = run.run_date.isoformat()
+        if "run_date" in checks and starts and max(starts) > d:
+            failed.add("run_date")
+        if "open_end" in checks and marker and ends and max(ends) > marker:
+            failed.add("open_end")
+        if "stale_end" in checks and ends and max(ends) >= d:
+            failed.add("stale_end")
+        return sorted(failed)
+
     def _closed_rows_are_touched(self, version: dict, spec: HistorySpec, run: RunParams) -> bool:
         """Whether a closed segment holds a row this run could touch (a pushed-down scan)."""
         if not version["closed"]:
@@ -191,20 +217,32 @@ class VersionedHistory:
         closed = self._read(version["closed"]).select(spec.start, spec.end)
         return bool(closed.filter(live_predicate(spec, run)).limit(1).collect())
 
-    def _write_split(self, classified: DataFrame, spec: HistorySpec, run: RunParams, target: str) -> tuple[int, int]:
-        """One write: rows still live under this run and rows now closed, in two folders."""
+    def _write_split(self, classified: DataFrame, spec: HistorySpec, run: RunParams, target: str) -> tuple[int, int, dict]:
+        """One write: rows still live under this run and rows now closed, in two folders.
+
+        Observed on the write: insert and update counts, and the latest start and end among
+        the closed rows, kept in the ledger for the next run's checks.
+        """
         spec = spec.resolve(self.schema().fieldNames())
         obs = Observation("run_counts")
         change = F.col(CHANGE)
+        is_live = F.coalesce(live_predicate(spec, run), F.lit(False))
         observed = classified.observe(
             obs,
             F.count_if(change == INSERT).alias("inserted"),
             F.count_if(change.isin(*UPDATES)).alias("updated"),
+            F.max(F.when(~is_live, F.col(spec.start))).alias("closed_max_start"),
+            F.max(F.when(~is_live, F.col(spec.end))).alias("closed_max_end"),
         )
-        part = F.when(F.coalesce(live_predicate(spec, run), F.lit(False)), F.lit("live")).otherwise(F.lit("closed"))
+        part = F.when(is_live, F.lit("live")).otherwise(F.lit("closed"))
         observed.drop(CHANGE).withColumn(_PART, part).write.mode("errorifexists").partitionBy(_PART).parquet(target)
         metrics = obs.get
-        return int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0)
+        closed_stats = {
+            "max_start": metrics["closed_max_start"].isoformat() if metrics.get("closed_max_start") else None,
+            "max_end": metrics["closed_max_end"].isoformat() if metrics.get("closed_max_end") else None,
+            "marker": run.marker.isoformat() if run.marker else None,
+        }
+        return int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0), closed_stats
 
     def _record(self, result: LoadResult, version: dict) -> None:
         self._append(
@@ -218,6 +256,7 @@ class VersionedHistory:
                 "rows_updated": result.rows_updated,
                 "closed": version["closed"],
                 "live": version["live"],
+                "stats": version.get("stats"),
             }
         )
 
