@@ -91,6 +91,19 @@ def change_counts(spark: SparkSession, base: str) -> DataFrame:
     return change_counts_per_run(history, batches, valid, STORE_SPEC)
 
 
+def assortment_change_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per valid assortment run, applied alone to the given assortment history: how many
+    store-and-SKU keys (or current rows, for delete and keep) fall in each kind of change."""
+    from dimhistory.spec import ASSORTMENT_SPEC
+
+    history = read_table(spark, base, "assortment_history")
+    batches = read_table(spark, base, "assortment_batches")
+    runs = runs_for(read_table(spark, base, "load_runs"), "assortment")
+    checked = runs_preflight(history, batches, runs, ASSORTMENT_SPEC).filter("passes").select("run_id")
+    valid = runs.join(checked, "run_id").select("run_id", "run_date", "end_marker", normalized_mode().alias("mode"))
+    return change_counts_per_run(history, batches, valid, ASSORTMENT_SPEC)
+
+
 _EARLIEST = """
   SELECT run_id, run_date AS d, end_marker AS m
   FROM load_runs

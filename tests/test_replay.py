@@ -115,3 +115,45 @@ def test_assortment_replay_matches_straight_replay(spark):
         spark, read_table(spark, base, "assortment_history"), read_table(spark, base, "assortment_batches"), runs, ASSORTMENT_SPEC
     )
     assert rows_of_spark(replay_assortment_runs(spark, base)) == rows_of_spark(expected)
+
+
+def test_assortment_change_counts_match_one_run_at_a_time(spark):
+    """Set-based counts for all runs against counts from classifying each run alone."""
+    import os
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from dimhistory.operators.checks import failed_checks
+    from dimhistory.operators.versioning import classify, live_predicate
+    from dimhistory.plans.changes import assortment_change_counts
+    from dimhistory.sources.tables import batch_of, read_table, runs_in_order
+    from dimhistory.spec import ASSORTMENT_SPEC
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    history = read_table(spark, base, "assortment_history")
+    batches = read_table(spark, base, "assortment_batches")
+    expected = Counter()
+    for run in runs_in_order(read_table(spark, base, "load_runs"), "assortment"):
+        batch = batch_of(batches, run.run_id)
+        if failed_checks(history, batch, ASSORTMENT_SPEC, run):
+            continue
+        kinds = Counter(r.change for r in classify(history, batch, ASSORTMENT_SPEC, run).select("change").collect())
+        current = history.filter(live_predicate(ASSORTMENT_SPEC, run) & ~((F.col("start_date") == F.lit(run.run_date)) & (F.col("end_date") < F.col("start_date"))))
+        n_current = current.count()
+        n_batch = batch.count()
+        matched = current.join(batch.select("store_id", "sku"), ["store_id", "sku"], "left_semi").count()
+        counts = {
+            "insert": kinds["insert"] - kinds["close"],
+            "reopen": kinds["reopen"],
+            "overwrite": kinds["overwrite"],
+            "close": kinds["close"],
+            "unchanged": matched - kinds["overwrite"] - kinds["close"],
+            ("delete" if run.is_full else "keep"): n_current - matched,
+        }
+        assert counts["insert"] + counts["reopen"] + matched == n_batch
+        for kind, n in counts.items():
+            if n > 0:
+                expected[(run.run_id, kind)] = n
+    got = Counter({(r.run_id, r.change): r.n for r in assortment_change_counts(spark, base).collect()})
+    assert got == expected
