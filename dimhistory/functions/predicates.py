@@ -88,8 +88,3 @@ def values_struct(df: DataFrame, columns: list[str], prefix: str = "") -> Column
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     return F.struct(*[comparable(F.col(prefix + c), types[prefix + c]).alias(c) for c in columns])
-
-
-def same_values(left: Column, right: Column) -> Column:
-    """Null-safe equality of two value structs (never NULL)."""
-    return left.eqNullSafe(right)

@@ -8,7 +8,6 @@ the resulting history as a DataFrame read back from where the job wrote it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimhistory.plans.job import history_after, load
@@ -82,9 +81,6 @@ def initial_load(spark: SparkSession, base: str) -> DataFrame:
     return history_after(spark, history, result)
 
 
-def filter_run(runs: DataFrame, target: str) -> DataFrame:
-    return runs.filter(F.col("target_table") == target)
-
 
 def run_ctes_sql(run_select: str, history_select: str = "SELECT * FROM store_history", checks=None) -> str:
     """Common table expressions (DuckDB dialect) describing one store run against a history.

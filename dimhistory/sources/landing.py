@@ -13,7 +13,6 @@ very large file is spread over as many tasks as its lines fill.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -141,9 +140,3 @@ def staged_files(spark: SparkSession, path: str) -> DataFrame:
         .load(path)
         .select("path", "length", "modificationTime")
     )
-
-
-def kind_of(file_name: str) -> str | None:
-    """Full or delta, as the file name says."""
-    m = re.search(KIND_PATTERN, file_name.rsplit("/", 1)[-1])
-    return m.group(1) if m else None
