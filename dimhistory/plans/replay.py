@@ -112,20 +112,38 @@ def load_runs_by_name(
 ) -> list[LoadResult]:
     """Run each listed load alone against the named history and staging tables.
 
-    All runs are checked together in one set-based preflight; each passing run is then
-    applied and its new history written to its own folder (runs are independent, so a few
-    are submitted at once).  Counts come from the writes.  Rejected runs write nothing.
+    All runs are checked together in one set-based preflight.  For each open-end marker in
+    use, the history is split once into rows no run with that marker can touch (closed
+    versions, never rewritten) and rows a run may touch (current versions and tombstones).
+    Each passing run then joins only the second part to its batch and writes the result to
+    its own folder; its new history is that folder plus the shared closed part, listed in
+    ``history_path`` separated by commas.  Runs are independent, so a few are submitted at
+    once.  Counts come from the writes.  Rejected runs write nothing.
     """
+    from dimhistory.functions.predicates import is_current, is_tombstone
+
     history = spark.table(history_table)
     batches = spark.table(source_table)
+    spec = spec.resolve(history.columns)
     verdicts = {r["run_id"]: list(r["failed"]) for r in runs_preflight(history, batches, runs, spec).collect()}
     params = {r.run_id: r for r in (RunParams.of(x["run_date"], x["end_marker"], x["load_mode"], x["run_id"]) for x in runs.collect())}
+    passing = [rid for rid, failed in verdicts.items() if not failed]
+
+    bases = {}
+    for marker in sorted({params[rid].marker for rid in passing}, key=lambda m: (m is None, m)):
+        touchable = is_current(spec.end, marker) | is_tombstone(spec.start, spec.end)
+        split = f"{out_root}/base-{marker.isoformat() if marker else 'null'}"
+        history.withColumn("_touchable", touchable).write.partitionBy("_touchable").parquet(split)
+        bases[marker] = (f"{split}/_touchable=false", f"{split}/_touchable=true")
 
     def apply(run_id):
         run = params[run_id]
-        return load(history, batch_of(batches, run_id), spec, run, f"{out_root}/run-{run_id}", checks=())
+        closed, open_part = bases[run.marker]
+        live = _read_or_empty(spark, open_part, history.schema)
+        result = load(live, batch_of(batches, run_id), spec, run, f"{out_root}/run-{run_id}", checks=())
+        paths = ",".join(p for p in (result.history_path, closed if _exists(spark, closed) else None) if p)
+        return LoadResult(result.return_code, result.message, result.run_date, result.rows_inserted, result.rows_updated, paths, run_id)
 
-    passing = [rid for rid, failed in verdicts.items() if not failed]
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         applied = dict(zip(passing, pool.map(apply, passing)))
     results = []
@@ -138,6 +156,18 @@ def load_runs_by_name(
     return results
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    from dimhistory.session import path_exists
+
+    return path_exists(spark, path)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def load_by_name(spark: SparkSession, base: str) -> DataFrame:
     """One status row per stores run, each run loaded alone by table name."""
     read_table(spark, base, "store_history").createOrReplaceTempView("store_history")

@@ -157,3 +157,33 @@ def test_assortment_change_counts_match_one_run_at_a_time(spark):
                 expected[(run.run_id, kind)] = n
     got = Counter({(r.run_id, r.change): r.n for r in assortment_change_counts(spark, base).collect()})
     assert got == expected
+
+
+def test_runs_by_name_share_the_closed_rows(spark, tmp_path):
+    """Each run's written history (its folder plus the shared closed part) equals the
+    history after applying that run alone to the whole table."""
+    from dimhistory.operators.versioning import apply_run
+    from dimhistory.plans.replay import load_runs_by_name
+
+    history = hist(
+        spark,
+        [
+            ("A", "a", 1, D(2023, 1, 1), D(2023, 12, 31), "N"),
+            ("A", "a1", 1, D(2024, 1, 1), OPEN, "Y"),
+            ("B", "b", 2, D(2023, 6, 1), OPEN, "Y"),
+            ("C", "c", 3, D(2024, 1, 1), D(2023, 12, 31), "N"),
+        ],
+    )
+    history.createOrReplaceTempView("by_name_history")
+    batches(spark).createOrReplaceTempView("by_name_batches")
+    runs = spark.createDataFrame(
+        [(r.run_id, r.run_date, r.marker, r.raw_mode) for r in RUNS],
+        "run_id bigint, run_date date, end_marker date, load_mode string",
+    )
+    results = load_runs_by_name(spark, "by_name_batches", "by_name_history", runs, STORE_SPEC, str(tmp_path / "out"))
+    assert [r.return_code for r in results] == [0, 0, 0, -1, 0]
+    for r, run in zip(results, RUNS):
+        if r.return_code == 0:
+            written = spark.read.schema(history.schema).parquet(*r.history_path.split(","))
+            batch = batches(spark).filter(f"run_id = {run.run_id}").drop("run_id")
+            assert as_set(written) == as_set(apply_run(history, batch, STORE_SPEC, run))
