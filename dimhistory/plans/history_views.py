@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from dimhistory.functions.predicates import OPEN_END, is_current
 from dimhistory.functions.text import fingerprint
 from dimhistory.operators import timeline as tl
-from dimhistory.session import new_location, path_exists, read_text, write_text
+from dimhistory.session import list_names, new_location, read_text, write_text
 from dimhistory.sources.tables import read_table
 
 AS_OF_DAY = _dt.date(2023, 6, 30)
@@ -89,24 +90,27 @@ ASSORTMENT_EXPORT_COLUMNS = ["store_id", "sku", "shelf_price", "on_promo", "tags
 def export_current_assortment(spark: SparkSession, history: DataFrame, export_root: str) -> str:
     """Write the current assortment partitioned by store; publish it only after success.
 
-    Each export goes to a new folder; a small pointer file at ``export_root/CURRENT`` is
-    replaced after the write succeeded, so readers never see a half-written export.  The
-    rebalance hint lets adaptive execution split a store with many rows across tasks while
-    keeping the files of one store together.
+    Each export goes to a new folder; after the write succeeded a new pointer file naming
+    it is added under ``export_root/_published`` (names sort by time), so readers never see
+    a half-written export and no earlier export or pointer is touched.  The rebalance hint
+    lets adaptive execution split a store with many rows across tasks while keeping the
+    files of one store together.
     """
     current = history.filter(is_current("end_date", OPEN_END)).select(*ASSORTMENT_EXPORT_COLUMNS)
-    target = f"{export_root.rstrip('/')}/export-{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    target = f"{export_root.rstrip('/')}/export-{stamp}-{uuid.uuid4().hex[:8]}"
     current.hint("rebalance", "store_id").write.mode("errorifexists").partitionBy("store_id").parquet(target)
-    write_text(spark, f"{export_root.rstrip('/')}/CURRENT", target)
+    write_text(spark, f"{export_root.rstrip('/')}/_published/{stamp}-{uuid.uuid4().hex[:8]}.txt", target)
     return target
 
 
 def read_current_export(spark: SparkSession, export_root: str, schema: T.StructType) -> DataFrame | None:
-    """The published export, with the partition column typed as in ``schema``."""
-    pointer = f"{export_root.rstrip('/')}/CURRENT"
-    if not path_exists(spark, pointer):
+    """The latest published export, with the partition column typed as in ``schema``."""
+    pointers = list_names(spark, f"{export_root.rstrip('/')}/_published")
+    pointers = [p for p in pointers if p.endswith(".txt")]
+    if not pointers:
         return None
-    target = read_text(spark, pointer).strip()
+    target = read_text(spark, f"{export_root.rstrip('/')}/_published/{pointers[-1]}").strip()
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 

@@ -59,17 +59,16 @@ def batch_of(batches: DataFrame, run_id: int) -> DataFrame:
     return batches.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
 
 
-def create_tables(spark: SparkSession, staging_table: str, history_table: str, staging_schema, spec, replace_staging: bool = True) -> None:
-    """Create a Parquet staging table (replacing it) and, if missing, its history table.
+def create_tables(spark: SparkSession, staging_table: str, history_table: str, staging_schema, spec) -> None:
+    """Create a Parquet staging table and its history table, each only if missing.
 
     The history table has the staging columns plus the start and end dates and, when the
     spec names one, the active flag.
     """
     from pyspark.sql import types as T
 
-    if replace_staging:
-        spark.sql(f"DROP TABLE IF EXISTS {staging_table}")
-    spark.createDataFrame([], staging_schema).write.format("parquet").saveAsTable(staging_table)
+    if not spark.catalog.tableExists(staging_table):
+        spark.createDataFrame([], staging_schema).write.format("parquet").saveAsTable(staging_table)
     if not spark.catalog.tableExists(history_table):
         fields = list(staging_schema.fields) + [T.StructField(spec.start, T.DateType()), T.StructField(spec.end, T.DateType())]
         if spec.flag:

@@ -4,12 +4,15 @@ Each job reads its table as a stream (new files of a folder are new input), keep
 progress in a checkpoint below the shared work folder, and is run with an
 ``availableNow`` trigger: it processes everything present and stops, and a restart with
 the same checkpoint continues where it stopped.  Results go to file sinks that are only
-appended to, one folder per micro-batch where a batch might be replayed after a failure, so
-a replayed batch rewrites its own folder instead of adding rows twice.
+appended to: each micro-batch writes a new attempt folder, and readers take one committed
+attempt per batch, so a batch replayed after a failure neither adds rows twice nor replaces
+anything.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from dimhistory.plans.landing import STAGING_SCHEMA, StagingArea
 from dimhistory.plans.receipts import RECEIPT_KEY, enrich_receipts
 from dimhistory.plans.replay import replay
 from dimhistory.plans.store import VersionedHistory
-from dimhistory.session import new_location, path_exists
+from dimhistory.session import list_names, new_location, path_exists
 from dimhistory.sources.tables import read_table, runs_in_order, table_path
 from dimhistory.spec import STORE_SPEC
 
@@ -45,6 +48,33 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(stream_path(spark, path))
 
 
+def write_attempt(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's output to a new attempt folder of that batch.
+
+    A micro-batch replayed after a failure writes a second attempt beside the first; no
+    folder is ever replaced.  Readers take one committed attempt per batch."""
+    df.write.parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def committed_attempts(spark: SparkSession, root: str) -> list[str]:
+    """One committed attempt folder (with Spark's success marker) per micro-batch."""
+    chosen = []
+    for batch in list_names(spark, root):
+        if not batch.startswith("batch="):
+            continue
+        done = [a for a in list_names(spark, f"{root}/{batch}") if path_exists(spark, f"{root}/{batch}/{a}/_SUCCESS")]
+        if done:
+            chosen.append(f"{root}/{batch}/{done[0]}")
+    return chosen
+
+
+def read_attempts(spark: SparkSession, root: str, schema) -> DataFrame:
+    paths = committed_attempts(spark, root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def _use_disk_state(spark: SparkSession) -> None:
     """Keep large streaming state (one entry per receipt id) in RocksDB on local disk
     rather than in executor memory, unless the session already chose a provider."""
@@ -83,7 +113,7 @@ def run_takings_stream(spark: SparkSession, source: str, root: str, max_files: i
     log_path = f"{root}/changelog"
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        write_attempt(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), log_path, batch_id)
 
     query = (
         daily_takings(read_stream(spark, source, max_files))
@@ -94,9 +124,7 @@ def run_takings_stream(spark: SparkSession, source: str, root: str, max_files: i
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, log_path):
-        return spark.createDataFrame([], "store_id string, sale_day date, receipts bigint, takings double")
-    log = spark.read.parquet(log_path).drop("batch")
+    log = read_attempts(spark, log_path, "store_id string, sale_day date, receipts bigint, takings double, batch_id bigint")
     return latest_per_key(log, ["store_id", "sale_day"]).select("store_id", "sale_day", "receipts", "takings")
 
 
@@ -112,7 +140,7 @@ def run_enrich_stream(spark: SparkSession, source: str, history: DataFrame, root
     out = f"{root}/enriched"
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        enrich_receipts(df, history).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_attempt(enrich_receipts(df, history), out, batch_id)
 
     query = (
         read_stream(spark, source, max_files)
@@ -123,7 +151,8 @@ def run_enrich_stream(spark: SparkSession, source: str, history: DataFrame, root
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out).drop("batch")
+    schema = enrich_receipts(spark.createDataFrame([], spark.read.parquet(source).schema), history).schema
+    return read_attempts(spark, out, schema)
 
 
 def receipts_stream_enrich(spark: SparkSession, base: str) -> DataFrame:
@@ -171,11 +200,13 @@ def run_runs_stream(spark: SparkSession, source: str, runs_table: DataFrame, his
     store = VersionedHistory(spark, f"{root}/history", history_path)
     runs = runs_in_order(runs_table, "stores")
 
+    source_schema = spark.read.parquet(source).schema
+
     def staged() -> DataFrame:
-        return spark.read.parquet(pending).drop("batch")
+        return read_attempts(spark, pending, source_schema)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{pending}/batch={batch_id}")
+        write_attempt(df, pending, batch_id)
         latest = staged().agg(F.max("run_id")).first()[0]
         if latest is not None:
             replay(spark, store, staged(), [r for r in runs if r.run_id < latest], STORE_SPEC)
@@ -188,8 +219,7 @@ def run_runs_stream(spark: SparkSession, source: str, runs_table: DataFrame, his
         .start()
     )
     query.awaitTermination()
-    if path_exists(spark, pending):
-        replay(spark, store, staged(), runs, STORE_SPEC)
+    replay(spark, store, staged(), runs, STORE_SPEC)
     return store.current()
 
 
