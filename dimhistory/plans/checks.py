@@ -88,8 +88,8 @@ def staging_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(paths["loadable"]).unionByName(spark.read.parquet(paths["quarantined"]))
 
 
-def schema_contract(spark: SparkSession, base: str) -> DataFrame:
-    """Violations of the load contract between the staged batches and the store history."""
+def load_schema_check(spark: SparkSession, base: str) -> DataFrame:
+    """What the staged batches and the store history lack for a versioned load, one row per violation."""
     source = read_table(spark, base, "store_batches").drop("run_id")
     target = read_table(spark, base, "store_history")
     return ck.schema_violations(spark, source.schema, target.schema, STORE_SPEC)

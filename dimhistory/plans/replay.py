@@ -125,9 +125,9 @@ def load_runs_by_name(
     history = spark.table(history_table)
     batches = spark.table(source_table)
     spec = spec.resolve(history.columns)
-    verdicts = {r["run_id"]: list(r["failed"]) for r in runs_preflight(history, batches, runs, spec).collect()}
+    outcomes = {r["run_id"]: list(r["failed"]) for r in runs_preflight(history, batches, runs, spec).collect()}
     params = {r.run_id: r for r in (RunParams.of(x["run_date"], x["end_marker"], x["load_mode"], x["run_id"]) for x in runs.collect())}
-    passing = [rid for rid, failed in verdicts.items() if not failed]
+    passing = [rid for rid, failed in outcomes.items() if not failed]
 
     bases = {}
     for marker in sorted({params[rid].marker for rid in passing}, key=lambda m: (m is None, m)):
@@ -147,9 +147,9 @@ def load_runs_by_name(
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         applied = dict(zip(passing, pool.map(apply, passing)))
     results = []
-    for rid in sorted(verdicts):
-        if verdicts[rid]:
-            results.append(LoadResult(-1, "rejected: " + ", ".join(verdicts[rid]), params[rid].run_date, run_id=rid))
+    for rid in sorted(outcomes):
+        if outcomes[rid]:
+            results.append(LoadResult(-1, "rejected: " + ", ".join(outcomes[rid]), params[rid].run_date, run_id=rid))
         else:
             r = applied[rid]
             results.append(LoadResult(r.return_code, "applied" if r.applied else r.message, r.run_date, r.rows_inserted, r.rows_updated, r.history_path, rid))

@@ -12,6 +12,7 @@ def lines(spark, rows):
 
 
 def test_field_rules(spark):
+    # Made-up lines covering each quoting and NULL rule.
     df = lines(
         spark,
         [
@@ -37,6 +38,7 @@ def test_field_rules(spark):
 
 
 def test_bad_files_fail_whole(spark):
+    # Made-up files; the bad values in them are deliberate.
     df = lines(
         spark,
         [

@@ -13,7 +13,7 @@ KEYS = ["K1", "K2", "K3", "K4"]
 
 
 def model_apply(rows, batch, d, mode):
-    """Reference model of one run over a list of tuples (brute force)."""
+    """Plain-Python model of one run over a list of tuples (brute force)."""
     m = OPEN
     out = []
     cur = {r[0]: r for r in rows if r[4] is None or r[4] == m}

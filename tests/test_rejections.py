@@ -51,7 +51,7 @@ def test_malformed_date_is_rejected():
         RunParams.of("2024-13-45")
 
 
-def test_schema_contract(spark):
+def test_schema_violations(spark):
     src = stage(spark, []).schema
     tgt = hist(spark, []).schema
     assert schema_violations(spark, src, tgt, STORE_SPEC).count() == 0

@@ -66,12 +66,12 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, query, sql, scale):
+def test_query_matches_sql(spark, query, sql, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(query(spark, base), base, sql)
 
 
 @pytest.mark.slow
-def test_full_replay_matches_reference_sql(spark):
+def test_full_replay_matches_sql(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert_same(replay.replay_store_runs(spark, base), base, replay.REPLAY_STORE_RUNS_SQL)
