@@ -235,3 +235,26 @@ def value_changes(
     rn = F.row_number().over(order)
     pairs = versions.select(*keys, F.col(start).alias("changed_on"), prev.alias(old), F.col(value).alias(new), (rn > 1).alias("_p"))
     return pairs.filter(F.col("_p") & ~F.col(old).eqNullSafe(F.col(new))).drop("_p")
+
+
+def history_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows added and removed between two versions of a history, as multisets.
+
+    Both sides are counted per distinct row (partial aggregation collapses repeats before
+    the shuffle) and joined on the whole row, NULL equal to NULL; a row whose count changed
+    appears once with ``change`` 'added' or 'removed' and ``n`` the difference.
+    """
+    cols = before.columns
+    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
+    a = after.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
+    cond = None
+    for c in cols:
+        e = b[c].eqNullSafe(a[c])
+        cond = e if cond is None else cond & e
+    joined = b.join(a, cond, "full_outer")
+    delta = F.coalesce(F.col("_na"), F.lit(0)) - F.coalesce(F.col("_nb"), F.lit(0))
+    return joined.select(
+        F.when(delta > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        *[F.coalesce(b[c], a[c]).alias(c) for c in cols],
+        F.abs(delta).cast("bigint").alias("n"),
+    ).filter(F.col("n") > 0)

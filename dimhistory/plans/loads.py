@@ -58,6 +58,13 @@ def composite_key_load(spark: SparkSession, base: str) -> DataFrame:
     return history_after(spark, history, result)
 
 
+def history_diff_after_delta(spark: SparkSession, base: str) -> DataFrame:
+    """What the earliest delta run changes in the store history: rows added and removed."""
+    from dimhistory.operators.timeline import history_diff
+
+    return history_diff(read_table(spark, base, "store_history"), delta_load(spark, base))
+
+
 def empty_history(spark: SparkSession, staging_schema: T.StructType, spec: HistorySpec = STORE_SPEC) -> DataFrame:
     """An empty history: the staging columns plus the start, end and flag columns."""
     fields = [f for f in staging_schema.fields if f.name != "run_id"]
@@ -268,3 +275,15 @@ SELECT * FROM kept WHERE NOT (SELECT x FROM rejected)
 UNION ALL SELECT * FROM fresh WHERE NOT (SELECT x FROM rejected)
 UNION ALL SELECT * FROM assortment_history WHERE (SELECT x FROM rejected)
 """
+
+# Rows the earliest delta run adds to and removes from the store history, as multisets.
+HISTORY_DIFF_AFTER_DELTA_SQL = f"""
+WITH after AS ({HISTORY_AFTER_FIRST_DELTA_SQL}),
+added AS (SELECT * FROM after EXCEPT ALL SELECT * FROM store_history),
+removed AS (SELECT * FROM store_history EXCEPT ALL SELECT * FROM after)
+SELECT 'added' AS change, store_id, location, value, start_date, end_date, active_flag, count(*) AS n
+FROM added GROUP BY ALL
+UNION ALL
+SELECT 'removed', store_id, location, value, start_date, end_date, active_flag, count(*)
+FROM removed GROUP BY ALL
+"""

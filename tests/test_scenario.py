@@ -98,3 +98,33 @@ def test_cases_of_one_run(spark):
     assert ("K7", "a", 1, d, d - dt.timedelta(days=1), "N") in after
     assert ("K8", "c", 3, d, OPEN, "Y") in after
     assert ("K9", "a", 1, D(2020, 1, 1), D(2020, 12, 31), "N") in after
+
+
+def test_nested_values_compare_by_value(spark):
+    """Maps compare by sorted entries, lists by order, structs field by field, NaN = NaN."""
+    schema = (
+        "k string, attrs map<string,int>, tags array<string>, dims struct<w:double,h:double>, price double, "
+        "start_date date, end_date date, active_flag string"
+    )
+    d0, d1 = D(2024, 1, 1), D(2024, 2, 1)
+    history = spark.createDataFrame(
+        [
+            ("a", {"x": 1, "y": 2}, ["p", "q"], (1.0, None), float("nan"), d0, OPEN, "Y"),
+            ("b", {"x": 1}, ["p", "q"], (1.0, 2.0), 0.0, d0, OPEN, "Y"),
+            ("c", None, [], None, None, d0, OPEN, "Y"),
+        ],
+        schema,
+    )
+    batch = spark.createDataFrame(
+        [
+            ("a", {"y": 2, "x": 1}, ["p", "q"], (1.0, None), float("nan")),
+            ("b", {"x": 1}, ["q", "p"], (1.0, 2.0), -0.0),
+            ("c", None, None, None, None),
+        ],
+        "k string, attrs map<string,int>, tags array<string>, dims struct<w:double,h:double>, price double",
+    )
+    from dimhistory.spec import HistorySpec
+
+    spec = HistorySpec(keys=("k",))
+    got = {(r.k, r.change) for r in changeset(history, batch, spec, RunParams.of(d1)).collect()}
+    assert got == {("b", "close"), ("b", "insert"), ("c", "close"), ("c", "insert")}

@@ -41,6 +41,7 @@ CASES = [
     (changes.change_preview, loads.CHANGE_PREVIEW_SQL),
     (changes.change_counts, changes.CHANGE_COUNTS_SQL),
     (loads.delta_load, loads.HISTORY_AFTER_FIRST_DELTA_SQL),
+    (loads.history_diff_after_delta, loads.HISTORY_DIFF_AFTER_DELTA_SQL),
     (loads.full_load, loads.HISTORY_AFTER_FIRST_FULL_SQL),
     (loads.initial_load, loads.INITIAL_HISTORY_SQL),
     (loads.composite_key_load, loads.ASSORTMENT_AFTER_FIRST_DELTA_SQL),
