@@ -80,7 +80,14 @@ def failed_checks(
     run: RunParams,
     checks: tuple[str, ...] = CHECK_NAMES,
 ) -> list[str]:
-    """Names of the checks one run fails, sorted.  Runs two small jobs."""
+    """Names of the checks one run fails, sorted.
+
+    The two schemas are compared first (no job); a schema that does not fit fails the run
+    with ``schema:<check>`` names.  The data checks then run as one small job.
+    """
+    problems = schema_problems(batch.schema, history.schema, spec)
+    if problems:
+        return sorted({f"schema:{check}" for check, _ in problems})
     failed = []
     if "mode" in checks and run.mode is None:
         failed.append("mode")
@@ -255,8 +262,8 @@ def duplicate_current_keys(history: DataFrame, spec: HistorySpec, marker: _dt.da
     )
 
 
-def schema_violations(spark, source, target, spec: HistorySpec) -> DataFrame:
-    """Rows ``(check, column)`` for every way two schemas do not fit a versioned load.
+def schema_problems(source, target, spec: HistorySpec) -> list[tuple[str, str | None]]:
+    """Every way two schemas do not fit a versioned load, as ``(check, column)`` pairs.
 
     Names match without regard to case.  Checks: no_key, key_missing, audit_missing,
     column_mismatch, type_mismatch and uncomparable (map columns).  Empty when all pass.
@@ -283,7 +290,12 @@ def schema_violations(spark, source, target, spec: HistorySpec) -> DataFrame:
         if name not in audit and src[name].dataType != tgt[name].dataType:
             out.append(("type_mismatch", tgt[name].name))
     for fields in (src, tgt):
-        for name, f in fields.items():
+        for f in fields.values():
             if isinstance(f.dataType, T.MapType):
                 out.append(("uncomparable", f.name))
-    return spark.createDataFrame(sorted(set(out), key=lambda x: (x[0], x[1] or "")), "check string, column string")
+    return sorted(set(out), key=lambda x: (x[0], x[1] or ""))
+
+
+def schema_violations(spark, source, target, spec: HistorySpec) -> DataFrame:
+    """:func:`schema_problems` as a DataFrame ``(check, column)``."""
+    return spark.createDataFrame(schema_problems(source, target, spec), "check string, column string")
