@@ -107,15 +107,26 @@ def inventory(lines: DataFrame) -> DataFrame:
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files (plain or gzip, by suffix) as landed lines with file name and number.
 
-    Line numbers come from the position within each file: a gzip file is read whole by one
-    task, and a plain file keeps its order within its splits.
+    Line numbers are computed without gathering a file in one task: each line gets its
+    position within its file block (a read split) from a per-task increasing id, and each
+    block its offset from the line counts of the earlier blocks of the same file.  Both
+    per-block tables have one row per block.
     """
     text = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("value").alias("line"), F.input_file_name().alias("file_name")
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    blocks = text.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = text.join(maybe_broadcast(offsets.select("file_name", "_block", "_first", "_offset")), ["file_name", "_block"])
+    return numbered.select(
+        "file_name",
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
     )
-    numbered = text.withColumn("_pos", F.monotonically_increasing_id())
-    order = Window.partitionBy("file_name").orderBy("_pos")
-    return numbered.select("file_name", F.row_number().over(order).cast("int").alias("line_no"), "line")
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

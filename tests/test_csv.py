@@ -146,3 +146,20 @@ def test_land_and_load_applies_files_in_date_order(spark, tmp_path):
             ],
         )
     )
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    body = "".join(f"S{i},loc{i},{i}\n" for i in range(1, 20001))
+    (folder / "big.csv").write_text("id,loc,val\n" + body)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        landed = ld.read_landed_lines(spark, str(folder))
+        assert landed.rdd.getNumPartitions() > 1
+        got = {r.line_no: r.line for r in landed.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 20001 and got[1] == "id,loc,val"
+    assert all(got[i + 1] == f"S{i},loc{i},{i}" for i in range(1, 20001))
