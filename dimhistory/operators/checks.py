@@ -79,11 +79,15 @@ def failed_checks(
     spec: HistorySpec,
     run: RunParams,
     checks: tuple[str, ...] = CHECK_NAMES,
+    extra: DataFrame | None = None,
+    found: dict | None = None,
 ) -> list[str]:
     """Names of the checks one run fails, sorted.
 
     The two schemas are compared first (no job); a schema that does not fit fails the run
-    with ``schema:<check>`` names.  The data checks then run as one small job.
+    with ``schema:<check>`` names.  The data checks then run as one small job.  ``extra``
+    may add one-row frames of further boolean columns to that job; their values are
+    stored in ``found`` rather than reported as failures.
     """
     problems = schema_problems(batch.schema, history.schema, spec)
     if problems:
@@ -92,8 +96,12 @@ def failed_checks(
     if "mode" in checks and run.mode is None:
         failed.append("mode")
     both = batch_flags(batch, spec).unionByName(history_flags(history, spec, run), allowMissingColumns=True)
+    if extra is not None:
+        both = both.unionByName(extra, allowMissingColumns=True)
     flags = _flags_row(both.agg(*[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in both.columns]))
     failed += [name for name, bad in flags.items() if bad and name in checks]
+    if found is not None and extra is not None:
+        found.update({c: flags.get(c, False) for c in extra.columns})
     return sorted(failed)
 
 

@@ -140,8 +140,9 @@ class VersionedHistory:
         """Check one run against the current version; if it passes, write the next version."""
         version = self.current_version()
         history = self.current()
+        found: dict = {}
         try:
-            failed = self._failed_checks(version, history, batch, spec, run, checks)
+            failed = self._failed_checks(version, history, batch, spec, run, checks, found)
         except Exception as exc:
             failed = [f"execution error: {type(exc).__name__}: {exc}"]
         if failed:
@@ -151,7 +152,7 @@ class VersionedHistory:
         full_rewrite = (
             version["live"] is None
             or len(version["closed"]) >= MAX_CLOSED_SEGMENTS
-            or self._closed_rows_are_touched(version, spec, run)
+            or (bool(version["closed"]) and found.get("closed_touched", True))
         )
         source = history if full_rewrite else self._read([version["live"]])
         kept_closed = [] if full_rewrite else list(version["closed"])
@@ -189,15 +190,19 @@ class VersionedHistory:
         self._record(result, new_version)
         return result
 
-    def _failed_checks(self, version: dict, history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunParams, checks) -> list[str]:
+    def _failed_checks(self, version: dict, history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunParams, checks, found: dict) -> list[str]:
         """The run's failed checks.  When every closed segment was closed under this run's
         marker, closed rows can be neither current nor duplicated, so only the live segment
-        is scanned and the closed segments answer from the maxima kept in the ledger."""
+        is scanned and the closed segments answer from the maxima kept in the ledger.
+
+        The same job probes, with a filter pushed into the scan, whether a closed segment
+        holds a row this run could touch (``found["closed_touched"]``)."""
         stats = version.get("stats")
         marker = run.marker.isoformat() if run.marker else None
+        probe = self._touched_probe(version, spec, run)
         if version["live"] is None or stats is None or any(st["marker"] != marker for st in stats):
-            return failed_checks(history, batch, spec, run, checks)
-        failed = set(failed_checks(self._read([version["live"]]), batch, spec, run, checks))
+            return failed_checks(history, batch, spec, run, checks, extra=probe, found=found)
+        failed = set(failed_checks(self._read([version["live"]]), batch, spec, run, checks, extra=probe, found=found))
         starts = [st["max_start"] for st in stats if st["max_start"]]
         ends = [st["max_end"] for st in stats if st["max_end"]]
         d = run.run_date.isoformat()
@@ -209,13 +214,14 @@ class VersionedHistory:
             failed.add("stale_end")
         return sorted(failed)
 
-    def _closed_rows_are_touched(self, version: dict, spec: HistorySpec, run: RunParams) -> bool:
-        """Whether a closed segment holds a row this run could touch (a pushed-down scan)."""
+    def _touched_probe(self, version: dict, spec: HistorySpec, run: RunParams) -> DataFrame | None:
+        """A one-row frame: whether a closed segment holds a row this run could touch."""
         if not version["closed"]:
-            return False
+            return None
         spec = spec.resolve(self.schema().fieldNames())
         closed = self._read(version["closed"]).select(spec.start, spec.end)
-        return bool(closed.filter(live_predicate(spec, run)).limit(1).collect())
+        hits = closed.filter(live_predicate(spec, run)).limit(1)
+        return hits.agg((F.count(F.lit(1)) > 0).alias("closed_touched"))
 
     def _write_split(self, classified: DataFrame, spec: HistorySpec, run: RunParams, target: str) -> tuple[int, int, dict]:
         """One write: rows still live under this run and rows now closed, in two folders.
