@@ -45,6 +45,16 @@ def receipts_by_location_version(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def daily_takings_per_version(spark: SparkSession, base: str) -> DataFrame:
+    """Receipts and takings per store, store version (its start and location) and sale day,
+    to follow a store's takings through its moves; receipts without a valid version form
+    groups with NULL version columns."""
+    enriched = enrich_receipts(read_table(spark, base, "store_receipts"), read_table(spark, base, "store_history"))
+    return enriched.groupBy("store_id", "start_date", "location", sale_day().alias("sale_day")).agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("total").alias("takings")
+    )
+
+
 def orphan_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Per store id as written: receipts whose store had no valid version on the sale day."""
     raw = read_table(spark, base, "store_receipts")
@@ -126,3 +136,12 @@ FROM (SELECT DISTINCT * FROM store_receipts)
 WHERE epoch_us(ingested_at - receipt_ts) > 86400000000
 GROUP BY store_id
 """
+
+# Receipts and takings per store, version and sale day.
+DAILY_TAKINGS_PER_VERSION_SQL = f"""
+SELECT r.store_id, h.start_date, h.location, CAST(r.receipt_ts AS DATE) AS sale_day,
+       count(*) AS receipts, sum(r.total) AS takings
+FROM (SELECT DISTINCT * FROM store_receipts) r
+LEFT JOIN store_history h ON h.store_id = r.store_id AND {_VALID}
+GROUP BY r.store_id, h.start_date, h.location, CAST(r.receipt_ts AS DATE)
+"""

@@ -51,6 +51,7 @@ CASES = [
     (receipts.receipts_as_of_join, receipts.RECEIPTS_AS_OF_JOIN_SQL),
     (receipts.receipts_by_location_version, receipts.RECEIPTS_BY_LOCATION_VERSION_SQL),
     (receipts.orphan_receipts, receipts.ORPHAN_RECEIPTS_SQL),
+    (receipts.daily_takings_per_version, receipts.DAILY_TAKINGS_PER_VERSION_SQL),
     (receipts.dedupe_receipts, receipts.DEDUPE_RECEIPTS_SQL),
     (receipts.late_receipts, receipts.LATE_RECEIPTS_SQL),
     (landing.csv_field_split, landing.CSV_FIELD_SPLIT_SQL),
