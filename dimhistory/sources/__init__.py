@@ -1,0 +1 @@
+"""Reading tables, the run list and landed CSV files."""
