@@ -4,6 +4,7 @@ table name, backfill from snapshots and rollback."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -169,11 +170,21 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def load_by_name(spark: SparkSession, base: str) -> DataFrame:
-    """One status row per stores run, each run loaded alone by table name."""
-    read_table(spark, base, "store_history").createOrReplaceTempView("store_history")
-    read_table(spark, base, "store_batches").createOrReplaceTempView("store_batches")
+    """One status row per stores run, each run loaded alone by table name.
+
+    The tables are registered under temporary view names of this call's own, so views the
+    session already has are left alone.
+    """
+    suffix = uuid.uuid4().hex[:12]
+    history_view, batches_view = f"store_history_{suffix}", f"store_batches_{suffix}"
+    read_table(spark, base, "store_history").createTempView(history_view)
+    read_table(spark, base, "store_batches").createTempView(batches_view)
     runs = read_table(spark, base, "load_runs").filter(F.col("target_table") == "stores")
-    results = load_runs_by_name(spark, "store_batches", "store_history", runs, STORE_SPEC, new_location(spark, "by_name"))
+    try:
+        results = load_runs_by_name(spark, batches_view, history_view, runs, STORE_SPEC, new_location(spark, "by_name"))
+    finally:
+        spark.catalog.dropTempView(history_view)
+        spark.catalog.dropTempView(batches_view)
     rows = [(r.run_id, r.return_code, r.run_date, r.rows_inserted, r.rows_updated, r.message) for r in results]
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
