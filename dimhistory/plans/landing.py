@@ -9,6 +9,7 @@ appending write, committed by Spark's file commit protocol as a whole.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,12 @@ def seed_history_append(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(history.schema).parquet(table)
 
 
+def file_run_id(file_name: str) -> int:
+    """A stable run id for a landed file, so a later call recognises files already loaded
+    even when files with earlier dates have arrived since."""
+    return int(hashlib.sha256(file_name.encode("utf-8")).hexdigest()[:12], 16)
+
+
 def land_and_load(spark: SparkSession, lines: DataFrame, history_path: str, root: str,
                   marker: _dt.date | None = _dt.date(9999, 12, 31)) -> VersionedHistory:
     """The daily job: land each file, then load it as a run dated and typed by its path.
@@ -139,10 +146,11 @@ def land_and_load(spark: SparkSession, lines: DataFrame, history_path: str, root
     )
     store = VersionedHistory(spark, f"{root}/history", history_path)
     done = store.finished_runs()
-    for i, f in enumerate(files):
-        if i in done:
+    for f in files:
+        run_id = file_run_id(f["file_name"])
+        if run_id in done:
             continue
-        run = RunParams.of(f["landed_on"], marker, f["kind"], i)
+        run = RunParams.of(f["landed_on"], marker, f["kind"], run_id)
         batch = area.staging().filter(F.col("file_name") == f["file_name"]).select("store_id", "location", "value")
         store.apply(batch, STORE_SPEC, run)
     return store

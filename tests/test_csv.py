@@ -163,3 +163,24 @@ def test_line_numbers_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 20001 and got[1] == "id,loc,val"
     assert all(got[i + 1] == f"S{i},loc{i},{i}" for i in range(1, 20001))
+
+
+def test_daily_job_resumes_without_reloading(spark, tmp_path):
+    import datetime as dt
+
+    from helpers import OPEN, hist
+    from dimhistory.plans.landing import land_and_load
+
+    initial = str(tmp_path / "history")
+    hist(spark, []).write.parquet(initial)
+    first = "landing/stores/2025-01-02/stores_full_20250102_1.csv"
+    later = "landing/stores/2025-01-09/stores_delta_20250109_2.csv"
+    day1 = [(first, 1, "h"), (first, 2, "A,a,1")]
+    store = land_and_load(spark, lines(spark, day1), initial, str(tmp_path / "job"))
+    assert [e["return_code"] for e in store.entries()] == [0]
+    store = land_and_load(spark, lines(spark, day1 + [(later, 1, "h"), (later, 2, "B,b,2")]), initial, str(tmp_path / "job"))
+    assert [e["return_code"] for e in store.entries()] == [0, 0]
+    assert {(r.store_id, r.start_date, r.end_date) for r in store.current().collect()} == {
+        ("A", dt.date(2025, 1, 2), OPEN),
+        ("B", dt.date(2025, 1, 9), OPEN),
+    }
