@@ -47,6 +47,11 @@ def history_integrity_audit(spark: SparkSession, base: str) -> DataFrame:
     return tl.integrity_audit(read_table(spark, base, "store_history"), ["store_id"])
 
 
+def assortment_integrity_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per store, SKU and issue, how often the assortment history breaks a rule of versioning."""
+    return tl.integrity_audit(read_table(spark, base, "assortment_history"), ["store_id", "sku"])
+
+
 def history_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Dated create, change, reopen and close events per store."""
     return tl.change_log(read_table(spark, base, "store_history"), ["store_id"], STORE_VALUES)
