@@ -95,6 +95,8 @@ def failed_checks(
     failed = []
     if "mode" in checks and run.mode is None:
         failed.append("mode")
+    if not set(checks) - {"mode"} and extra is None:
+        return failed
     both = batch_flags(batch, spec).unionByName(history_flags(history, spec, run), allowMissingColumns=True)
     if extra is not None:
         both = both.unionByName(extra, allowMissingColumns=True)
