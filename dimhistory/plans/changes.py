@@ -87,7 +87,8 @@ def change_counts(spark: SparkSession, base: str) -> DataFrame:
     batches = read_table(spark, base, "store_batches")
     runs = runs_for(read_table(spark, base, "load_runs"), STORES)
     checked = runs_preflight(history, batches, runs, STORE_SPEC).filter("passes").select("run_id")
-    valid = runs.join(checked, "run_id").select("run_id", "run_date", "end_marker", normalized_mode().alias("mode"))
+    # The valid-run list is one row per run; cached so the checks run once, not per use.
+    valid = runs.join(checked, "run_id").select("run_id", "run_date", "end_marker", normalized_mode().alias("mode")).cache()
     return change_counts_per_run(history, batches, valid, STORE_SPEC)
 
 
@@ -100,7 +101,7 @@ def assortment_change_counts(spark: SparkSession, base: str) -> DataFrame:
     batches = read_table(spark, base, "assortment_batches")
     runs = runs_for(read_table(spark, base, "load_runs"), "assortment")
     checked = runs_preflight(history, batches, runs, ASSORTMENT_SPEC).filter("passes").select("run_id")
-    valid = runs.join(checked, "run_id").select("run_id", "run_date", "end_marker", normalized_mode().alias("mode"))
+    valid = runs.join(checked, "run_id").select("run_id", "run_date", "end_marker", normalized_mode().alias("mode")).cache()
     return change_counts_per_run(history, batches, valid, ASSORTMENT_SPEC)
 
 
