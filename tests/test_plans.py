@@ -36,3 +36,16 @@ def test_hot_store_is_salted(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert "_salt" in text and "explode" in text
+
+
+def test_salted_join_matches_sql(spark):
+    """With enough partitions the hot store is salted; the rows must not change."""
+    from compare import assert_same
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        assert_same(receipts.receipts_as_of_join(spark, base()), base(), receipts.RECEIPTS_AS_OF_JOIN_SQL)
+        assert_same(receipts.orphan_receipts(spark, base()), base(), receipts.ORPHAN_RECEIPTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
