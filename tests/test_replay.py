@@ -187,3 +187,23 @@ def test_runs_by_name_share_the_closed_rows(spark, tmp_path):
             written = spark.read.schema(history.schema).parquet(*r.history_path.split(","))
             batch = batches(spark).filter(f"run_id = {run.run_id}").drop("run_id")
             assert as_set(written) == as_set(apply_run(history, batch, STORE_SPEC, run))
+
+
+def test_reopening_a_closed_tombstone_rewrites_in_full(spark, tmp_path):
+    """A back-dated run that reopens a tombstone kept in a closed segment takes the full path."""
+    initial = str(tmp_path / "tomb-initial")
+    hist(spark, [("K", "k", 1, D(2024, 1, 5), OPEN, "Y")]).write.parquet(initial)
+    runs = [
+        RunParams.of(D(2024, 1, 5), OPEN, "full", 1),
+        RunParams.of(D(2024, 1, 6), OPEN, "delta", 2),
+        RunParams.of(D(2024, 1, 5), OPEN, "delta", 3),
+    ]
+    b = spark.createDataFrame([(3, "K", "k2", 2)], "run_id bigint, store_id string, location string, value bigint")
+    store = VersionedHistory(spark, str(tmp_path / "tomb"), initial)
+    replay(spark, store, b, runs, STORE_SPEC)
+    assert [e["return_code"] for e in store.entries()] == [0, 0, 0]
+    expected = straight_replay(spark, spark.read.parquet(initial), b, runs, STORE_SPEC)
+    assert as_set(store.current()) == as_set(expected)
+    assert as_set(store.current()) == as_set(hist(spark, [("K", "k2", 2, D(2024, 1, 5), OPEN, "Y")]))
+    before, after = store.applied_stack()[-2:]
+    assert before["closed"] and not set(before["closed"]) & set(after["closed"])
