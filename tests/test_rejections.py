@@ -73,3 +73,12 @@ def test_load_by_table_names(spark, tmp_path):
     result = load_tables(spark, "stage_stores", "hist_stores", STORE_SPEC, "DELTA", "2022-10-26", "9999-12-31", str(tmp_path / "v1"))
     assert result.return_code == 0 and (result.rows_inserted, result.rows_updated) == (2, 0)
     assert spark.read.parquet(result.history_path).count() == 2
+
+
+def test_store_tables_fit_a_versioned_load(spark):
+    import os
+
+    from dimhistory.plans.checks import load_schema_check
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert load_schema_check(spark, base).count() == 0
