@@ -3,28 +3,30 @@
 import os
 
 import duckdb
+import pytest
 
 from dimhistory.plans import receipts, sketches
 
 
-def base():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
-def test_distinct_keys_within_five_percent(spark):
-    est = {r.run_id: r.est_keys for r in sketches.approx_distinct_keys_per_run(spark, base()).collect()}
+def test_distinct_keys_within_five_percent(spark, folder):
+    est = {r.run_id: r.est_keys for r in sketches.approx_distinct_keys_per_run(spark, folder).collect()}
     exact = dict(
-        duckdb.sql(f"SELECT run_id, count(DISTINCT store_id) FROM '{base()}/store_batches.parquet' GROUP BY 1").fetchall()
+        duckdb.sql(f"SELECT run_id, count(DISTINCT store_id) FROM '{folder}/store_batches.parquet' GROUP BY 1").fetchall()
     )
     assert est.keys() == exact.keys()
     for run_id, n in exact.items():
         assert abs(est[run_id] - n) <= 0.05 * n
 
 
-def test_quantiles_within_rank_error(spark):
-    got = {r.run_id: (r.p50, r.p90) for r in sketches.approx_value_quantiles(spark, base()).collect()}
+def test_quantiles_within_rank_error(spark, folder):
+    got = {r.run_id: (r.p50, r.p90) for r in sketches.approx_value_quantiles(spark, folder).collect()}
     values = {}
-    for run_id, v in duckdb.sql(f"SELECT run_id, value FROM '{base()}/store_batches.parquet' WHERE value IS NOT NULL").fetchall():
+    for run_id, v in duckdb.sql(f"SELECT run_id, value FROM '{folder}/store_batches.parquet' WHERE value IS NOT NULL").fetchall():
         values.setdefault(run_id, []).append(v)
     assert got.keys() == values.keys()
     for run_id, vs in values.items():
@@ -35,9 +37,9 @@ def test_quantiles_within_rank_error(spark):
             assert positions and min(abs(r - q * n) for r in positions) <= 0.01 * n + 1
 
 
-def test_top_stores_share(spark):
-    got = {r.store_id: r.est_rows for r in receipts.approx_top_stores_by_receipts(spark, base()).collect()}
-    counts = dict(duckdb.sql(f"SELECT store_id, count(*) FROM '{base()}/store_receipts.parquet' GROUP BY 1").fetchall())
+def test_top_stores_share(spark, folder):
+    got = {r.store_id: r.est_rows for r in receipts.approx_top_stores_by_receipts(spark, folder).collect()}
+    counts = dict(duckdb.sql(f"SELECT store_id, count(*) FROM '{folder}/store_receipts.parquet' GROUP BY 1").fetchall())
     total = sum(counts.values())
     for store, n in counts.items():
         if n >= 0.011 * total:
