@@ -23,6 +23,7 @@ equal samples; texts of any length are encoded whole.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +32,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNIT = re.compile(r" *[^ \n]+| +|\n")
-BATCH_UNITS = 30_000
+BATCH_UNITS = 80_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0x100000001B3)
 FILTER_BITS = 20
 NEVER = -np.inf
+NO_PIECES = np.zeros(0, np.int32)
+TEXTS_PER_BATCH = 250
 
 
 @dataclass(frozen=True)
@@ -90,7 +93,7 @@ class Lattices:
     def __init__(self, codes: np.ndarray, sizes: np.ndarray, table: PieceTable):
         n, length = codes.shape
         reach = min(length, table.longest)
-        weight = np.full((n, length, reach), NEVER)
+        self.chance = np.zeros((n, length, reach), np.float32)
         self.piece = np.full((n, length, reach), -1, np.int32)
         hashed = np.zeros((n, length), np.uint64)
         for m in range(reach):
@@ -98,28 +101,28 @@ class Lattices:
             hashed = hashed[:, :places] * BASE + (codes[:, m:] + np.uint64(1))
             inside = np.arange(m + 1, length + 1) <= sizes[:, None]
             word, at, ids = table.find(hashed, inside)
-            weight[word, at, m] = table.weights[ids]
+            self.chance[word, at, m] = table.scaled[m][ids]
             self.piece[word, at, m] = ids
         missing = (self.piece[:, :, 0] < 0) & (np.arange(length) < sizes[:, None])
-        weight[:, :, 0][missing] = table.byte_weight
-        onward = np.full((n, length + reach), NEVER)
-        onward[np.arange(n), sizes] = 0.0
+        self.chance[:, :, 0][missing] = table.scaled_byte
+        # From the end: the weight of all ways to write the rest, next characters first.  Only
+        # ratios matter, so the nearest one is kept at 1.
+        onward = np.zeros((n, reach))
         for i in range(length - 1, -1, -1):
-            live = sizes > i
-            paths = weight[:, i] + onward[:, i + 1 : i + 1 + reach]
-            top = paths.max(1, initial=NEVER, where=live[:, None])
-            top[~live] = 0.0
-            total = np.exp(paths - top[:, None])
-            onward[live, i] = (top + np.log(np.maximum(total.sum(1), 1e-300)))[live]
-            weight[:, i] = total
-        spread = weight.sum(2, keepdims=True)
-        self.chance = weight / np.where(spread > 0, spread, 1.0)
-        self.upto = np.cumsum(self.chance, axis=2)
+            onward[sizes == i + 1] = np.eye(1, reach)
+            paths = self.chance[:, i] * onward
+            total = paths.sum(1)
+            live = total > 0
+            total[~live] = 1.0
+            self.chance[:, i] = paths / total[:, None]
+            onward[:, 1:] = onward[:, :-1] / total[:, None]
+            onward[:, 0] = live
+        self.upto = np.cumsum(self.chance, axis=2, dtype=np.float32)
         self.upto[:, :, -1] = 1.0
         self.sizes = sizes
 
-    def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """One path for each of ``words``: (word's place, character, piece length) and log probabilities."""
+    def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """One path for each of ``words``: (word's place, step, character, piece length) and log probabilities."""
         logs = np.zeros(len(words))
         who, at = np.arange(len(words)), np.zeros(len(words), np.int64)
         steps = []
@@ -129,23 +132,22 @@ class Lattices:
             row = words[who]
             u = uniform(seeds[who] + np.uint64(step + 1) * BASE)
             m = (self.upto[row, at] < u[:, None]).sum(1)
-            steps.append((who, at, m))
-            logs[who] += np.log(self.chance[row, at, m])
+            steps.append((who, np.full(len(who), step), at, m))
+            logs[who] += np.log(self.chance[row, at, m], dtype=np.float64)
             at = at + m + 1
             more = at < self.sizes[row]
             who, at = who[more], at[more]
-        places, ats, ms = (np.concatenate(x) for x in zip(*steps)) if steps else (np.zeros(0, np.int64),) * 3
-        return places, ats, ms, logs
+        return *(np.concatenate(x) for x in zip(*steps)), logs
 
     def draw_other(self, word: int, known: list[tuple[int, ...]], u: np.ndarray) -> tuple[int, ...]:
         """A path (piece lengths) of ``word`` that is not among ``known``, by its probability."""
         at, path, left = 0, [], [(k, 0) for k in known]
         chance, size = self.chance[word], int(self.sizes[word])
         while at < size:
-            free = chance[at].copy()
+            free = chance[at].astype(np.float64)
             for k, step in left:
                 free[k[step] - 1] -= self.probability(word, k[step:], at)
-            free = np.where(free > 1e-15 * chance[at], np.maximum(free, 0.0), 0.0)
+            free = np.where(free > 1e-6 * chance[at], np.maximum(free, 0.0), 0.0)
             total = np.cumsum(free)
             m = int(np.searchsorted(total, u[len(path) % len(u)] * total[-1])) + 1
             left = [(k, step + 1) for k, step in left if k[step] == m]
@@ -156,7 +158,7 @@ class Lattices:
     def probability(self, word: int, path: tuple[int, ...], at: int = 0) -> float:
         p = 1.0
         for m in path:
-            p *= self.chance[word, at, m - 1]
+            p *= float(self.chance[word, at, m - 1])
             at += m
         return float(p)
 
@@ -175,9 +177,11 @@ class PieceTable:
         order = np.argsort(keys)
         self.keys = keys[order]
         self.ids = np.array([i for i, _ in usable], np.int32)[order]
-        self.weights = sharpness * np.array(vocabulary.weights)
-        self.byte_weight = sharpness * -2.0 * float(np.log(len(vocabulary.pieces)))
         self.longest = max(len(t) for _, t in usable)
+        # A factor per character changes all ways to write a word alike; it keeps long products near 1.
+        weights, tilt = sharpness * np.array(vocabulary.weights), 3.0 * sharpness
+        self.scaled = [np.exp(weights + tilt * (m + 1)).astype(np.float32) for m in range(self.longest)]
+        self.scaled_byte = np.float32(np.exp(sharpness * -2.0 * np.log(len(vocabulary.pieces)) + tilt))
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.slot(self.keys)] = True
 
@@ -199,7 +203,7 @@ class Encoder:
         self.vocabulary, self.samples = vocabulary, samples
         self.table = PieceTable(vocabulary, sharpness)
 
-    def encode(self, texts: list[str | None], keys: list[int]) -> list[list[tuple[list[int], float, float]]]:
+    def encode(self, texts: list[str | None], keys: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
         """For each text its samples: (piece ids, log probability, log inclusion probability)."""
         out, held, size = [], [], 0
         for text, key in zip(texts, keys):
@@ -214,10 +218,10 @@ class Encoder:
     def _encode(self, held: list[tuple[list[str], int]]) -> list:
         every = [u for units, _ in held for u in units]
         if not every:
-            return [[([], 0.0, 0.0)] for _ in held]
-        number: dict[str, int] = {}
-        which = np.fromiter((number.setdefault(u, len(number)) for u in every), np.int64, len(every))
-        distinct = list(number)
+            return [[(NO_PIECES, 0.0, 0.0)] for _ in held]
+        distinct = list(dict.fromkeys(every))
+        number = dict(zip(distinct, range(len(distinct))))
+        which = np.fromiter(map(number.__getitem__, every), np.int64, len(every))
         sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
         # Words of up to 4, 6, 9, 13, ... characters share arrays.
         group = np.ceil(np.log(np.maximum(sizes, 4) / 4) / np.log(1.5) - 1e-9).astype(np.int64)
@@ -238,7 +242,7 @@ class Encoder:
         for t, (units, k) in enumerate(held):
             lo, hi = int(bounds[t]), int(bounds[t + 1])
             if lo == hi:
-                out.append([([], 0.0, 0.0)])
+                out.append([(NO_PIECES, 0.0, 0.0)])
                 continue
             lattice_of = lambda i, lo=lo: (lattices[int(group[which[lo + i]])], int(home[which[lo + i]]))
             out.append(self._search(units, k, [d.part(lo, hi) for d in draws], lattice_of))
@@ -250,14 +254,17 @@ class Encoder:
         for g, lattice in lattices.items():
             mine = np.flatnonzero(group[which] == g)
             words = home[which[mine]]
-            places, at, m, own = lattice.draw(words, seeds[mine])
+            places, step, at, m, own = lattice.draw(words, seeds[mine])
             logs[mine] = own
-            parts.append((mine[places], at, m + 1, lattice.piece[words[places], at, m]))
-        word, at, length, piece = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((at, word))
-        return Paths(piece[order], length[order], np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(which)))]), logs)
-
-    def _search(self, units: list[str], key: int, draws: list[Paths], lattice_of) -> list[tuple[list[int], float, float]]:
+            parts.append((mine[places], step, m + 1, lattice.piece[words[places], at, m]))
+        word, step, length, piece = (np.concatenate(x) for x in zip(*parts))
+        begins = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(which)))])
+        at = begins[word] + step
+        pieces, lengths = np.empty(len(at), np.int32), np.empty(len(at), np.int64)
+        pieces[at], lengths[at] = piece, length
+        return Paths(pieces, lengths, begins, logs)
+
+    def _search(self, units: list[str], key: int, draws: list[Paths], lattice_of) -> list[tuple[np.ndarray, float, float]]:
         """Best-first search for the paths with the largest perturbed weights."""
         n = len(units)
         noise = np.random.Generator(np.random.PCG64(key & (2**63 - 1)))
@@ -272,8 +279,8 @@ class Encoder:
                 if shut:
                     lattice, word = lattice_of(begin)
                     taken = sum(lattice.probability(word, s) for s in shut)
-                    rest[begin] = np.log(1 - taken) if taken < 1 - 1e-12 else NEVER
-            rest[np.abs(path.logs) < 1e-12] = NEVER  # the only way to write the word
+                    rest[begin] = np.log(1 - taken) if taken < 1 - 1e-6 else NEVER
+            rest[np.abs(path.logs) < 1e-6] = NEVER  # the only way to write the word
             mass = before + rest
             queue = np.full(n, NEVER)
             open_ = np.flatnonzero(mass[begin:] > NEVER) + begin
@@ -304,12 +311,17 @@ class Encoder:
             out.append((self._ids(path, units), log, inclusion))
         return out
 
-    def _ids(self, path: Paths, units: list[str]) -> list[int]:
-        ids = path.pieces.tolist()
-        if (path.pieces < 0).any():
-            text, at = "".join(units), np.concatenate([[0], np.cumsum(path.lengths)])
-            for i in np.flatnonzero(path.pieces < 0)[::-1]:
-                ids[i : i + 1] = [self.vocabulary.byte_ids[b] for b in text[int(at[i])].encode("utf-8", "replace")]
+    def _ids(self, path: Paths, units: list[str]) -> np.ndarray:
+        """Piece ids of a path, with characters that have no piece as bytes."""
+        bare = np.flatnonzero(path.pieces < 0)
+        if not len(bare):
+            return path.pieces
+        text, at = "".join(units), np.cumsum(path.lengths) - path.lengths
+        encoded = [text[i].encode("utf-8", "replace") for i in at[bare]]
+        counts = np.ones(len(path.pieces), np.int64)
+        counts[bare] = [len(b) for b in encoded]
+        ids = np.repeat(path.pieces, counts)
+        ids[ids < 0] = np.array(self.vocabulary.byte_ids, np.int32)[np.frombuffer(b"".join(encoded), np.uint8)]
         return ids
 
 
@@ -354,34 +366,6 @@ def _encoder(vocabulary: Vocabulary, samples: int, sharpness: float) -> Encoder:
     return _held[settings]
 
 
-SAMPLE = pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("log_inclusion", pa.float64())])
-
-
-def segmentations(text: Column, key: Column, vocabulary: Vocabulary, samples: int = 2, sharpness: float = 1.0) -> Column:
-    """Array of up to ``samples`` distinct segmentations, by falling perturbed weight.
-
-    ``key`` seeds the row's random numbers.  Above 1, ``sharpness`` favours long pieces.
-    """
-
-    @F.arrow_udf("array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>")
-    def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary, samples, sharpness)
-        rows = encoder.encode(texts.to_pylist(), keys.to_pylist())
-        flat = [s for row in rows for s in row]
-        ids = [s[0] for s in flat]
-        inner = pa.StructArray.from_arrays(
-            [
-                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.array([i for x in ids for i in x], np.int32))),
-                pa.array([s[1] for s in flat], pa.float64()),
-                pa.array([s[2] for s in flat], pa.float64()),
-            ],
-            fields=list(SAMPLE),
-        )
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), inner)
-
-    return encoded(text, F.xxhash64(key))
-
-
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that piece ids stand for."""
 
@@ -393,6 +377,27 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, sharpness: float = 1.0) -> DataFrame:
-    """``(doc_id, sample, ids, log_probability, log_inclusion)``, one row per sampled segmentation."""
-    rows = docs.select("doc_id", F.posexplode(segmentations(F.col("text"), F.col("doc_id"), vocabulary, samples, sharpness)).alias("sample", "s"))
-    return rows.select("doc_id", "sample", "s.*")
+    """``(doc_id, sample, ids, log_probability, log_inclusion)``, one row per sampled segmentation.
+
+    Each document has up to ``samples`` distinct ones, by falling perturbed weight.  Above 1,
+    ``sharpness`` favours long pieces.  The doc_id seeds a document's random numbers.
+    """
+    rows = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(vocabulary, samples, sharpness)
+        for batch in batches:
+            for begin in range(0, batch.num_rows, TEXTS_PER_BATCH):
+                part = batch.slice(begin, TEXTS_PER_BATCH)
+                found = encoder.encode(part["text"].to_pylist(), part["key"].to_pylist())
+                flat = [s for row in found for s in row]
+                ids = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *(len(s[0]) for s in flat)]), pa.int32()), pa.array(np.concatenate([s[0] for s in flat]), pa.int32())
+                )
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(row) for row in found]))
+                order = pa.array([k for row in found for k in range(len(row))], pa.int32())
+                logs = (pa.array([s[k] for s in flat], pa.float64()) for k in (1, 2))
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(owner), order, ids, *logs], ["doc_id", "sample", "ids", "log_probability", "log_inclusion"])
+
+    return rows.mapInArrow(encoded, f"doc_id {kind}, sample int, ids array<int>, log_probability double, log_inclusion double")
