@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field and the comma (or line start) before it.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-# A whole field enclosed in double quotes.
-_QUOTED_PATTERN = r'^"(.*)"$'
+# One CSV field and the comma before it, for a line that is given a comma at its start, so
+# that no match is empty.  Quotes protect commas anywhere in a field; a quote without a
+# partner is text.  The repeats never give back what they took, so a field of any length
+# needs no stack.
+_FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+"|[^,"]++|")*+)'
+# A whole field enclosed in double quotes, whatever characters it holds.
+_QUOTED_PATTERN = r'(?s)^"(.*)"\z'
 # Text of a whole number: an optional minus sign and digits.
 _INTEGER_PATTERN = r"^-?[0-9]+$"
 # The text an unquoted field holds to mean NULL.
@@ -22,7 +25,7 @@ NULL_TEXT = "NULL"
 
 def strip_line_break(line: Column) -> Column:
     """Drop the carriage return that a CRLF file leaves at the end of each line."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_csv_fields(line: Column) -> Column:
@@ -32,7 +35,7 @@ def split_csv_fields(line: Column) -> Column:
     ``NULL`` or empty field becomes NULL; ``""`` is the empty string; other text, including
     ``null`` and unquoted spaces, is kept as is.
     """
-    raw = F.regexp_extract_all(strip_line_break(line), F.lit(_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), strip_line_break(line)), F.lit(_FIELD_PATTERN), 1)
 
     def clean(field: Column) -> Column:
         quoted = field.rlike(_QUOTED_PATTERN) & (F.length(field) >= 2)

@@ -25,12 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.predicates import date_lit, is_current
-from dimhistory.session import maybe_broadcast
 from dimhistory.spec import CHECK_NAMES, HistorySpec, RunParams
 
-# At most this many distinct open-end markers are expected in one run-control table.
-MAX_MARKERS = 1000
-
 
 def _flags_row(df: DataFrame) -> dict[str, bool]:
     row = df.first()
@@ -123,7 +119,7 @@ def runs_preflight(history: DataFrame, batches: DataFrame, runs: DataFrame, spec
     keys = list(spec.keys)
     start, end = F.col(spec.start), F.col(spec.end)
     runs = runs.select("run_id", "run_date", "end_marker", "load_mode")
-    small_runs = maybe_broadcast(runs)
+    small_runs = runs
 
     # History maxima: one aggregate, one row, taken to the driver.
     top = history.agg(F.max(start).alias("max_start"), F.max(end).alias("max_end")).first()
@@ -142,10 +138,7 @@ def runs_preflight(history: DataFrame, batches: DataFrame, runs: DataFrame, spec
     )
 
     # Keys with two current rows, per marker in use.
-    markers = [r[0] for r in runs.select("end_marker").distinct().limit(MAX_MARKERS + 1).collect()]
-    if len(markers) > MAX_MARKERS:
-        raise ValueError("too many distinct open-end markers in the run list")
-    dup_markers = _markers_with_duplicate_current(history, spec, markers)
+    dup_markers = _markers_with_duplicate_current(history, spec, runs.select(F.col("end_marker").alias("marker")).distinct())
 
     key_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
     batch_side = (
@@ -162,7 +155,7 @@ def runs_preflight(history: DataFrame, batches: DataFrame, runs: DataFrame, spec
     checked = (
         runs.join(batch_side, "run_id", "left")
         .join(stale, "run_id", "left")
-        .join(F.broadcast(dup_markers), runs["end_marker"].eqNullSafe(dup_markers["marker"]), "left")
+        .join(dup_markers, runs["end_marker"].eqNullSafe(dup_markers["marker"]), "left")
         .select(
             "run_id",
             F.array(
@@ -181,23 +174,22 @@ def runs_preflight(history: DataFrame, batches: DataFrame, runs: DataFrame, spec
     return checked
 
 
-def _markers_with_duplicate_current(history: DataFrame, spec: HistorySpec, markers: list) -> DataFrame:
-    """Markers under which some key has two or more current rows (a NULL marker included)."""
-    if not markers:
-        return history.sparkSession.createDataFrame([], "marker date, dup_marker boolean")
-    end = F.col(spec.end)
-    marker_array = F.array(*[date_lit(m) for m in markers])
-    current_under = F.filter(marker_array, lambda x: end.isNull() | (end == x))
-    dups = (
-        history.select(*spec.keys, F.explode(current_under).alias("marker"))
-        .groupBy("marker", *spec.keys)
-        .count()
-        .filter(F.col("count") > 1)
-        .select("marker")
-        .distinct()
-    )
-    # A NULL end is current under every marker; the NULL marker makes only those current.
-    return dups.select("marker", F.lit(True).alias("dup_marker"))
+def _markers_with_duplicate_current(history: DataFrame, spec: HistorySpec, markers: DataFrame) -> DataFrame:
+    """Markers under which some key has two or more current rows (a NULL marker included).
+
+    A row is current under a marker when it ends on it or has no end.  The history is counted
+    once per key and end, however many markers there are.
+    """
+    keys = list(spec.keys)
+    counts = history.groupBy(*keys, F.col(spec.end).alias("marker")).agg(F.count(F.lit(1)).alias("n"))
+    endless = counts.filter(F.col("marker").isNull())
+    dated = counts.join(markers, "marker", "left_semi")
+    twice = dated.filter(F.col("n") > 1).select("marker")
+    beside_endless = dated.join(endless.select(*keys), keys, "left_semi").select("marker")
+    dups = twice.unionByName(beside_endless)
+    if not endless.filter(F.col("n") > 1).isEmpty():
+        dups = markers  # two rows without an end are both current whatever the marker
+    return dups.distinct().withColumn("dup_marker", F.lit(True))
 
 
 def run_date_check(history: DataFrame, runs: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -233,7 +225,7 @@ def stale_end_counts(history: DataFrame, runs: DataFrame, spec: HistorySpec) ->
     hist_ends = history.filter(end.isNotNull()).groupBy(end.alias("h_end")).agg(F.count(F.lit(1)).alias("rows"))
     per_run = (
         hist_ends.join(
-            maybe_broadcast(runs.select("run_id", "run_date", "end_marker")),
+            runs.select("run_id", "run_date", "end_marker"),
             (F.col("h_end") >= F.col("run_date")) & ~F.col("h_end").eqNullSafe(F.col("end_marker")),
         )
         .groupBy("run_id")

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.predicates import date_lit, values_struct
+from dimhistory.functions.predicates import values_struct
 from dimhistory.operators.versioning import CLOSE, DELETE, INSERT, KEEP, OVERWRITE, REOPEN, UNCHANGED
-from dimhistory.session import maybe_broadcast
 from dimhistory.spec import HistorySpec
 
 
@@ -31,18 +30,14 @@ def change_counts_per_run(history: DataFrame, batches: DataFrame, runs: DataFram
     tracked = spec.tracked(history.columns)
     start, end = spec.start, spec.end
     runs = runs.select("run_id", F.col("run_date").alias("_d"), F.col("end_marker").alias("_m"), F.col("mode").alias("_mode"))
-    small_runs = maybe_broadcast(runs)
-    markers = [r[0] for r in runs.select("_m").distinct().collect()]
+    markers = runs.select(F.col("_m").alias("_used")).filter("_used is not null").distinct()
 
-    staged = batches.join(small_runs, "run_id").select(
+    staged = batches.join(runs, "run_id").select(
         "run_id", "_d", "_m", "_mode", *keys, *[F.col(c).alias("_s_" + c) for c in tracked]
     )
-    marker_hit = F.col(end).isNull()
-    for m in markers:
-        if m is not None:
-            marker_hit = marker_hit | (F.col(end) == date_lit(m))
     tomb = F.coalesce(F.col(end) == F.date_sub(F.col(start), 1), F.lit(False))
-    touchable = history.filter(marker_hit | tomb).select(*keys, start, end, *tracked, F.lit(True).alias("_h"))
+    marked = history.join(markers, F.col(end) == F.col("_used"), "left")
+    touchable = marked.filter(F.col("_used").isNotNull() | F.col(end).isNull() | tomb).select(*keys, start, end, *tracked, F.lit(True).alias("_h"))
 
     matched = F.col("_h").isNotNull()
     is_cur = matched & (F.col(end).isNull() | F.coalesce(F.col(end) == F.col("_m"), F.lit(False)))
@@ -67,21 +62,17 @@ def change_counts_per_run(history: DataFrame, batches: DataFrame, runs: DataFram
     )
     counted = batch_classes.groupBy("run_id", "change").agg(F.count(F.lit(1)).alias("n"), F.sum("_matched").alias("_matched"))
 
-    # Current rows per marker in use, then per run: those whose key the batch lacks.
-    marker_array = F.array(*[date_lit(m) for m in markers]) if markers else F.array().cast("array<date>")
-    cur_per_marker = (
-        history.select(F.explode(F.filter(marker_array, lambda x: F.col(end).isNull() | (F.col(end) == x))).alias("_m"))
-        .groupBy("_m")
-        .agg(F.count(F.lit(1)).alias("_cur_rows"))
-    )
+    # Current rows per run (those that end on its marker or have no end), less the matched ones.
+    per_end = history.groupBy(F.col(end).alias("_end")).agg(F.count(F.lit(1)).alias("_rows"))
+    endless = next((r["_rows"] for r in per_end.filter("_end is null").collect()), 0)
     matched_keys = counted.groupBy("run_id").agg(F.sum("_matched").alias("_matched"))
     absent = (
-        runs.join(F.broadcast(cur_per_marker), runs["_m"].eqNullSafe(cur_per_marker["_m"]), "left")
+        runs.join(per_end, F.col("_m") == F.col("_end"), "left")
         .join(matched_keys, "run_id", "left")
         .select(
             "run_id",
             F.when(F.col("_mode") == "full", F.lit(DELETE)).otherwise(F.lit(KEEP)).alias("change"),
-            (F.coalesce(F.col("_cur_rows"), F.lit(0)) - F.coalesce(F.col("_matched"), F.lit(0))).cast("bigint").alias("n"),
+            (F.coalesce(F.col("_rows"), F.lit(0)) + F.lit(endless) - F.coalesce(F.col("_matched"), F.lit(0))).cast("bigint").alias("n"),
         )
     )
     return counted.select("run_id", "change", F.col("n").cast("bigint")).unionByName(absent).filter(F.col("n") > 0)

@@ -86,8 +86,16 @@ def classify(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunPa
     # tells whether the key has a current version, and row 1 is the tombstone to reopen.
     orderable = [c for c in tracked if not has_map(history.schema[c].dataType)]
     ranked = Window.partitionBy(*keys).orderBy(F.col("_cur").desc(), *[F.col(c).asc_nulls_first() for c in orderable])
+    current = history.filter(live_predicate(spec, run))
+    kept = frozen
+    if not run.is_full:
+        # A delta leaves keys outside the batch alone, so their rows need no shuffle: the keys
+        # of the (small) batch go to the history.
+        touched = batch.select(*[F.col(c).alias(k) for k in keys for c in batch.columns if c.lower() == k.lower()])
+        rest = current.join(touched, keys, "left_anti").select(*cols, F.lit(None).cast("string").alias(CHANGE))
+        current, kept = current.join(touched, keys, "left_semi"), frozen.unionByName(rest)
     live = (
-        history.filter(live_predicate(spec, run))
+        current
         .withColumn("_cur", is_current(spec.end, run.marker))
         .withColumn("_has_cur", F.first("_cur").over(ranked))
         .withColumn("_rn", F.row_number().over(ranked))
@@ -152,8 +160,8 @@ def classify(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunPa
         .when(~s_present & cur & F.lit(run.is_full), F.array(closed_old(DELETE)))
         .otherwise(F.array(old_as_is))
     )
-    changed = joined.select(F.inline(emitted))
-    return changed.unionByName(frozen)
+    changed = joined.select(F.inline(emitted)).hint("rebalance")  # few rows; without this, many small files
+    return changed.unionByName(kept)
 
 
 def apply_run(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunParams) -> DataFrame:

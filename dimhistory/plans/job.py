@@ -37,19 +37,13 @@ class LoadResult:
     def applied(self) -> bool:
         return self.return_code == 0
 
-
-def needs_compaction(history: DataFrame, files_per_core: int = 4) -> bool:
-    """True when the history is spread over many more files than the cluster has cores.
-
-    Each run writes the untouched rows back file for file, plus the files of the joined
-    part, so the file count grows with the number of runs; once it passes this bound the
-    next write rebalances its output into evenly sized files.
-    """
-    spark = history.sparkSession
-    return len(history.inputFiles()) > files_per_core * spark.sparkContext.defaultParallelism
+    @property
+    def rejected(self) -> bool:
+        """A check turned the run down, as opposed to a failure while it ran."""
+        return self.message.startswith("rejected")
 
 
-def write_classified(classified: DataFrame, path: str, compact: bool = False) -> tuple[int, int]:
+def write_classified(classified: DataFrame, path: str) -> tuple[int, int]:
     """Write the history part of a classified frame; return (inserted, updated) from the write."""
     obs = Observation("load_counts")
     change = F.col(CHANGE)
@@ -58,10 +52,7 @@ def write_classified(classified: DataFrame, path: str, compact: bool = False) ->
         F.count_if(change == INSERT).alias("inserted"),
         F.count_if(change.isin(*UPDATES)).alias("updated"),
     )
-    out = observed.drop(CHANGE)
-    if compact:
-        out = out.hint("rebalance")
-    out.write.mode("errorifexists").parquet(path)
+    observed.drop(CHANGE).write.mode("errorifexists").parquet(path)
     metrics = obs.get
     return int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0)
 
@@ -83,7 +74,7 @@ def load(
         if failed:
             return LoadResult(-1, "rejected: " + ", ".join(failed), run.run_date, run_id=run.run_id)
         target = path or new_location(history.sparkSession, "history")
-        inserted, updated = write_classified(classify(history, batch, spec, run), target, needs_compaction(history))
+        inserted, updated = write_classified(classify(history, batch, spec, run), target)
         return LoadResult(
             0,
             f"applied: {inserted} inserted, {updated} updated, run date {run.run_date.isoformat()}",
@@ -113,7 +104,12 @@ def load_tables(
 
 
 def history_after(spark: SparkSession, history: DataFrame, result: LoadResult) -> DataFrame:
-    """The history to read after a run: the new folder if applied, else the old history."""
+    """The history to read after a run: the new folder if applied, the old history if rejected.
+
+    Raises when the run failed for any other reason, so a failure never looks like a rejection.
+    """
+    if not result.applied and not result.rejected:
+        raise RuntimeError(result.message)
     return spark.read.parquet(result.history_path) if result.applied else history
 
 

@@ -9,15 +9,14 @@ appending write, committed by Spark's file commit protocol as a whole.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimhistory.plans.store import VersionedHistory
-from dimhistory.session import maybe_broadcast, new_location, path_exists
+from dimhistory.session import new_location, path_exists
 from dimhistory.sources import landing as ld
 from dimhistory.sources.tables import earliest_run, read_table, table_path
 from dimhistory.spec import STORE_SPEC, RunParams
@@ -60,25 +59,22 @@ class StagingArea:
     def land(self, lines: DataFrame) -> int:
         """Land the files of ``lines`` not landed before; return how many files failed.
 
-        The parsed lines are persisted (memory, spilling to disk) for the two passes a
-        whole-file rejection needs: one to find the failed files, one to write the rest.
+        The parsed lines are written once for the two passes a whole-file rejection needs:
+        one to list the failed files, one to land the rest.  The list is a table, not a
+        collected one, since it grows with the input.
         """
         self.create_if_missing()
-        fresh = lines.join(maybe_broadcast(self.seen_files()), "file_name", "left_anti")
-        typed = ld.typed_lines(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            failed = ld.failed_files(typed).select("file_name", F.col("first_bad_line").cast("int")).collect()
-            if failed:
-                failed_df = self.spark.createDataFrame(failed, FAILED_SCHEMA)
-                rows = typed.join(F.broadcast(failed_df.select("file_name")), "file_name", "left_anti")
-            else:
-                rows = typed
-            rows.select(*STAGING_SCHEMA.fieldNames()).write.mode("append").parquet(self.staging_path)
-            if failed:
-                failed_df.write.mode("append").parquet(self.failed_path)
-        finally:
-            typed.unpersist()
-        return len(failed)
+        fresh = lines.join(self.seen_files(), "file_name", "left_anti")
+        parsed = f"{self.root}/parsed/{uuid.uuid4().hex}"
+        ld.typed_lines(fresh).write.parquet(parsed)
+        typed = self.spark.read.parquet(parsed)
+        failed_part = f"{self.root}/parsed/{uuid.uuid4().hex}"
+        ld.failed_files(typed).select("file_name", F.col("first_bad_line").cast("int")).write.parquet(failed_part)
+        failed = self.spark.read.schema(FAILED_SCHEMA).parquet(failed_part)
+        rows = typed.join(failed.select("file_name"), "file_name", "left_anti")
+        rows.select(*STAGING_SCHEMA.fieldNames()).write.mode("append").parquet(self.staging_path)
+        failed.write.mode("append").parquet(self.failed_path)
+        return failed.count()
 
 
 def land_store_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -121,19 +117,13 @@ def seed_history_append(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(history.schema).parquet(table)
 
 
-def file_run_id(file_name: str) -> int:
-    """A stable run id for a landed file, so a later call recognises files already loaded
-    even when files with earlier dates have arrived since."""
-    return int(hashlib.sha256(file_name.encode("utf-8")).hexdigest()[:12], 16)
-
-
 def land_and_load(spark: SparkSession, lines: DataFrame, history_path: str, root: str,
                   marker: _dt.date | None = _dt.date(9999, 12, 31)) -> VersionedHistory:
     """The daily job: land each file, then load it as a run dated and typed by its path.
 
     Files are taken in order of their landing date, then name; each landed file becomes one
     run applied to the history left by the previous one, through a versioned history whose
-    ledger lets a restarted job skip files already loaded.  A file that failed landing, or
+    ledger, kept by full file name, lets a restarted job skip files already loaded.  A file that failed landing, or
     whose run is rejected, changes nothing.
     """
     area = StagingArea(spark, f"{root}/landing")
@@ -147,7 +137,7 @@ def land_and_load(spark: SparkSession, lines: DataFrame, history_path: str, root
     store = VersionedHistory(spark, f"{root}/history", history_path)
     done = store.finished_runs()
     for f in files:
-        run_id = file_run_id(f["file_name"])
+        run_id = f["file_name"]
         if run_id in done:
             continue
         run = RunParams.of(f["landed_on"], marker, f["kind"], run_id)
@@ -167,11 +157,11 @@ _SPLIT = r"""
 WITH f AS (SELECT file_name, min(line_no) AS first_no FROM store_landing GROUP BY file_name),
 l AS (
   SELECT s.file_name, s.line_no,
-         regexp_extract_all(regexp_replace(s.line, '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+         regexp_extract_all(',' || regexp_replace(s.line, '\r$', ''), ',((?:"(?:[^"]|"")*"|[^,"]|")*)', 1) AS raw
   FROM store_landing s JOIN f USING (file_name) WHERE s.line_no > f.first_no),
 c AS (
   SELECT file_name, line_no, list_transform(raw, lambda x:
-    CASE WHEN length(x) >= 2 AND regexp_matches(x, '^"(.*)"$') THEN replace(regexp_extract(x, '^"(.*)"$', 1), '""', '"')
+    CASE WHEN length(x) >= 2 AND regexp_matches(x, '(?s)^"(.*)"$') THEN replace(regexp_extract(x, '(?s)^"(.*)"$', 1), '""', '"')
          WHEN x = 'NULL' OR x = '' THEN NULL ELSE x END) AS fields
   FROM l)
 """

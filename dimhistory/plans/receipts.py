@@ -13,11 +13,13 @@ RECEIPT_KEY = "receipt_id"
 DAY_MICROS = 24 * 3600 * 1_000_000
 
 
-def distinct_receipts(receipts: DataFrame) -> DataFrame:
-    """One row per receipt id.  Resent copies are identical rows, so the distinct rows are
-    the distinct receipts; grouping on the row itself stays a hash aggregate, and its
-    partial step collapses copies inside each task before the shuffle."""
-    return receipts.distinct()
+def distinct_receipts(receipts: DataFrame, *columns: str) -> DataFrame:
+    """One row per receipt id, with the given other columns (all by default).
+
+    Resent copies are identical rows, so the distinct rows are the distinct receipts, on any
+    columns that include the id.  Columns that are not needed are neither read nor shuffled,
+    and the partial aggregate collapses copies inside each task first."""
+    return (receipts.select(RECEIPT_KEY, *columns) if columns else receipts).distinct()
 
 
 def sale_day(col: str = "receipt_ts"):
@@ -26,7 +28,7 @@ def sale_day(col: str = "receipt_ts"):
 
 def enrich_receipts(receipts: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct receipt with every store version valid on its sale day (or NULLs)."""
-    r = distinct_receipts(receipts).select(RECEIPT_KEY, "store_id", "receipt_ts", "total")
+    r = distinct_receipts(receipts, "store_id", "receipt_ts", "total")
     return as_of_join(
         r, history, "store_id", sale_day(), F.col(RECEIPT_KEY), ["location", "value", "start_date"], key_counts_from=receipts
     )
@@ -58,7 +60,7 @@ def daily_takings_per_version(spark: SparkSession, base: str) -> DataFrame:
 def orphan_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Per store id as written: receipts whose store had no valid version on the sale day."""
     raw = read_table(spark, base, "store_receipts")
-    receipts = distinct_receipts(raw).select(RECEIPT_KEY, "store_id", "receipt_ts")
+    receipts = distinct_receipts(raw, "store_id", "receipt_ts")
     history = read_table(spark, base, "store_history")
     orphans = as_of_join(receipts, history, "store_id", sale_day(), F.col(RECEIPT_KEY), [], how="left_anti", key_counts_from=raw)
     return orphans.groupBy("store_id").agg(
@@ -73,16 +75,41 @@ def dedupe_receipts(spark: SparkSession, base: str) -> DataFrame:
 
 def late_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Per store: receipts that arrived more than a day after the sale, and the worst delay."""
-    receipts = read_table(spark, base, "store_receipts").select(
-        RECEIPT_KEY, "store_id", "receipt_ts", "ingested_at", "total", "item_count", "tender"
-    )
+    receipts = read_table(spark, base, "store_receipts")
     delay = F.expr("timestampdiff(MICROSECOND, receipt_ts, ingested_at)")
-    late = distinct_receipts(receipts).withColumn("_delay", delay).filter(F.col("_delay") > DAY_MICROS)
+    late = distinct_receipts(receipts, "store_id", "receipt_ts", "ingested_at").withColumn("_delay", delay).filter(F.col("_delay") > DAY_MICROS)
     return late.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"), F.floor(F.max("_delay") / 1_000_000).cast("bigint").alias("max_delay_s")
     )
 
 
+def late_version_mismatch(receipts: DataFrame, history: DataFrame) -> DataFrame:
+    """Receipts whose store version on arrival differs from that on the sale day, to size the
+    effect of late data on reports.
+
+    The version on a day is the valid one with the latest start.  A receipt is returned when
+    the two starts differ, or when only one of the days has a version.  Receipts that arrive
+    on their sale day never differ and are left out before the join.
+    """
+    sale, arrival = sale_day(), sale_day("ingested_at")
+    late = distinct_receipts(receipts, "store_id", "receipt_ts", "ingested_at", "total").filter(sale != arrival)
+    days = F.explode(F.array(F.struct(F.lit(True).alias("on_sale"), sale.alias("day")), F.struct(F.lit(False).alias("on_sale"), arrival.alias("day"))))
+    asked = late.select("*", days.alias("_at")).select(*late.columns, "_at.*")
+    versions = as_of_join(asked, history.withColumn("known", F.lit(True)), "store_id", F.col("day"), F.col(RECEIPT_KEY), ["start_date", "known"])
+    # The earliest date stands for an open start, so that any dated start counts as later.
+    latest = lambda on_sale: F.max(F.when((F.col("on_sale") == on_sale) & F.col("known"), F.struct(F.col("start_date").isNotNull().alias("dated"), "start_date")))
+    per_receipt = versions.groupBy(RECEIPT_KEY, "store_id", "receipt_ts", "ingested_at", "total").agg(latest(True).alias("_sale"), latest(False).alias("_arrival"))
+    return per_receipt.filter(~F.col("_sale").eqNullSafe(F.col("_arrival"))).select(
+        RECEIPT_KEY,
+        "store_id",
+        sale.alias("sale_day"),
+        arrival.alias("arrival_day"),
+        "total",
+        F.col("_sale.start_date").alias("sale_start"),
+        F.col("_arrival.start_date").alias("arrival_start"),
+    )
+
+
 def top_stores_by_receipts(receipts: DataFrame, share: float = 0.01) -> DataFrame:
     """Stores holding at least ``share`` of all receipt rows (repeats included).
 
@@ -145,3 +172,18 @@ FROM (SELECT DISTINCT * FROM store_receipts) r
 LEFT JOIN store_history h ON h.store_id = r.store_id AND {_VALID}
 GROUP BY r.store_id, h.start_date, h.location, CAST(r.receipt_ts AS DATE)
 """
+
+# Receipts with different store versions on the sale day and on the day of arrival.  It reads
+# the receipts from the view moved_receipts.
+LATE_VERSION_MISMATCH_SQL = """
+WITH r AS (SELECT DISTINCT receipt_id, store_id, CAST(receipt_ts AS DATE) AS sale_day,
+                  CAST(ingested_at AS DATE) AS arrival_day, total FROM moved_receipts),
+v AS (SELECT r.receipt_id, day, start_date, row_number() OVER (PARTITION BY r.receipt_id, day ORDER BY start_date DESC NULLS LAST) AS n
+      FROM (SELECT receipt_id, store_id, sale_day AS day FROM r UNION SELECT receipt_id, store_id, arrival_day FROM r) r
+      JOIN store_history h ON h.store_id = r.store_id
+       AND (h.start_date IS NULL OR h.start_date <= day) AND (h.end_date IS NULL OR h.end_date >= day))
+SELECT r.*, s.start_date AS sale_start, a.start_date AS arrival_start
+FROM r LEFT JOIN v s ON s.receipt_id = r.receipt_id AND s.day = sale_day AND s.n = 1
+       LEFT JOIN v a ON a.receipt_id = r.receipt_id AND a.day = arrival_day AND a.n = 1
+WHERE s.start_date IS DISTINCT FROM a.start_date OR (s.receipt_id IS NULL) <> (a.receipt_id IS NULL)
+"""

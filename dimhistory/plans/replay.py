@@ -78,14 +78,13 @@ def same_day_rerun(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rollback_last_run(spark: SparkSession, base: str) -> DataFrame:
-    """Apply the stores runs up to the first delta, then undo the last applied one.
+    """Apply every stores run, then undo the last applied one.
 
     The result is the history as it stood before the undone run; its folder is untouched.
     """
     runs = runs_in_order(read_table(spark, base, "load_runs"), "stores")
-    first_delta = next((i for i, r in enumerate(runs) if r.mode == "delta"), len(runs) - 1)
     store = VersionedHistory(spark, new_location(spark, "rollback"), table_path(base, "store_history"))
-    replay(spark, store, read_table(spark, base, "store_batches"), runs[: first_delta + 1], STORE_SPEC)
+    replay(spark, store, read_table(spark, base, "store_batches"), runs, STORE_SPEC)
     store.rollback()
     return store.current()
 

@@ -10,8 +10,8 @@ writes in proportion to the live rows (about one per key), not to the whole hist
 
 Before using the short path a run checks, with a filter pushed into the Parquet scan, that
 no closed segment holds a row it could touch (which only a changed marker or an unusual
-back-dated run could cause); if one does, or when closed segments have piled up, the run
-rewrites the whole history into one closed and one live segment instead.
+back-dated run could cause); if one does, the run rewrites the whole history into one
+closed and one live segment instead.
 
 A ledger folder holds one small JSON entry per finished run (applied or rejected) and per
 rollback, written through the Hadoop file system with an atomic rename.  So:
@@ -37,8 +37,6 @@ from dimhistory.plans.job import LoadResult
 from dimhistory.session import write_text
 from dimhistory.spec import CHECK_NAMES, HistorySpec, RunParams
 
-# Closed segments beyond which a run rewrites the history into one segment again.
-MAX_CLOSED_SEGMENTS = 32
 _PART = "_segment"
 
 
@@ -94,15 +92,19 @@ class VersionedHistory:
         self._entries.append(entry)
 
     # Versions.
+    def _standing(self) -> list[dict]:
+        """Runs that still count: those of the ledger without the undone ones."""
+        runs: list[dict] = []
+        for e in self.entries():
+            if e["kind"] == "run":
+                runs.append(e)
+            elif e["kind"] == "undo":
+                del runs[next((i for i, r in enumerate(runs) if r["run_id"] == e["run_id"]), len(runs)) :]
+        return runs
+
     def _versions(self) -> list[dict]:
         """Stack of applied versions, each ``{"closed": [...], "live": path | None}``."""
-        stack: list[dict] = []
-        for e in self.entries():
-            if e["kind"] == "run" and e["return_code"] == 0:
-                stack.append({"closed": e["closed"], "live": e["live"], "stats": e.get("stats")})
-            elif e["kind"] == "rollback" and stack:
-                stack.pop()
-        return stack
+        return [{"closed": e["closed"], "live": e["live"], "stats": e.get("stats")} for e in self._standing() if e["return_code"] == 0]
 
     def applied_stack(self) -> list[dict]:
         return self._versions()
@@ -112,7 +114,7 @@ class VersionedHistory:
         return stack[-1] if stack else {"closed": [], "live": None, "stats": None}
 
     def finished_runs(self) -> set:
-        return {e["run_id"] for e in self.entries() if e["kind"] == "run"}
+        return {e["run_id"] for e in self._standing()}
 
     def schema(self) -> T.StructType:
         if self._schema is None:
@@ -137,32 +139,27 @@ class VersionedHistory:
 
     # Applying runs.
     def apply(self, batch: DataFrame, spec: HistorySpec, run: RunParams, checks: tuple[str, ...] = CHECK_NAMES) -> LoadResult:
-        """Check one run against the current version; if it passes, write the next version."""
+        """Check one run against the current version; if it passes, write the next version.
+
+        Only applied and rejected runs enter the ledger.  A run that fails for another reason
+        (a lost disk, a full cluster) raises, and is applied when the replay starts again.
+        """
         version = self.current_version()
         history = self.current()
         found: dict = {}
-        try:
-            failed = self._failed_checks(version, history, batch, spec, run, checks, found)
-        except Exception as exc:
-            failed = [f"execution error: {type(exc).__name__}: {exc}"]
+        failed = self._failed_checks(version, history, batch, spec, run, checks, found)
         if failed:
             result = LoadResult(-1, "rejected: " + ", ".join(failed), run.run_date, run_id=run.run_id)
             self._record(result, version)
             return result
         full_rewrite = (
             version["live"] is None
-            or len(version["closed"]) >= MAX_CLOSED_SEGMENTS
             or (bool(version["closed"]) and found.get("closed_touched", True))
         )
         source = history if full_rewrite else self._read([version["live"]])
         kept_closed = [] if full_rewrite else list(version["closed"])
-        target = f"{self.root}/versions/run-{run.run_id}-{uuid.uuid4().hex}"
-        try:
-            inserted, updated, closed_stats = self._write_split(classify(source, batch, spec, run), spec, run, target)
-        except Exception as exc:
-            result = LoadResult(-1, f"execution error: {type(exc).__name__}: {exc}", run.run_date, run_id=run.run_id)
-            self._record(result, version)
-            return result
+        target = f"{self.root}/versions/{uuid.uuid4().hex}"
+        inserted, updated, closed_stats = self._write_split(classify(source, batch, spec, run), spec, run, target)
         closed_part, live_part = f"{target}/{_PART}=closed", f"{target}/{_PART}=live"
         kept_stats = [] if full_rewrite else list(version.get("stats") or [])
         has_closed = self._exists(closed_part)
@@ -268,7 +265,13 @@ class VersionedHistory:
 
     def rollback(self) -> dict | None:
         """Undo the last applied run; return the version now current (None if nothing to undo)."""
-        if not self._versions():
+        applied = [e["run_id"] for e in self._standing() if e["return_code"] == 0]
+        if not applied:
             return None
-        self._append({"kind": "rollback"})
+        self.undo_from(applied[-1])
         return self.current_version()
+
+    def undo_from(self, run_id) -> None:
+        """Go back to the version before a run.  It and the runs after it, which were judged
+        against its result, no longer count as finished, so the next replay applies them."""
+        self._append({"kind": "undo", "run_id": run_id})

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked broadcasts.
+"""Session helpers: the shared work folder and small files in it.
 
 Jobs that must write (new history versions, staging tables, stream sinks and their
 checkpoints) write below the folder the cluster names in ``spark.checkpoint.dir``.  Only a
@@ -11,14 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
-# Rows below which a side of a join may be broadcast.  The count is checked at run time.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, read from the session."""
@@ -82,13 +78,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
     return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven below ``limit``.
-
-    The count is taken on the frame itself, so the bound holds for this run's data; larger
-    inputs fall back to a shuffled join chosen by the optimizer.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

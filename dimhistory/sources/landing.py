@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimhistory.functions.text import field_at, is_int64_text, split_csv_fields
-from dimhistory.session import maybe_broadcast
 
 STORE_FIELDS = ("store_id", "location", "value")
 MAX_KEY_LENGTH = 5
@@ -32,7 +31,7 @@ KIND_PATTERN = r"(full|delta)"
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines of every file except its first (the header), with the fields split out."""
     first = lines.groupBy("file_name").agg(F.min("line_no").alias("_first"))
-    body = lines.join(maybe_broadcast(first), "file_name").filter(F.col("line_no") > F.col("_first"))
+    body = lines.join(first, "file_name").filter(F.col("line_no") > F.col("_first"))
     fields = split_csv_fields(F.col("line"))
     return body.select(
         "file_name",
@@ -80,7 +79,7 @@ def land(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     typed = typed_lines(lines)
     failed = failed_files(typed)
-    rows = typed.join(maybe_broadcast(failed.select("file_name")), "file_name", "left_anti").drop("_bad")
+    rows = typed.join(failed.select("file_name"), "file_name", "left_anti").drop("_bad")
     return rows.select("file_name", "line_no", "store_id", "location", "value"), failed
 
 
@@ -121,7 +120,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = text.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = text.join(maybe_broadcast(offsets.select("file_name", "_block", "_first", "_offset")), ["file_name", "_block"])
+    numbered = text.join(offsets.select("file_name", "_block", "_first", "_offset"), ["file_name", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),

@@ -38,7 +38,7 @@ def parse_date(value) -> _dt.date | None:
     if not text:
         return None
     try:
-        return _dt.date.fromisoformat(text[:10]) if len(text) >= 10 else _dt.date.fromisoformat(text)
+        return _dt.datetime.fromisoformat(text).date()
     except ValueError as exc:
         raise ValueError(f"malformed date: {value!r}") from exc
 

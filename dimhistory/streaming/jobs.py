@@ -11,16 +11,17 @@ anything.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.plans.landing import STAGING_SCHEMA, StagingArea
+from dimhistory.plans.landing import StagingArea
 from dimhistory.plans.receipts import RECEIPT_KEY, enrich_receipts
 from dimhistory.plans.replay import replay
 from dimhistory.plans.store import VersionedHistory
-from dimhistory.session import list_names, new_location, path_exists
+from dimhistory.session import list_names, new_location, path_exists, read_text, write_text
 from dimhistory.sources.tables import read_table, runs_in_order, table_path
 from dimhistory.spec import STORE_SPEC
 
@@ -140,7 +141,11 @@ def run_enrich_stream(spark: SparkSession, source: str, history: DataFrame, root
     out = f"{root}/enriched"
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        write_attempt(enrich_receipts(df, history), out, batch_id)
+        df.persist()  # read for the hot stores and for the join
+        try:
+            write_attempt(enrich_receipts(df, history), out, batch_id)
+        finally:
+            df.unpersist()
 
     query = (
         read_stream(spark, source, max_files)
@@ -162,24 +167,42 @@ def receipts_stream_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_landing_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Land CSV lines arriving as a stream.  Files already landed or failed are skipped,
-    so neither a replayed micro-batch nor a restarted stream lands a file twice; the lines
-    of one landed file are expected within one input file of the stream."""
+    """Land CSV lines arriving as a stream; a file's lines may arrive apart and in any order.
+
+    Lines are held as pending until the stream has drained; then every file not landed before
+    is landed whole.  Exact repeats of a line count once.  Lines that arrive for a file after
+    it has landed are kept for :func:`late_lines`.
+    """
     area = StagingArea(spark, f"{root}/area")
     area.create_if_missing()
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        area.land(df)
+    drains = len(list_names(spark, f"{root}/drained"))
+    pending = f"{root}/pending/{drains}"
+    schema = spark.read.parquet(source).schema
 
     query = (
         read_stream(spark, source, max_files)
         .writeStream.option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda df, batch_id: write_attempt(df, pending, batch_id))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(STAGING_SCHEMA).parquet(area.staging_path)
+    lines = read_attempts(spark, pending, schema).dropDuplicates(["file_name", "line_no", "line"])
+    if not path_exists(spark, f"{root}/late/{drains}/_SUCCESS"):
+        earlier = [read_attempts(spark, f"{root}/pending/{n}", schema) for n in range(drains)]
+        late = lines.join(area.seen_files(), "file_name", "left_semi")
+        for held in earlier:
+            late = late.join(held, ["file_name", "line_no", "line"], "left_anti")
+        late.select(*schema.fieldNames()).write.mode("ignore").parquet(f"{root}/late/{drains}")
+    area.land(lines)
+    write_text(spark, f"{root}/drained/{drains}", "landed")
+    return area.staging()
+
+
+def late_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    """Lines that arrived for files already landed, by ``root`` of the landing stream."""
+    parts = [f"{root}/late/{n}" for n in list_names(spark, f"{root}/late")]
+    return spark.read.parquet(*parts) if parts else None
 
 
 def stream_land_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -187,14 +210,25 @@ def stream_land_csv(spark: SparkSession, base: str) -> DataFrame:
     return run_landing_stream(spark, table_path(base, "store_landing"), new_location(spark, "landing_stream"))
 
 
+def _note(spark: SparkSession, folder: str, text: str) -> None:
+    """Add a numbered note to a folder; notes are never replaced."""
+    write_text(spark, f"{folder}/{len(list_names(spark, folder)):08d}", text)
+
+
+def _latest_note(spark: SparkSession, folder: str) -> str | None:
+    names = list_names(spark, folder)
+    return read_text(spark, f"{folder}/{names[-1]}") if names else None
+
+
 def run_runs_stream(spark: SparkSession, source: str, runs_table: DataFrame, history_path: str, root: str, max_files: int | None = None) -> DataFrame:
     """Apply store runs as their staged rows arrive as a stream.
 
-    Arrived rows are kept in a pending folder, one sub-folder per micro-batch.  A run is
-    complete once rows of a later run have arrived (runs are submitted in order); complete
-    runs are applied in run order through the versioned history, whose ledger makes each
-    run apply at most once across restarts.  When the stream has drained, the remaining
-    runs are applied.
+    Arrived rows are kept in a pending folder, one sub-folder per micro-batch.  A run counts
+    as complete once rows of a later run have arrived, or when the stream has drained; no run
+    later than the latest one that has arrived is applied.  Complete runs are applied in order
+    through the versioned history, whose ledger makes each run apply at most once across
+    restarts.  If rows arrive for a run already applied, the history goes back to the version
+    before it and is replayed from there.
     """
     pending = f"{root}/pending"
     store = VersionedHistory(spark, f"{root}/history", history_path)
@@ -205,11 +239,23 @@ def run_runs_stream(spark: SparkSession, source: str, runs_table: DataFrame, his
     def staged() -> DataFrame:
         return read_attempts(spark, pending, source_schema)
 
+    def apply_arrived(drained: bool) -> None:
+        counts = {r.run_id: r["count"] for r in staged().groupBy("run_id").count().collect()}  # one row per run
+        last = max((k for k in counts if k is not None), default=None)
+        if last is None:
+            return
+        due = [r for r in runs if r.run_id < last or (drained and r.run_id == last)]
+        done, applied_with = store.finished_runs(), json.loads(_latest_note(spark, f"{root}/applied") or "{}")
+        changed = next((r.run_id for r in due if r.run_id in done and applied_with.get(str(r.run_id), 0) != counts.get(r.run_id, 0)), None)
+        if changed is not None:
+            store.undo_from(changed)
+        # Noted first: should the replay stop half-way, the runs it missed are not in the ledger.
+        _note(spark, f"{root}/applied", json.dumps({str(r.run_id): counts.get(r.run_id, 0) for r in due}))
+        replay(spark, store, staged(), due, STORE_SPEC)
+
     def write_batch(df: DataFrame, batch_id: int) -> None:
         write_attempt(df, pending, batch_id)
-        latest = staged().agg(F.max("run_id")).first()[0]
-        if latest is not None:
-            replay(spark, store, staged(), [r for r in runs if r.run_id < latest], STORE_SPEC)
+        apply_arrived(drained=False)
 
     query = (
         read_stream(spark, source, max_files)
@@ -219,7 +265,7 @@ def run_runs_stream(spark: SparkSession, source: str, runs_table: DataFrame, his
         .start()
     )
     query.awaitTermination()
-    replay(spark, store, staged(), runs, STORE_SPEC)
+    apply_arrived(drained=True)
     return store.current()
 
 

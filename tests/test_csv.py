@@ -24,6 +24,12 @@ def test_field_rules(spark):
             ("f.csv", 6, "A5, raw space ,8,extra"),
             ("f.csv", 7, "A6"),
             ("f.csv", 8, 'A7,"say ""hi""",9'),
+            ("f.csv", 9, ",x,1"),
+            ("f.csv", 10, ",,"),
+            ("f.csv", 11, 'A8, "x,y",5'),
+            ("f.csv", 12, 'A9,"one\u2028two",6'),
+            ("f.csv", 13, 'B1,"' + "long, " * 20_000 + '",7'),
+            ("f.csv", 14, 'B2,5" pipe,8'),
         ],
     )
     got = {r.line_no: (r.field1, r.field2, r.field3) for r in ld.field_split(df).collect()}
@@ -35,6 +41,12 @@ def test_field_rules(spark):
     assert got[6] == ("A5", " raw space ", "8")
     assert got[7] == ("A6", None, None)
     assert got[8] == ("A7", 'say "hi"', "9")
+    assert got[9] == (None, "x", "1")
+    assert got[10] == (None, None, None)
+    assert got[11] == ("A8", ' "x,y"', "5")
+    assert got[12] == ("A9", "one\u2028two", "6")
+    assert got[13] == ("B1", "long, " * 20_000, "7")
+    assert got[14][0] == "B2" and got[14][1].startswith('5" pipe')
 
 
 def test_bad_files_fail_whole(spark):

@@ -1,6 +1,7 @@
-"""Physical plans: one join per load, no Python functions, filters pushed to the scan."""
+"""Physical plans: no shuffle of untouched history, no Python functions, filters pushed to the scan."""
 
 import os
+import re
 
 from dimhistory.operators.versioning import classify
 from dimhistory.plans import receipts
@@ -16,18 +17,25 @@ def base():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-def test_load_is_one_join_without_python(spark):
+def test_delta_load_sends_the_batch_to_the_history(spark):
     runs = read_table(spark, base(), "load_runs")
     run = earliest_run(runs, "stores", "delta")
     history = read_table(spark, base(), "store_history")
     batch = batch_of(read_table(spark, base(), "store_batches"), run.run_id)
     text = plan_text(classify(history, batch, STORE_SPEC, run))
-    joins = sum(text.count(j) for j in ("SortMergeJoin", "ShuffledHashJoin", "BroadcastHashJoin", "BroadcastNestedLoopJoin"))
-    assert joins == 1
+    # Rows of other keys meet the batch's keys where they lie: no exchange below these joins.
+    assert re.search(r"BroadcastHashJoin [^\n]*LeftAnti", text) and re.search(r"BroadcastHashJoin [^\n]*LeftSemi", text)
+    assert text.count("FullOuter") == 1
     assert "PythonUDF" not in text and "EvalPython" not in text
     assert "PushedFilters: [Or(Or(IsNull(end_date)" in text or "IsNull(end_date)" in text
 
 
+def test_receipt_joins_read_only_needed_columns(spark):
+    text = plan_text(receipts.receipts_as_of_join(spark, base()))
+    read = next(x for x in re.findall(r"ReadSchema: struct<([^>]*)>", text) if "receipt_id" in x)
+    assert {c.split(":")[0] for c in read.split(",")} == {"receipt_id", "store_id", "receipt_ts", "total"}
+
+
 def test_hot_store_is_salted(spark):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "16")

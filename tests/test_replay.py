@@ -1,6 +1,8 @@
 """Replays: resume after a stop without applying a run twice, and rollback."""
 
+import pytest
 from helpers import D, OPEN, as_set, hist, stage
+from dimhistory.plans.job import history_after, load
 from dimhistory.plans.replay import replay
 from dimhistory.plans.store import VersionedHistory
 from dimhistory.spec import STORE_SPEC, RunParams
@@ -56,6 +58,47 @@ def test_rollback_restores_previous_version(spark, tmp_path):
     assert ("A", "a", 1, D(2024, 1, 1), OPEN, "Y") in before_last
 
 
+def test_undone_run_is_applied_again_by_the_next_replay(spark, tmp_path):
+    store = start(spark, tmp_path, "redo")
+    replay(spark, store, batches(spark), RUNS, STORE_SPEC)
+    complete = as_set(store.current())
+    store.rollback()
+    assert as_set(store.current()) != complete
+    replay(spark, store, batches(spark), RUNS, STORE_SPEC)
+    assert as_set(store.current()) == complete
+
+
+def test_run_that_failed_while_writing_is_applied_after_a_restart(spark, tmp_path, monkeypatch):
+    straight = start(spark, tmp_path, "unbroken")
+    replay(spark, straight, batches(spark), RUNS, STORE_SPEC)
+    store = start(spark, tmp_path, "broken")
+    write = VersionedHistory._write_split
+
+    def fails_on_run_2(self, classified, spec, run, target):
+        if run.run_id == 2:
+            raise OSError("disk lost")  # made up for the test
+        return write(self, classified, spec, run, target)
+
+    monkeypatch.setattr(VersionedHistory, "_write_split", fails_on_run_2)
+    with pytest.raises(OSError):
+        replay(spark, store, batches(spark), RUNS, STORE_SPEC)
+    assert store.finished_runs() == {1}
+    monkeypatch.undo()
+    again = VersionedHistory(spark, store.root, store.initial_path)
+    replay(spark, again, batches(spark), RUNS, STORE_SPEC)
+    assert as_set(again.current()) == as_set(straight.current())
+
+
+def test_failed_load_is_not_taken_for_a_rejection(spark, tmp_path):
+    history, batch = hist(spark, []), stage(spark, [("A", "a", 1)])
+    taken = str(tmp_path / "taken")
+    history.write.parquet(taken)  # the load cannot write where something lies already
+    result = load(history, batch, STORE_SPEC, RUNS[0], path=taken)
+    assert result.return_code == -1 and not result.rejected
+    with pytest.raises(RuntimeError):
+        history_after(spark, history, result)
+
+
 def test_repeated_run_changes_nothing(spark, tmp_path):
     store = start(spark, tmp_path, "rep")
     twice = [RUNS[0], RunParams.of(D(2024, 1, 1), OPEN, "full", 6)]

@@ -76,19 +76,16 @@ def test_runs_stream_applies_each_run_once(spark, tmp_path):
     initial = str(tmp_path / "initial")
     hist(spark, []).write.parquet(initial)
     result = jobs.run_runs_stream(spark, src, runs, initial, str(tmp_path / "job"), max_files=1)
-    # Run 3 is a full snapshot with no rows: every store closes.
-    assert as_set(result) == as_set(
-        hist(
-            spark,
-            [
-                ("A", "a", 1, D(2024, 1, 1), D(2024, 1, 1), "N"),
-                ("A", "a2", 1, D(2024, 1, 2), D(2024, 1, 2), "N"),
-                ("B", "b", 2, D(2024, 1, 1), D(2024, 1, 2), "N"),
-            ],
-        )
-    )
+    # Run 3 is listed but none of its rows has arrived, so it waits.
+    closed, moved = ("A", "a", 1, D(2024, 1, 1), D(2024, 1, 1), "N"), ("A", "a2", 1, D(2024, 1, 2), OPEN, "Y")
+    assert as_set(result) == as_set(hist(spark, [closed, moved, ("B", "b", 2, D(2024, 1, 1), OPEN, "Y")]))
     again = jobs.run_runs_stream(spark, src, runs, initial, str(tmp_path / "job"), max_files=1)
     assert as_set(again) == as_set(result)
+    # Rows of run 3 arrive, and with them a row of run 1 that came late.
+    drop_file(spark.createDataFrame([(3, "A", "a2", 1), (1, "C", "c", 3)], schema), src, "p3")
+    last = jobs.run_runs_stream(spark, src, runs, initial, str(tmp_path / "job"), max_files=1)
+    gone = [("B", "b", 2, D(2024, 1, 1), D(2024, 1, 2), "N"), ("C", "c", 3, D(2024, 1, 1), D(2024, 1, 2), "N")]
+    assert as_set(last) == as_set(hist(spark, [closed, moved, *gone]))
 
 
 def test_landing_stream_lands_each_file_once(spark, tmp_path):
@@ -99,3 +96,17 @@ def test_landing_stream_lands_each_file_once(spark, tmp_path):
     drop_file(spark.createDataFrame([(5, "a.csv", 1, "h"), (6, "a.csv", 2, "A1,x,1")], schema), src, "p3")
     out = jobs.run_landing_stream(spark, src, str(tmp_path / "job"), max_files=1)
     assert sorted((r.file_name, r.store_id) for r in out.collect()) == [("a.csv", "A1")]
+
+
+def test_landing_stream_joins_the_parts_of_a_file(spark, tmp_path):
+    src, root = str(tmp_path / "lines"), str(tmp_path / "job")
+    schema = "line_id bigint, file_name string, line_no int, line string"
+    drop_file(spark.createDataFrame([(3, "a.csv", 3, "A2,y,2"), (1, "a.csv", 1, "h")], schema), src, "p1")
+    drop_file(spark.createDataFrame([(2, "a.csv", 2, "A1,x,1")], schema), src, "p2")
+    out = jobs.run_landing_stream(spark, src, root, max_files=1)
+    assert sorted(r.store_id for r in out.collect()) == ["A1", "A2"]
+    # A line that comes after its file has landed is reported, not lost.
+    drop_file(spark.createDataFrame([(4, "a.csv", 4, "A3,z,3"), (5, "b.csv", 1, "h"), (6, "b.csv", 2, "B1,x,1")], schema), src, "p3")
+    out = jobs.run_landing_stream(spark, src, root, max_files=1)
+    assert sorted(r.store_id for r in out.collect()) == ["A1", "A2", "B1"]
+    assert [r.line for r in jobs.late_lines(spark, root).collect()] == ["A3,z,3"]
