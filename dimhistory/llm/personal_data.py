@@ -59,7 +59,7 @@ class FieldWeights:
     phone_shape: float = 1.0  # seven or more digits grouped as a phone number
     phone_cue: float = 2.5
     chain: float = 0.3  # neighbouring candidates share a label
-    skip: float = 3.0  # equal or similar candidates share a label
+    skip: float = 4.0  # equal or similar candidates share a label
     observed: float = 12.0  # spans of the base patterns
     rounds: int = 12
     damping: float = 0.3

@@ -56,7 +56,7 @@ def person_transducer(near: int = 4, boost: float = 1.3) -> Transducer:
             table[state, symbol] = (faded, 1.0)
         table[state, "insult"] = (faded, boost if state > 0 else 1.0)
         table[state, "target"] = (near, 1.0 if state < 0 else 0.0)
-        table[state, "threat"] = (faded, 1.0) if state > 0 else (-near, 0.0)
+        table[state, "threat"] = (-near, 0.0)  # counts once its target follows
     return table
 
 
@@ -130,7 +130,7 @@ def clause_weights(text: str | None, model: ToxicityModel) -> list[float]:
     if not known and not any(SYMBOL_OF.get(w) == "threat" for w in words):
         return []
     after, scale = GRAMMAR
-    own = {"insult": 0.0, "threat": model.threat_weight, "target": model.threat_weight}
+    own = {"target": model.threat_weight}
     found = []
     for clause in CLAUSE.split(lowered):
         state, total = 0, 0.0
