@@ -92,15 +92,15 @@ class Lattices:
 
     def __init__(self, codes: np.ndarray, sizes: np.ndarray, table: PieceTable):
         n, length = codes.shape
-        reach = min(length, table.longest)
+        hashed, hits = np.zeros((n, length), np.uint64), []
+        for m in range(min(length, table.longest)):
+            hashed = hashed[:, : length - m] * BASE + (codes[:, m:] + np.uint64(1))
+            inside = np.arange(m + 1, length + 1) <= sizes[:, None]
+            hits.append(table.find(hashed, inside))
+        reach = max((m + 1 for m, (_, _, ids) in enumerate(hits) if len(ids)), default=1)
         self.chance = np.zeros((n, length, reach), np.float32)
         self.piece = np.full((n, length, reach), -1, np.int32)
-        hashed = np.zeros((n, length), np.uint64)
-        for m in range(reach):
-            places = length - m
-            hashed = hashed[:, :places] * BASE + (codes[:, m:] + np.uint64(1))
-            inside = np.arange(m + 1, length + 1) <= sizes[:, None]
-            word, at, ids = table.find(hashed, inside)
+        for m, (word, at, ids) in enumerate(hits[:reach]):
             self.chance[word, at, m] = table.scaled[m][ids]
             self.piece[word, at, m] = ids
         missing = (self.piece[:, :, 0] < 0) & (np.arange(length) < sizes[:, None])
@@ -131,7 +131,7 @@ class Lattices:
                 break
             row = words[who]
             u = uniform(seeds[who] + np.uint64(step + 1) * BASE)
-            m = (self.upto[row, at] < u[:, None]).sum(1)
+            m = (self.upto[row, at] >= u[:, None]).argmax(1)
             steps.append((who, np.full(len(who), step), at, m))
             logs[who] += np.log(self.chance[row, at, m], dtype=np.float64)
             at = at + m + 1
@@ -223,8 +223,8 @@ class Encoder:
         number = dict(zip(distinct, range(len(distinct))))
         which = np.fromiter(map(number.__getitem__, every), np.int64, len(every))
         sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
-        # Words of up to 4, 6, 9, 13, ... characters share arrays.
-        group = np.ceil(np.log(np.maximum(sizes, 4) / 4) / np.log(1.5) - 1e-9).astype(np.int64)
+        # Words of similar length share arrays, so that little of these is padding.
+        group = np.ceil(np.log(np.maximum(sizes, 4) / 4) / np.log(1.2) - 1e-9).astype(np.int64)
         home, lattices = np.zeros(len(distinct), np.int64), {}
         for g in np.unique(group):
             members = np.flatnonzero(group == g)
