@@ -25,6 +25,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.llm.columns import materialize
+
 # Notices and opening paragraphs by SPDX licence identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -45,6 +47,8 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 )
 TERM = r"[a-z0-9]+"
+# Words too common to look for; a template always has enough others.
+COMMON = frozenset("a and any are as at be by can for from in is it may not of on or that the this to under use used with without you your work form general public free file person source".split())
 
 
 class TemplateWeights:
@@ -67,12 +71,13 @@ class TemplateWeights:
         """Terms of which a text must have one to reach ``threshold`` with any template.
 
         Without them the squared weights left in a template sum to less than the threshold's
-        square, which bounds the cosine.
+        square, which bounds the cosine.  Any terms will do for that, so common words and short
+        ones come last.
         """
         needed = set()
         for weights in self.by_template:
             left = 1.0
-            for term in sorted(weights, key=lambda t: (-weights[t] * (len(t) > 2), t)):
+            for term in sorted(weights, key=lambda t: (t in COMMON or len(t) < 3, -weights[t], t)):
                 if left < threshold**2:
                     break
                 needed.add(term)
@@ -95,7 +100,7 @@ def notices(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
     weights = TemplateWeights()
     pattern = r"(?i)(?<![a-z0-9])(?:" + "|".join(weights.needed_terms(threshold)) + r")(?![a-z0-9])"
     likely = texts.select("text").where(F.col("text").rlike(pattern)).select("text", F.xxhash64("text").alias("text_hash"))
-    likely = likely.dropDuplicates(["text_hash"])
+    likely = materialize(spark, likely.dropDuplicates(["text_hash"]), "likely_notices")
     lines = likely.select("text_hash", F.posexplode(F.split("text", "\n", -1)).alias("unit", "line")).where(F.col("line").rlike(pattern))
     whole = likely.select("text_hash", F.lit(-1).alias("unit"), F.col("text").alias("line"))
     counts = lines.unionByName(whole).select("text_hash", "unit", F.explode(_terms(F.col("line"))).alias("term")).groupBy("text_hash", "unit", "term").agg(F.count("*").alias("n"))
@@ -142,6 +147,7 @@ def scan_licences(files: DataFrame, threshold: float = 0.75) -> DataFrame:
     folder = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).when(F.col("path").isNotNull(), F.lit(""))
     own = notices(files, threshold)
     marked = files.select("path", *others, folder.alias("folder"), F.xxhash64("text").alias("text_hash")).join(own, "text_hash", "left").drop("text_hash")
+    marked = materialize(files.sparkSession, marked, "noticed_files")  # read for the files and for their folders
     inherited = folder_licences(marked).select("folder", F.col("licence").alias("above"), F.col("licence_path").alias("above_path"))
     joined = marked.join(inherited, "folder", "left")
     origin = F.when(F.col("licence").isNotNull(), "notice").when(F.col("above").isNotNull(), "folder")
