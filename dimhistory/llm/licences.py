@@ -47,8 +47,8 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 )
 TERM = r"[a-z0-9]+"
-# Words too common to look for; a template always has enough others.
-COMMON = frozenset("a and any are as at be by can for from in is it may not of on or that the this to under use used with without you your work form general public free file person source".split())
+# Words that common prose has too ("mit" is German for "with"); looked for last.
+COMMON = frozenset("a and any are as at be by can for from in is it may mit not of on or that the this to under with without you".split())
 
 
 class TemplateWeights:
@@ -62,7 +62,7 @@ class TemplateWeights:
         self.rows = []
         self.by_template = []
         for k, ((licence, text), terms) in enumerate(zip(templates, counts)):
-            weights = {t: n * self.rarity[t] for t, n in terms.items()}
+            weights = {t: (1 + math.log(n)) * self.rarity[t] for t, n in terms.items()}
             size = math.sqrt(sum(w * w for w in weights.values()))
             self.by_template.append({t: w / size for t, w in weights.items()})
             self.rows += [(k, licence, t, w / size) for t, w in weights.items()]
@@ -71,13 +71,13 @@ class TemplateWeights:
         """Terms of which a text must have one to reach ``threshold`` with any template.
 
         Without them the squared weights left in a template sum to less than the threshold's
-        square, which bounds the cosine.  Any terms will do for that, so common words and short
-        ones come last.
+        square, which bounds the cosine.  Any terms will do for that, so common words and
+        numbers come last.
         """
         needed = set()
         for weights in self.by_template:
             left = 1.0
-            for term in sorted(weights, key=lambda t: (t in COMMON or len(t) < 3, -weights[t], t)):
+            for term in sorted(weights, key=lambda t: (t in COMMON or t.isdigit(), -weights[t], t)):
                 if left < threshold**2:
                     break
                 needed.add(term)
@@ -94,7 +94,7 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda t: t != "")
 
 
-def notices(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
+def notices(texts: DataFrame, threshold: float = 0.78) -> DataFrame:
     """``(text_hash, licence, similarity, is_licence_file)`` of each distinct text with a notice."""
     spark = texts.sparkSession
     weights = TemplateWeights()
@@ -106,7 +106,7 @@ def notices(texts: DataFrame, threshold: float = 0.75) -> DataFrame:
     counts = lines.unionByName(whole).select("text_hash", "unit", F.explode(_terms(F.col("line"))).alias("term")).groupBy("text_hash", "unit", "term").agg(F.count("*").alias("n"))
 
     rarity = F.broadcast(_table(spark, ("term", "rarity"), sorted(weights.rarity.items())))
-    weighted = counts.join(rarity, "term", "left").withColumn("weight", F.col("n") * F.coalesce("rarity", F.lit(weights.unknown)))
+    weighted = counts.join(rarity, "term", "left").withColumn("weight", (1 + F.log("n")) * F.coalesce("rarity", F.lit(weights.unknown)))
     templates = _table(spark, ("template", "licence", "term", "share"), weights.rows)
     templates = templates.groupBy("term").agg(F.collect_list(F.struct("template", "licence", "share")).alias("shares"))
     parts = weighted.join(F.broadcast(templates), "term", "left")
@@ -139,7 +139,7 @@ def folder_licences(files: DataFrame) -> DataFrame:
     return nearest.select("folder", F.col("from.licence").alias("licence"), F.col("from.path").alias("licence_path"))
 
 
-def scan_licences(files: DataFrame, threshold: float = 0.75) -> DataFrame:
+def scan_licences(files: DataFrame, threshold: float = 0.78) -> DataFrame:
     """One row per row of ``files(path, text, ...)``, without the text, plus the columns
     ``licence`` (NULL if none), ``origin`` ("notice", "folder" or NULL), ``similarity`` of the
     notice and ``licence_path``, the file that the licence comes from."""
