@@ -23,22 +23,22 @@ equal samples; texts of any length are encoded whole.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNIT = re.compile(r" *[^ \n]+| +|\n")
-BATCH_UNITS = 80_000
+BATCH_BYTES = 1_200_000  # text encoded at once: the more, the more words repeat and share a lattice
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0x100000001B3)
 FILTER_BITS = 20
 NEVER = -np.inf
 NO_PIECES = np.zeros(0, np.int32)
-TEXTS_PER_BATCH = 250
 
 
 @dataclass(frozen=True)
@@ -118,25 +118,29 @@ class Lattices:
             onward[:, 1:] = onward[:, :-1] / total[:, None]
             onward[:, 0] = live
         self.upto = np.cumsum(self.chance, axis=2, dtype=np.float32)
-        self.upto[:, :, -1] = 1.0
         self.sizes = sizes
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One path for each of ``words``: (word's place, step, character, piece length) and log probabilities."""
+        """One path for each of ``words``: (word's place, step, piece length, piece id) and log probabilities."""
+        _, length, reach = self.chance.shape
+        upto, chance, piece = self.upto.reshape(-1, reach), self.chance.ravel(), self.piece.ravel()
         logs = np.zeros(len(words))
-        who, at = np.arange(len(words)), np.zeros(len(words), np.int64)
+        who, cell = np.arange(len(words)), words * length
+        ends = cell + self.sizes[words]
         steps = []
         for step in range(1 << 62):
             if not len(who):
                 break
-            row = words[who]
             u = uniform(seeds[who] + np.uint64(step + 1) * BASE)
-            m = (self.upto[row, at] >= u[:, None]).argmax(1)
-            steps.append((who, np.full(len(who), step), at, m))
-            logs[who] += np.log(self.chance[row, at, m], dtype=np.float64)
-            at = at + m + 1
-            more = at < self.sizes[row]
-            who, at = who[more], at[more]
+            rows = upto.take(cell, 0)
+            # Rounded sums may end just below 1, so the number is scaled to the sum.
+            m = (rows >= (u * rows[:, -1]).astype(np.float32)[:, None]).argmax(1)
+            chosen = cell * reach + m
+            steps.append((who, np.full(len(who), step), m + 1, piece.take(chosen)))
+            logs[who] += np.log(chance.take(chosen), dtype=np.float64)
+            cell = cell + m + 1
+            more = cell < ends[who]
+            who, cell = who[more], cell[more]
         return *(np.concatenate(x) for x in zip(*steps)), logs
 
     def draw_other(self, word: int, known: list[tuple[int, ...]], u: np.ndarray) -> tuple[int, ...]:
@@ -182,8 +186,13 @@ class PieceTable:
         weights, tilt = sharpness * np.array(vocabulary.weights), 3.0 * sharpness
         self.scaled = [np.exp(weights + tilt * (m + 1)).astype(np.float32) for m in range(self.longest)]
         self.scaled_byte = np.float32(np.exp(sharpness * -2.0 * np.log(len(vocabulary.pieces)) + tilt))
+        slots = self.slot(self.keys)
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
-        self.maybe[self.slot(self.keys)] = True
+        self.maybe[slots] = True
+        # Each slot names one of its pieces; the few others are looked up in their own sorted list.
+        self.holder = np.zeros(1 << FILTER_BITS, np.int32)
+        self.holder[slots] = np.arange(len(slots))
+        self.others = np.flatnonzero(self.holder[slots] != np.arange(len(slots)))
 
     @staticmethod
     def slot(keys: np.ndarray) -> np.ndarray:
@@ -193,8 +202,13 @@ class PieceTable:
         """(row, column, piece id) of the hashes that are pieces."""
         row, column = np.nonzero(inside & self.maybe[self.slot(hashed)])
         keys = hashed[row, column]
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = self.holder[self.slot(keys)]
         hit = self.keys[at] == keys
+        if len(self.others):
+            missed = np.flatnonzero(~hit)
+            place = np.searchsorted(self.keys[self.others], keys[missed])
+            at[missed] = self.others[np.minimum(place, len(self.others) - 1)]
+            hit[missed] = self.keys[at[missed]] == keys[missed]
         return row[hit], column[hit], self.ids[at[hit]]
 
 
@@ -205,17 +219,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None], keys: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
         """For each text its samples: (piece ids, log probability, log inclusion probability)."""
-        out, held, size = [], [], 0
-        for text, key in zip(texts, keys):
-            units = UNIT.findall(" " + text) if text else []
-            held.append((units, key))
-            size += len(units)
-            if size >= BATCH_UNITS:
-                out += self._encode(held)
-                held, size = [], 0
-        return out + self._encode(held)
-
-    def _encode(self, held: list[tuple[list[str], int]]) -> list:
+        held = [(UNIT.findall(" " + text) if text else [], key) for text, key in zip(texts, keys)]
         every = [u for units, _ in held for u in units]
         if not every:
             return [[(NO_PIECES, 0.0, 0.0)] for _ in held]
@@ -237,54 +241,75 @@ class Encoder:
         bounds = np.concatenate([[0], np.cumsum(counts)])
         key = np.repeat(np.array([k for _, k in held], np.int64).view(np.uint64), counts)
         place = (np.arange(len(every)) - np.repeat(bounds[:-1], counts)).astype(np.uint64)
-        draws = [self._draw(which, group, home, lattices, mixed(key + np.uint64((s + 1) * int(MIX) % (1 << 64))) + place * MIX) for s in range(self.samples)]
-        out = []
-        for t, (units, k) in enumerate(held):
-            lo, hi = int(bounds[t]), int(bounds[t + 1])
-            if lo == hi:
-                out.append([(NO_PIECES, 0.0, 0.0)])
-                continue
-            lattice_of = lambda i, lo=lo: (lattices[int(group[which[lo + i]])], int(home[which[lo + i]]))
-            out.append(self._search(units, k, [d.part(lo, hi) for d in draws], lattice_of))
+        home, group = home[which], group.astype(np.int16)[which]
+        out: list = [[(NO_PIECES, 0.0, 0.0)] for _ in held]
+        # Searches run side by side.  Each asks for random paths from some word on; one draw serves all.
+        asking = []
+        for t in np.flatnonzero(counts).tolist():
+            lo = int(bounds[t])
+            search = self._search(*held[t], lambda i, lo=lo: (lattices[int(group[lo + i])], int(home[lo + i])))
+            asking.append((t, search, next(search)))
+        for s in range(self.samples):
+            wanted = np.zeros(len(every) + 1, np.int8)
+            for t, _, begin in asking:
+                wanted[bounds[t] + begin] += 1
+                wanted[bounds[t + 1]] -= 1
+            words = np.flatnonzero(np.cumsum(wanted[:-1], dtype=np.int8))
+            seeds = mixed(key[words] + np.uint64((s + 1) * int(MIX) % (1 << 64))) + place[words] * MIX
+            drawn, at, still = self._draw(group[words], home[words], lattices, seeds), 0, []
+            for t, search, begin in asking:
+                size = int(counts[t]) - begin
+                try:
+                    still.append((t, search, search.send(drawn.part(at, at + size))))
+                except StopIteration as end:
+                    out[t] = end.value
+                at += size
+            asking = still
         return out
 
-    def _draw(self, which, group, home, lattices, seeds) -> Paths:
-        """An independent path for every word."""
-        parts, logs = [], np.zeros(len(which))
+    def _draw(self, group: np.ndarray, home: np.ndarray, lattices: dict[int, Lattices], seeds: np.ndarray) -> Paths:
+        """An independent path for every word, given by its lattice group and place there."""
+        parts, logs = [(NO_PIECES.astype(np.int64),) * 3 + (NO_PIECES,)], np.zeros(len(group))
         for g, lattice in lattices.items():
-            mine = np.flatnonzero(group[which] == g)
-            words = home[which[mine]]
-            places, step, at, m, own = lattice.draw(words, seeds[mine])
-            logs[mine] = own
-            parts.append((mine[places], step, m + 1, lattice.piece[words[places], at, m]))
+            mine = np.flatnonzero(group == g)
+            if not len(mine):
+                continue
+            places, *path, logs[mine] = lattice.draw(home[mine], seeds[mine])
+            parts.append((mine[places], *path))
         word, step, length, piece = (np.concatenate(x) for x in zip(*parts))
-        begins = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(which)))])
+        begins = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(group)))])
         at = begins[word] + step
         pieces, lengths = np.empty(len(at), np.int32), np.empty(len(at), np.int64)
         pieces[at], lengths[at] = piece, length
         return Paths(pieces, lengths, begins, logs)
 
-    def _search(self, units: list[str], key: int, draws: list[Paths], lattice_of) -> list[tuple[np.ndarray, float, float]]:
-        """Best-first search for the paths with the largest perturbed weights."""
+    def _search(self, units: list[str], key: int, lattice_of) -> Generator[int, Paths, list[tuple[np.ndarray, float, float]]]:
+        """Best-first search for the paths with the largest perturbed weights.
+
+        Yields the word from which it needs a random path, and is sent that path.
+        """
         n = len(units)
         noise = np.random.Generator(np.random.PCG64(key & (2**63 - 1)))
         found: list[tuple[Paths, float]] = []
         queues: list[np.ndarray] = []  # per found path: bound of the unexplored paths that leave it at each word
         known: list[dict[int, list[tuple[int, ...]]]] = []
-        path, bound, begin, shut = draws[0], float(noise.gumbel()), 0, []
+        bound, begin, shut = float(noise.gumbel()), 0, []
+        path = yield 0
         while True:
-            before = np.concatenate([[0.0], np.cumsum(path.logs)[:-1]])
+            # Paths that leave this one before ``begin`` belong to the path it came from.
+            logs = path.logs[begin:]
+            before = np.cumsum(np.concatenate([[0.0], path.logs[:-1]]))[begin:]
             with np.errstate(divide="ignore"):
-                rest = np.log(np.maximum(-np.expm1(path.logs), 0.0))
+                rest = np.log(np.maximum(-np.expm1(logs), 0.0))
                 if shut:
                     lattice, word = lattice_of(begin)
                     taken = sum(lattice.probability(word, s) for s in shut)
-                    rest[begin] = np.log(1 - taken) if taken < 1 - 1e-6 else NEVER
-            rest[np.abs(path.logs) < 1e-6] = NEVER  # the only way to write the word
+                    rest[0] = np.log(1 - taken) if taken < 1 - 1e-6 else NEVER
+            rest[np.abs(logs) < 1e-6] = NEVER  # the only way to write the word
             mass = before + rest
             queue = np.full(n, NEVER)
-            open_ = np.flatnonzero(mass[begin:] > NEVER) + begin
-            queue[open_] = -np.logaddexp(-bound, np.log(noise.exponential(size=len(open_))) - mass[open_])
+            open_ = np.flatnonzero(mass > NEVER)
+            queue[begin + open_] = -np.logaddexp(-bound, np.log(noise.exponential(size=len(open_))) - mass[open_])
             found.append((path, float(path.logs.sum())))
             queues.append(queue)
             known.append({begin: shut} if shut else {})
@@ -301,7 +326,7 @@ class Encoder:
             other = lattice.draw_other(word, shut, noise.random(64))
             at = np.cumsum((0, *other))[:-1]
             pieces = lattice.piece[word, at, np.array(other) - 1]
-            path = old.turn(begin, pieces, np.array(other), float(np.log(lattice.probability(word, other))), draws[len(found)])
+            path = old.turn(begin, pieces, np.array(other), float(np.log(lattice.probability(word, other))), (yield begin + 1))
             shut = [*shut, other]
         out = []
         for path, log in found:
@@ -342,16 +367,22 @@ class Paths:
         return tuple(self.lengths[self.begins[word] : self.begins[word + 1]].tolist())
 
     def turn(self, word: int, pieces: np.ndarray, lengths: np.ndarray, log: float, after: Paths) -> Paths:
-        """This path up to ``word``, then the given pieces, then the path ``after``."""
-        a, b = self.begins[word], after.begins[word + 1]
-        join = lambda x, y, z: np.concatenate([x[:a], y, z[b:]])
-        begins = np.concatenate([self.begins[: word + 1], after.begins[word + 1 :] - b + a + len(pieces)])
-        logs = np.concatenate([self.logs[:word], [log], after.logs[word + 1 :]])
+        """This path up to ``word``, then the given pieces, then ``after``, a path of the words behind."""
+        a = self.begins[word]
+        join = lambda x, y, z: np.concatenate([x[:a], y, z])
+        begins = np.concatenate([self.begins[: word + 1], after.begins + a + len(pieces)])
+        logs = np.concatenate([self.logs[:word], [log], after.logs])
         return Paths(join(self.pieces, pieces, after.pieces), join(self.lengths, lengths, after.lengths), begins, logs)
 
 
-def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
-    return b"".join(map(vocabulary.pieces.__getitem__, ids)).decode("utf-8", "replace")[1:]
+def decode_ids(rows: pa.ListArray, pieces: pa.LargeBinaryArray) -> list[str | None]:
+    """The text of each row of piece ids; the pieces of all rows are laid end to end at once."""
+    joined = pieces.take(rows.values)
+    _, offsets, data = joined.buffers()
+    ends = np.frombuffer(offsets, np.int64)[rows.offsets.to_numpy()].tolist()
+    held = memoryview(data or b"")
+    # The first byte is the space that encoding puts before every text.
+    return [str(held[a + 1 : b], "utf-8", "replace") if ok else None for a, b, ok in zip(ends, ends[1:], rows.is_valid().to_pylist())]
 
 
 _held: dict = {}
@@ -371,33 +402,45 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def joined(rows: pa.Array) -> pa.Array:
-        return pa.array([None if r is None else decode_ids(r, vocabulary) for r in rows.to_pylist()], pa.string())
+        return pa.array(decode_ids(rows, pa.array(vocabulary.pieces, pa.large_binary())), pa.string())
 
     return joined(ids)
 
 
+def _portions(texts: pa.Array) -> list[tuple[int, int]]:
+    """(first row, rows) of portions of about BATCH_BYTES; a longer text is whole in its portion."""
+    before = np.cumsum([0, *pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)])[:-1]
+    begins = np.flatnonzero(np.diff(before // BATCH_BYTES, prepend=-1)).tolist()
+    return [(a, b - a) for a, b in zip(begins, [*begins[1:], len(texts)])]
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, sharpness: float = 1.0) -> DataFrame:
-    """``(doc_id, sample, ids, log_probability, log_inclusion)``, one row per sampled segmentation.
+    """``(doc_id, sample, ids, log_probability, log_inclusion, restores)``, one row per sampled segmentation.
 
     Each document has up to ``samples`` distinct ones, by falling perturbed weight.  Above 1,
-    ``sharpness`` favours long pieces.  The doc_id seeds a document's random numbers.
+    ``sharpness`` favours long pieces.  The doc_id seeds a document's random numbers.  Every
+    sample is decoded again: ``restores`` says whether that gives the text (NULL counts as empty).
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary, samples, sharpness)
+        pieces = pa.array(vocabulary.pieces, pa.large_binary())
         for batch in batches:
-            for begin in range(0, batch.num_rows, TEXTS_PER_BATCH):
-                part = batch.slice(begin, TEXTS_PER_BATCH)
-                found = encoder.encode(part["text"].to_pylist(), part["key"].to_pylist())
+            for begin, count in _portions(batch["text"]):
+                part = batch.slice(begin, count)
+                texts = part["text"].to_pylist()
+                found = encoder.encode(texts, part["key"].to_pylist())
                 flat = [s for row in found for s in row]
                 ids = pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *(len(s[0]) for s in flat)]), pa.int32()), pa.array(np.concatenate([s[0] for s in flat]), pa.int32())
                 )
-                owner = pa.array(np.repeat(np.arange(len(found)), [len(row) for row in found]))
+                owner = np.repeat(np.arange(len(found)), [len(row) for row in found])
                 order = pa.array([k for row in found for k in range(len(row))], pa.int32())
                 logs = (pa.array([s[k] for s in flat], pa.float64()) for k in (1, 2))
-                yield pa.RecordBatch.from_arrays([part["doc_id"].take(owner), order, ids, *logs], ["doc_id", "sample", "ids", "log_probability", "log_inclusion"])
+                restores = pa.array([back == (texts[i] or "") for i, back in zip(owner, decode_ids(ids, pieces))])
+                columns = [part["doc_id"].take(pa.array(owner)), order, ids, *logs, restores]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "sample", "ids", "log_probability", "log_inclusion", "restores"])
 
-    return rows.mapInArrow(encoded, f"doc_id {kind}, sample int, ids array<int>, log_probability double, log_inclusion double")
+    return rows.mapInArrow(encoded, f"doc_id {kind}, sample int, ids array<int>, log_probability double, log_inclusion double, restores boolean")

@@ -5,6 +5,8 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from dimhistory.llm import components, decontamination, licences, line_dedup, segmentation, sharding, simhash_dedup
@@ -169,13 +171,23 @@ def test_segmentations_restore_the_text(spark, vocabulary):
     docs = docs_of(spark, list(enumerate(texts)))
     out = segmentation.encode_documents(docs, vocabulary, samples=3)
     rows = out.withColumn("back", segmentation.decoded(F.col("ids"), vocabulary)).collect()
-    assert all(r.back == (texts[r.doc_id] or "") for r in rows) and {r.doc_id for r in rows} == set(range(len(texts)))
+    assert all(r.restores and r.back == (texts[r.doc_id] or "") for r in rows) and {r.doc_id for r in rows} == set(range(len(texts)))
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
     again = segmentation.encode_documents(docs.repartition(5), vocabulary, samples=3)
     assert {(r.doc_id, r.sample, tuple(r.ids)) for r in again.collect()} == {(r.doc_id, r.sample, tuple(r.ids)) for r in rows}
     assert segmentation.encode_documents(docs.limit(0), vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("u", [2.0**-54, 1.0])
+def test_random_numbers_at_their_limits_give_valid_paths(vocabulary, monkeypatch, u):
+    monkeypatch.setattr(segmentation, "uniform", lambda x: np.full(len(x), u))
+    texts = [f"unbelievable internationalisation {word}\n漢字 of the {word}s" for word in ("station", "quotation", "xyzzy", "understanding")]
+    pieces = pa.array(vocabulary.pieces, pa.large_binary())
+    for text, found in zip(texts, segmentation.Encoder(vocabulary, 2, 1.0).encode(texts, list(range(len(texts))))):
+        assert segmentation.decode_ids(pa.array([ids for ids, _, _ in found]), pieces) == [text] * 2
+        assert all(math.isfinite(log) for _, log, _ in found)
+
+
 def test_samples_follow_the_lattice_distribution(vocabulary):
     n = 20_000
     rows = segmentation.Encoder(vocabulary, 3, 0.5).encode(["that"] * n, list(range(n)))
