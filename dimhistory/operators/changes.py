@@ -70,7 +70,8 @@ def vanished_keys(batch: DataFrame, history: DataFrame, spec: HistorySpec, run:
 def returning_keys(batch: DataFrame, history: DataFrame, spec: HistorySpec, run: RunParams) -> DataFrame:
     """Batch rows of keys with no current version but some earlier one, with its last end."""
     spec = spec.resolve(history.columns)
-    per_key = history.groupBy(*spec.keys).agg(
+    staged = batch.select(*spec.keys)
+    per_key = history.join(staged, list(spec.keys), "left_semi").groupBy(*spec.keys).agg(
         F.max(is_current(spec.end, run.marker)).alias("_has_current"),
         F.max(spec.end).alias("last_end"),
     )

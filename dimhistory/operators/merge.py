@@ -30,8 +30,11 @@ def is_ambiguous(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> b
     spec = spec.resolve(history.columns)
     ident = [*spec.keys, spec.start]
     repeated_changes = changes.groupBy(*ident).count().filter(F.col("count") > 1).select(F.lit(1).alias("x"))
-    h = history.groupBy(*ident).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
     c = changes.select(*ident)
+    # Only history rows that a change can match are counted, not the whole history.
+    touched = history.select(*ident)
+    touched = touched.join(c, _match(touched, c, spec), "left_semi")
+    h = touched.groupBy(*ident).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
     multi_match = c.join(h, _match(c, h, spec), "left_semi").select(F.lit(1).alias("x"))
     return len(repeated_changes.unionByName(multi_match).limit(1).collect()) > 0
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
@@ -60,6 +61,13 @@ def quarantine_reasons(batches: DataFrame, keys: list[str], group: list[str]) ->
     )
 
 
-def split_quarantine(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Loadable rows (no reason) and quarantined rows (with their reason)."""
-    return marked.filter(F.col("reason").isNull()), marked.filter(F.col("reason").isNotNull())
+def write_split(marked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write loadable rows (no reason) and quarantined rows to two folders below ``path``, in one pass.
+
+    Returns both, read back.
+    """
+    flag = "_quarantined"
+    marked.withColumn(flag, F.col("reason").isNotNull()).write.partitionBy(flag).parquet(path)
+    schema = StructType(list(marked.schema.fields)).add(flag, "boolean")
+    written = marked.sparkSession.read.schema(schema).parquet(path)
+    return written.filter(~F.col(flag)).drop(flag), written.filter(F.col(flag)).drop(flag)

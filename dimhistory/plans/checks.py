@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.predicates import OPEN_END, is_current
 from dimhistory.operators import checks as ck
-from dimhistory.operators.staging import profile, quarantine_reasons, split_quarantine
-from dimhistory.plans.job import write_outputs
+from dimhistory.operators.staging import profile, quarantine_reasons, write_split
+from dimhistory.session import new_location
 from dimhistory.sources.tables import read_table, runs_for
 from dimhistory.spec import STORE_SPEC
 
@@ -83,9 +83,8 @@ def staging_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """
     batches = read_table(spark, base, "store_batches")
     marked = quarantine_reasons(batches, ["store_id"], ["run_id"])
-    loadable, quarantined = split_quarantine(marked)
-    paths = write_outputs(spark, "staging_quarantine", loadable=loadable, quarantined=quarantined)
-    return spark.read.parquet(paths["loadable"]).unionByName(spark.read.parquet(paths["quarantined"]))
+    loadable, quarantined = write_split(marked, new_location(spark, "staging_quarantine"))
+    return loadable.unionByName(quarantined)
 
 
 def load_schema_check(spark: SparkSession, base: str) -> DataFrame:

@@ -111,13 +111,3 @@ def history_after(spark: SparkSession, history: DataFrame, result: LoadResult) -
     if not result.applied and not result.rejected:
         raise RuntimeError(result.message)
     return spark.read.parquet(result.history_path) if result.applied else history
-
-
-def write_outputs(spark: SparkSession, name: str, **frames: DataFrame) -> dict[str, str]:
-    """Write each frame to its own new folder under one new location; return the paths."""
-    base = new_location(spark, name)
-    paths = {}
-    for key, df in frames.items():
-        paths[key] = f"{base}/{key}"
-        df.write.mode("errorifexists").parquet(paths[key])
-    return paths
