@@ -90,6 +90,7 @@ def price_change_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 ASSORTMENT_EXPORT_COLUMNS = ["store_id", "sku", "shelf_price", "on_promo", "tags", "dims"]
+EXACT_ID = "exact_store_id"
 
 
 def export_current_assortment(spark: SparkSession, history: DataFrame, export_root: str) -> str:
@@ -99,9 +100,10 @@ def export_current_assortment(spark: SparkSession, history: DataFrame, export_ro
     it is added under ``export_root/_published`` (names sort by time), so readers never see
     a half-written export and no earlier export or pointer is touched.  The rebalance hint
     lets adaptive execution split a store with many rows across tasks while keeping the
-    files of one store together.
+    files of one store together.  Folder names cannot tell an empty store id from a missing
+    one, so the files hold the id too, as ``exact_store_id``.
     """
-    current = history.filter(is_current("end_date", OPEN_END)).select(*ASSORTMENT_EXPORT_COLUMNS)
+    current = history.filter(is_current("end_date", OPEN_END)).select(*ASSORTMENT_EXPORT_COLUMNS, F.col("store_id").alias(EXACT_ID))
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     target = f"{export_root.rstrip('/')}/export-{stamp}-{uuid.uuid4().hex[:8]}"
     current.hint("rebalance", "store_id").write.mode("errorifexists").partitionBy("store_id").parquet(target)
@@ -110,13 +112,15 @@ def export_current_assortment(spark: SparkSession, history: DataFrame, export_ro
 
 
 def read_current_export(spark: SparkSession, export_root: str, schema: T.StructType) -> DataFrame | None:
-    """The latest published export, with the partition column typed as in ``schema``."""
+    """The latest published export, in the columns of ``schema``."""
     pointers = list_names(spark, f"{export_root.rstrip('/')}/_published")
     pointers = [p for p in pointers if p.endswith(".txt")]
     if not pointers:
         return None
     target = read_text(spark, f"{export_root.rstrip('/')}/_published/{pointers[-1]}").strip()
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    written = T.StructType([*schema.fields, T.StructField(EXACT_ID, schema["store_id"].dataType)])
+    exported = spark.read.schema(written).parquet(target)
+    return exported.withColumn("store_id", F.col(EXACT_ID)).select(*schema.fieldNames())
 
 
 def current_assortment_export(spark: SparkSession, base: str) -> DataFrame:
