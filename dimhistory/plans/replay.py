@@ -197,7 +197,9 @@ def snapshot_history(batches: DataFrame, snapshots: DataFrame, key: str, values:
     ending the day before the next snapshot that lacks or changes it.
     """
     numbered = snapshots.withColumn("_i", F.row_number().over(Window.orderBy("run_date", "run_id")))
-    last_i = numbered.count()
+    listed = numbered.collect()  # a few columns of the run list; finding the usable runs reads every batch, so once only
+    last_i = len(listed)
+    numbered = batches.sparkSession.createDataFrame(listed, numbered.schema)
     rows = batches.join(F.broadcast(numbered), "run_id").select(key, *values, "_i")
     order = Window.partitionBy(key).orderBy("_i")
     vals = F.struct(*[F.col(v) for v in values])
