@@ -11,7 +11,8 @@ both times.  Spans of the base patterns enter as observed labels and are always
 
 Work per document is linear in its length: patterns are anchored so that they cannot
 backtrack over long runs, and equal tokens are linked in a ring through their group instead
-of pair by pair.
+of pair by pair.  A group with an observed member has a shared label node instead, linked to
+all others, so that the observed label reaches each of them however often the token is repeated.
 
 Defined results for odd input: NULL and empty texts have no spans; repeated rows get equal
 results; texts of any length are searched whole.
@@ -143,8 +144,12 @@ def unary(text: str, nodes: list, w: FieldWeights) -> np.ndarray:
     return scores
 
 
-def links(text: str, nodes: list, w: FieldWeights) -> list[tuple[int, int, float]]:
-    """Chain links between neighbours, skip links between equal tokens and equal last digits."""
+def links(text: str, nodes: list, w: FieldWeights) -> tuple[list[tuple[int, int, float]], np.ndarray]:
+    """Chain links between neighbours, skip links between equal tokens and equal last digits.
+
+    The shared label nodes of groups with an observed member are numbered after ``nodes``;
+    their scores are returned with the links.
+    """
     edges = {(i, i + 1): w.chain for i in range(len(nodes) - 1)}
     groups = defaultdict(list)
     for i, (start, end, _) in enumerate(nodes):
@@ -153,11 +158,18 @@ def links(text: str, nodes: list, w: FieldWeights) -> list[tuple[int, int, float
         digits = NOT_DIGIT.sub("", token)
         if len(digits) >= 7 and not any(map(str.isalpha, token)):
             groups["#" + digits[-7:]].append(i)
+    shared = []
     for members in groups.values():
+        observed = [nodes[i][2] for i in members if nodes[i][2]]
+        if observed:
+            # As strong as both links of a ring; the node's own score outweighs all that comes back.
+            edges |= {(i, len(nodes) + len(shared)): 2 * w.skip for i in members if not nodes[i][2]}
+            shared.append(np.bincount(observed, minlength=len(LABELS)) * (w.observed + 2 * w.skip * len(members)))
+            continue
         ring = zip(members, members[1:] + members[:1]) if len(members) > 2 else zip(members, members[1:])
         for a, b in ring:
             edges[min(a, b), max(a, b)] = w.skip
-    return [(a, b, v) for (a, b), v in edges.items()]
+    return [(a, b, v) for (a, b), v in edges.items()], np.array(shared).reshape(-1, len(LABELS))
 
 
 def marginals(scores: np.ndarray, edges: list[tuple[int, int, float]], w: FieldWeights) -> np.ndarray:
@@ -193,7 +205,8 @@ def find(text: str | None, w: FieldWeights = FieldWeights()) -> tuple[dict, dict
     spans = {k: list(base.get(k, [])) for k in KINDS}
     nodes = candidates(text, base)
     if any(not seen for _, _, seen in nodes):
-        p = marginals(unary(text, nodes, w), links(text, nodes, w), w)
+        edges, shared = links(text, nodes, w)
+        p = marginals(np.concatenate([unary(text, nodes, w), shared]), edges, w)
         for (start, end, seen), row in zip(nodes, p):
             best = int(row.argmax())
             if not seen and best and row[best] >= w.accept:

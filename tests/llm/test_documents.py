@@ -88,6 +88,15 @@ def test_linked_tokens_share_their_label():
     assert personal_data.find("In 2024 we sold 1,200 of 35 kinds for 12.50 each.")[1] == {k: [] for k in personal_data.KINDS}
 
 
+@pytest.mark.parametrize("repeats", [1, 4, 100])
+@pytest.mark.parametrize("forms", [["499-555-6503"], ["499-555-6503", "499.555.6503", "4995556503"]])
+def test_a_full_number_reaches_all_its_short_forms(repeats, forms):
+    # Made-up phone numbers.
+    short = [forms[i % len(forms)] for i in range(repeats)]
+    text = "Write to +1 (499) 555-6503 today. " + " ".join(f"In 2024 then {number} came up 17 times." for number in short)
+    assert [text[s:e] for s, e in personal_data.find(text)[1]["phone"]] == ["+1 (499) 555-6503", *short]
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "a@b.cd " * 3000 + "1" * 50_000, "x"), (3, "é a@b.cd", None), (None, "é a@b.cd", None)]
     out = personal_data.find_personal_data(spark.createDataFrame(rows, DOCS).withColumn("spans", F.lit(0))).collect()
