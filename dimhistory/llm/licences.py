@@ -1,28 +1,34 @@
 """Licence scans: notices in files, and licences inherited from folders.
 
-Each line that could be a notice, and each text as a whole, becomes a sparse TF-IDF vector and
-is compared with licence templates by cosine.  A file's own notice decides its licence.  A
-file that is a licence (its whole text is close to a template) also covers its folder: files
-without a notice inherit from the nearest folder above them that has such a file.
+Each line that could be a notice, each block of neighbouring lines around one (a header is often
+wrapped), and each text as a whole becomes a sparse TF-IDF vector and is compared with licence
+templates by cosine.  Whole texts are also compared with the complete licence texts.  A file's
+own notice decides its licence.  A file that is a licence (its whole text is close to a notice
+or to a complete licence) also covers its folder: files without a notice inherit from the
+nearest folder above them that has such a file.
 
 Everything is built from DataFrame functions.  A line can only reach the threshold if it has
 one of a few heavy terms of a template (the rest of the template is too light on its own), so
-one pattern over the texts leaves out all others without changing the result.  Folders, not
-files, look for their ancestors, so a folder with many files costs one search.
+one pattern over the texts leaves out all others without changing the result; every complete
+licence has dozens of these terms.  Folders, not files, look for their ancestors, so a folder
+with many files costs one search.
 
 Defined results for odd input: NULL and empty texts have no notice but inherit; a file with a
 NULL path has no folder; equal texts get equal notices; of several licence files in one folder
 the closest to its template counts, then the first by name; several notices in one file give
-the closest, then the longest.
+the closest, then the longest; a complete licence counts before the notices quoted in it.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
+from functools import cache
+from importlib.resources import files as package_files
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimhistory.llm.columns import materialize
@@ -46,11 +52,34 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 )
+# Licences that differ from another one's text by a name and some sentences.
+VARIANTS = (
+    (
+        "CC-BY-NC-4.0",
+        "CC-BY-4.0",
+        ("Attribution 4.0", "Attribution-NonCommercial 4.0"),
+        "NonCommercial means not primarily intended for or directed towards commercial advantage or monetary compensation. "
+        "Reproduce and Share the Licensed Material, in whole or in part, for NonCommercial purposes only; "
+        "produce, reproduce, and Share Adapted Material for NonCommercial purposes only.",
+    ),
+    ("AGPL-3.0", "GPL-3.0", ("GNU General Public License", "GNU Affero General Public License"), "Remote Network Interaction"),
+)
+LONGEST_BLOCK = 100  # terms; twice the longest notice
 TERM = r"[a-z0-9]+"
 # Words that common prose has too ("mit" is German for "with"); looked for last.
 COMMON = frozenset("a and any are as at be by can for from in is it may mit not of on or that the this to under with without you".split())
 
 
+@cache
+def licence_texts() -> tuple[tuple[str, str], ...]:
+    """Complete licence texts by SPDX licence identifier."""
+    folder = package_files("dimhistory.llm") / "licence_texts"
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    for licence, base, names, added in VARIANTS:
+        texts[licence] = texts[base].replace(*names) + added
+    return tuple(sorted(texts.items()))
+
+
 class TemplateWeights:
     """TF-IDF weights of the templates, scaled to length 1; rarity is counted over the templates."""
 
@@ -85,29 +114,42 @@ class TemplateWeights:
         return sorted(needed)
 
 
-def _table(spark: SparkSession, names: tuple[str, ...], rows: list[tuple]) -> DataFrame:
-    """A small fixed table made of literals."""
-    return spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows])))
+def _table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A small fixed table made of one literal."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    kind = ", ".join(field.replace(" ", ": ") for field in schema.split(", "))
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{kind}>>")))
 
 
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda t: t != "")
 
 
-def notices(texts: DataFrame, threshold: float = 0.78) -> DataFrame:
-    """``(text_hash, licence, similarity, is_licence_file)`` of each distinct text with a notice."""
-    spark = texts.sparkSession
-    weights = TemplateWeights()
-    pattern = r"(?i)(?<![a-z0-9])(?:" + "|".join(weights.needed_terms(threshold)) + r")(?![a-z0-9])"
-    likely = texts.select("text").where(F.col("text").rlike(pattern)).select("text", F.xxhash64("text").alias("text_hash"))
-    likely = materialize(spark, likely.dropDuplicates(["text_hash"]), "likely_notices")
-    lines = likely.select("text_hash", F.posexplode(F.split("text", "\n", -1)).alias("unit", "line")).where(F.col("line").rlike(pattern))
-    whole = likely.select("text_hash", F.lit(-1).alias("unit"), F.col("text").alias("line"))
-    counts = lines.unionByName(whole).select("text_hash", "unit", F.explode(_terms(F.col("line"))).alias("term")).groupBy("text_hash", "unit", "term").agg(F.count("*").alias("n"))
-
-    rarity = F.broadcast(_table(spark, ("term", "rarity"), sorted(weights.rarity.items())))
+def line_blocks(texts: DataFrame, pattern: str) -> DataFrame:
+    """``(text_hash, unit, line)``: each line with the pattern, and each run of neighbouring lines
+    with such a line and at most ``LONGEST_BLOCK`` terms.  Lines without terms do not count."""
+    lines = texts.select("text_hash", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
+    lines = lines.withColumn("terms", F.size(_terms(F.col("line")))).where("terms > 0")
+    in_text = Window.partitionBy("text_hash")
+    lines = lines.withColumn("end", F.sum("terms").over(in_text.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)))
+    lines = lines.withColumn("begin", F.col("end") - F.col("terms"))
+    held = F.struct("line", "end", F.col("line").rlike(pattern).alias("hit"))
+    lines = lines.select("text_hash", "place", "begin", F.collect_list(held).over(in_text.orderBy("begin").rangeBetween(0, LONGEST_BLOCK)).alias("next"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("next")), lambda n: F.slice("next", F.lit(1), n))
+    fits = lambda run: F.exists(run, lambda x: x["hit"]) & ((F.size(run) == 1) | (F.element_at(run, -1)["end"] - F.col("begin") <= LONGEST_BLOCK))
+    blocks = lines.select("text_hash", "place", F.posexplode(F.filter(runs, fits)).alias("size", "run"))
+    unit = F.col("place").cast("bigint") * (LONGEST_BLOCK + 1) + F.col("size")
+    return blocks.select("text_hash", unit.alias("unit"), F.array_join(F.transform("run", lambda x: x["line"]), "\n").alias("line"))
+
+
+def close_units(units: DataFrame, weights: TemplateWeights, threshold: float) -> DataFrame:
+    """``(text_hash, unit, licence, similarity, terms)`` of the units close to a template."""
+    spark = units.sparkSession
+    counts = units.select("text_hash", "unit", F.explode(_terms(F.col("line"))).alias("term")).groupBy("text_hash", "unit", "term").agg(F.count("*").alias("n"))
+    rarity = F.broadcast(_table(spark, "term string, rarity double", sorted(weights.rarity.items())))
     weighted = counts.join(rarity, "term", "left").withColumn("weight", (1 + F.log("n")) * F.coalesce("rarity", F.lit(weights.unknown)))
-    templates = _table(spark, ("template", "licence", "term", "share"), weights.rows)
+    templates = _table(spark, "template int, licence string, term string, share double", weights.rows)
     templates = templates.groupBy("term").agg(F.collect_list(F.struct("template", "licence", "share")).alias("shares"))
     parts = weighted.join(F.broadcast(templates), "term", "left")
     size = parts.groupBy("text_hash", "unit").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("size"), F.sum("n").alias("terms"))
@@ -118,8 +160,20 @@ def notices(texts: DataFrame, threshold: float = 0.78) -> DataFrame:
         .agg(F.sum(F.col("weight") * F.col("s.share")).alias("dot"))
     )
     close = dots.join(size, ["text_hash", "unit"]).withColumn("similarity", F.col("dot") / F.col("size")).where(F.col("similarity") >= threshold)
-    best = F.max(F.struct(F.round("similarity", 9).alias("similarity"), "terms", "licence"))
-    found = close.groupBy("text_hash").agg(best.alias("best"), F.max(F.col("unit") == -1).alias("is_licence_file"))
+    return close.select("text_hash", "unit", "licence", "similarity", "terms")
+
+
+def notices(texts: DataFrame, threshold: float = 0.78) -> DataFrame:
+    """``(text_hash, licence, similarity, is_licence_file)`` of each distinct text with a notice."""
+    weights = TemplateWeights()
+    pattern = r"(?i)(?<![a-z0-9])(?:" + "|".join(weights.needed_terms(threshold)) + r")(?![a-z0-9])"
+    likely = texts.select("text").where(F.col("text").rlike(pattern)).select("text", F.xxhash64("text").alias("text_hash"))
+    likely = materialize(texts.sparkSession, likely.dropDuplicates(["text_hash"]), "likely_notices")
+    whole = likely.select("text_hash", F.lit(-1).cast("bigint").alias("unit"), F.col("text").alias("line"))
+    noticed = close_units(line_blocks(likely, pattern).unionByName(whole), weights, threshold).withColumn("complete", F.lit(False))
+    licences = close_units(whole, TemplateWeights(licence_texts()), threshold).withColumn("complete", F.lit(True))
+    best = F.max(F.struct("complete", F.round("similarity", 9).alias("similarity"), "terms", "licence"))
+    found = noticed.unionByName(licences).groupBy("text_hash").agg(best.alias("best"), F.max(F.col("unit") == -1).alias("is_licence_file"))
     return found.select("text_hash", "best.licence", "best.similarity", "is_licence_file")
 
 

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -219,3 +220,18 @@ def test_licences_from_notices_and_folders(spark):
         9: (None, None, None), 10: ("MIT", "folder", "a/LICENSE"),
     }
     assert licences.scan_licences(frame.limit(0)).count() == 0
+
+
+def test_complete_licences_cover_their_folder(spark):
+    texts = dict(licences.licence_texts())
+    files = [(f"{k}/LICENSE", "Copyright (c) 2021 The Authors\n\n" + t) for k, t in texts.items()] + [(f"{k}/src/x.txt", "The gate opened.") for k in texts]
+    out = licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in out} == {path: path.split("/")[0] for path, _ in files}
+
+
+def test_notices_wrapped_over_several_lines(spark):
+    code = "\n\nint main() { return 0; }\n" * 5
+    notices = {k: t for k, t in licences.TEMPLATES if len(t) > 80}
+    files = [(f"{k}{width}.c", "/*\n * " + "\n * ".join(textwrap.wrap(t, width)) + "\n */" + code) for k, t in notices.items() for width in (30, 70)]
+    out = licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in out} == {f"{k}{width}.c": k for k in notices for width in (30, 70)}
