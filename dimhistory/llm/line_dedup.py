@@ -3,10 +3,11 @@
 Two documents overlap when they share a rare line: one of at least ``min_words`` words, since
 shorter ones recur by chance.  Each such line brings a document one partner, the earliest
 document that holds the line, so a passage shared by thousands of documents makes thousands
-of pairs and not millions.  The two documents are then aligned with patience diff (lines that
-are unique on both sides anchor the alignment, equal neighbours extend it), and aligned
-blocks that hold a rare line leave the later document.  Every removed line therefore stays in
-an earlier document.
+of pairs and not millions.  The two documents are then aligned with patience diff (rare lines
+that are unique on both sides anchor the alignment, equal neighbours extend it), and aligned
+blocks of at least ``min_words`` words leave the later document.  Passages that do not align,
+since they stand in another order or are held several times, are then looked up one by one.
+Every removed line therefore stays in an earlier document.
 
 "Earlier" means a smaller doc_id; a document whose partner serves many others is split over
 tasks by the others' hash.
@@ -31,14 +32,14 @@ MIN_WORDS = 5
 PAIRS_PER_TASK = 500
 
 
-def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
-    """Longest rising run of lines that are unique in both slices, as (place in a, place in b)."""
+def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int, rare: set[int]) -> list[tuple[int, int]]:
+    """Longest rising run of rare lines that are unique in both slices, as (place in a, place in b)."""
     place_a: dict[int, int] = {}
     for i in range(a0, a1):
         place_a[a[i]] = -1 if a[i] in place_a else i
     place_b: dict[int, int] = {}
     for j in range(b0, b1):
-        if place_a.get(b[j], -1) >= 0:
+        if b[j] in rare and place_a.get(b[j], -1) >= 0:
             place_b[b[j]] = -1 if b[j] in place_b else j
     shared = sorted((j, place_a[h]) for h, j in place_b.items() if j >= 0)
     ends, tops, before = [], [], []
@@ -54,8 +55,9 @@ def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> l
     return run[::-1]
 
 
-def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Aligned lines of ``a`` and ``b``, in order."""
+def patience(a: list[int], b: list[int], rare: set[int] | None = None) -> list[tuple[int, int]]:
+    """Aligned lines of ``a`` and ``b``, in order; only ``rare`` lines anchor (by default all)."""
+    rare = set(b) if rare is None else rare
     matched, todo = [], [(0, len(a), 0, len(b))]
     while todo:
         a0, a1, b0, b1 = todo.pop()
@@ -67,7 +69,7 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
             matched.append((a1, b1))
         if a0 == a1 or b0 == b1:
             continue
-        run = anchors(a, b, a0, a1, b0, b1)
+        run = anchors(a, b, a0, a1, b0, b1, rare)
         for i, j in run:
             todo.append((a0, i, b0, j))
             a0, b0 = i, j
@@ -77,35 +79,69 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def repeated_lines(earlier: list[int], later: list[int], rare: list[bool]) -> list[int]:
-    """Places in ``later`` that leave it: aligned blocks with a rare line.
+def passages(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Shortest runs of neighbouring lines that reach ``min_words``, as (begin, end): a rare line
+    alone, or short lines together.  None begins with an empty line."""
+    found, end, total = [], 0, 0
+    for begin in range(len(lines)):
+        while end < len(lines) and total < min_words:
+            total += words[end]
+            end += 1
+        if total < min_words:
+            break
+        if words[begin] and (end == begin + 1 or words[end - 1] < min_words):
+            found.append((begin, end))
+        total -= words[begin]
+    return found
+
+
+def repeated_lines(earlier: list[int], later: list[int], words: list[int], min_words: int = MIN_WORDS) -> list[int]:
+    """Places in ``later`` that leave it: every passage that ``earlier`` has, with its equal neighbours.
 
-    Passages in another order do not align in one pass, so what is left is aligned again
-    until no rare line aligns any more.
+    ``words`` counts the words of the lines of ``later``.
     """
-    gone: list[int] = []
-    left = list(range(len(later)))
-    while left:
-        pairs = patience(earlier, [later[j] for j in left])
-        blocks: list[list[tuple[int, int]]] = []
-        for i, j in pairs:
-            if not blocks or (i, j) != (blocks[-1][-1][0] + 1, blocks[-1][-1][1] + 1):
-                blocks.append([])
-            blocks[-1].append((i, j))
-        cut = {left[j] for block in blocks if any(rare[left[j]] for _, j in block) for _, j in block}
-        if not cut:
-            break
-        gone += cut
-        left = [j for j in left if j not in cut]
+    gone: set[int] = set()
+    blocks: list[list[tuple[int, int]]] = []
+    for i, j in patience(earlier, later, {h for h, n in zip(later, words) if n >= min_words}):
+        if not blocks or (i, j) != (blocks[-1][-1][0] + 1, blocks[-1][-1][1] + 1):
+            blocks.append([])
+        blocks[-1].append((i, j))
+    for block in blocks:
+        if sum(words[j] for _, j in block) >= min_words:
+            gone.update(j for _, j in block)
+
+    # What did not align is looked up, at best where the line before or after is equal too.
+    length = dict(zip(later, words))
+    before: dict[tuple, int] = {}
+    after: dict[tuple, int] = {}
+    for i, end in passages(earlier, [length.get(h, min_words) for h in earlier], min_words):
+        run = tuple(earlier[i:end])
+        for key in (run, (run, earlier[i - 1] if i else None)):
+            before.setdefault(key, i)
+        for key in (run, (run, earlier[end] if end < len(earlier) else None)):
+            after.setdefault(key, end)
+    for j, end in passages(later, words, min_words):
+        run = tuple(later[j:end])
+        if run not in before or not gone.isdisjoint(range(j, end)):
+            continue
+        gone.update(range(j, end))
+        i = before.get((run, later[j - 1] if j else None), before[run])
+        while i and j and j - 1 not in gone and earlier[i - 1] == later[j - 1]:
+            i, j = i - 1, j - 1
+            gone.add(j)
+        i = after.get((run, later[end] if end < len(later) else None), after[run])
+        while i < len(earlier) and end < len(later) and end not in gone and earlier[i] == later[end]:
+            gone.add(end)
+            i, end = i + 1, end + 1
     return sorted(gone)
 
 
-def _align(earlier: Column, later: Column, rare: Column) -> Column:
+def _align(earlier: Column, later: Column, words: Column, min_words: int) -> Column:
     @F.arrow_udf("array<int>")
-    def aligned(a: pa.Array, b: pa.Array, r: pa.Array) -> pa.Array:
-        return pa.array([repeated_lines(x.as_py(), y.as_py(), z.as_py()) for x, y, z in zip(a, b, r)], pa.list_(pa.int32()))
+    def aligned(a: pa.Array, b: pa.Array, n: pa.Array) -> pa.Array:
+        return pa.array([repeated_lines(x.as_py(), y.as_py(), z.as_py(), min_words) for x, y, z in zip(a, b, n)], pa.list_(pa.int32()))
 
-    return aligned(earlier, later, rare)
+    return aligned(earlier, later, words)
 
 
 def _without(text: Column, places: Column) -> Column:
@@ -128,13 +164,13 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     spark = docs.sparkSession
     lines = F.split("text", "\n", -1)
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    is_rare = lambda x: F.size(F.split(F.trim(x), r"\s+")) >= min_words
+    words = lambda x: F.when(F.trim(x) == "", 0).otherwise(F.size(F.split(F.trim(x), r"\s+")))
     held = materialize(
         spark,
-        docs.where("text is not null").select(key.alias("key"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, is_rare).alias("rare")),
+        docs.where("text is not null").select(key.alias("key"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, words).alias("words")),
         "lines",
     )
-    rare_lines = held.select("key", F.explode(F.array_distinct(F.filter("lines", lambda h, i: F.get("rare", i)))).alias("line"))
+    rare_lines = held.select("key", F.explode(F.array_distinct(F.filter("lines", lambda h, i: F.get("words", i) >= min_words))).alias("line"))
     first = rare_lines.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
     pairs = rare_lines.join(first, "line").where("first < key").select("key", "first").distinct()
     pairs = materialize(spark, pairs, "pairs")
@@ -145,7 +181,7 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     firsts = firsts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     spread = pairs.join(parts, "first").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")).select("key", "first", "part")
     both = spread.join(firsts, ["first", "part"]).join(held.dropDuplicates(["key"]), "key")
-    found = both.select("key", _align(F.col("earlier"), F.col("lines"), F.col("rare")).alias("places"))
+    found = both.select("key", _align(F.col("earlier"), F.col("lines"), F.col("words"), min_words).alias("places"))
     gone = found.where(F.size("places") > 0).groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
     return gone.select("key.doc_id", "key.text_hash", "places")
 

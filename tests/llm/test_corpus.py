@@ -125,6 +125,22 @@ def test_alignment_is_a_common_subsequence():
         assert all(x < y and u < v for (x, u), (y, v) in zip(pairs, pairs[1:]))
 
 
+@pytest.mark.parametrize(
+    "earlier,later,left",
+    [
+        ("A x B A", "p A q", "pq"),  # held twice by the earlier document
+        ("A x B", "A p A q B x", "pqx"),  # held twice by the later one
+        ("m A B n", "n p A B q m", "npqm"),  # short lines in another order
+        ("A x p A y", "q A y r A x", "qr"),  # the neighbours belong to different holders
+        ("A" * 3000, "pA" * 3000, "p" * 3000),
+    ],
+)
+def test_no_rare_line_of_the_earlier_document_is_left(earlier, later, left):
+    a, b = ([ord(c) for c in text if c != " "] for text in (earlier, later))
+    gone = set(line_dedup.repeated_lines(a, b, [9 if chr(h).isupper() else 1 for h in b]))
+    assert "".join(chr(h) for j, h in enumerate(b) if j not in gone) == left
+
+
 def test_quotations_are_found_and_clean_documents_left(spark):
     rng = random.Random(8)
     items = [(i, " ".join(words(rng, n))) for i, n in enumerate([3, 6, 9, 15, 22, 31, 48, 70, 400])] + [(50, None), (51, ""), (None, "a b c d e f")]
