@@ -1,8 +1,9 @@
 """Line de-duplication by pairwise alignment.
 
-Two documents overlap when they share a rare line: one of at least ``min_words`` words, since
-shorter ones recur by chance.  Each such line brings a document one partner, the earliest
-document that holds the line, so a passage shared by thousands of documents makes thousands
+Two documents overlap when they share a rare line, one of at least ``min_words`` words, or
+neighbouring short lines that together have as many; a short line alone recurs by chance.  In
+scripts without spaces two characters count as a word.  Each such passage brings a document one
+partner, the earliest document that holds it, so a passage shared by thousands of documents makes thousands
 of pairs and not millions.  The two documents are then aligned with patience diff (rare lines
 that are unique on both sides anchor the alignment, equal neighbours extend it), and aligned
 blocks of at least ``min_words`` words leave the later document.  Passages that do not align,
@@ -20,9 +21,11 @@ doc_id and different texts the order is that of a hash; a NULL doc_id comes firs
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ from dimhistory.llm.columns import materialize, temp_name
 
 MIN_WORDS = 5
 PAIRS_PER_TASK = 500
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int, rare: set[int]) -> list[tuple[int, int]]:
@@ -136,6 +140,25 @@ def repeated_lines(earlier: list[int], later: list[int], words: list[int], min_w
     return sorted(gone)
 
 
+def _word_count(line: Column) -> Column:
+    spaced = F.when(F.trim(line) == "", 0).otherwise(F.size(F.split(F.trim(line), r"\s+")))
+    unspaced = F.length(F.regexp_replace(line, f"[^{UNSPACED}]+", ""))
+    return F.when(line.rlike(f"[{UNSPACED}]"), F.greatest(spaced, F.floor(unspaced / 2).cast("int"))).otherwise(spaced)
+
+
+def _passage_hashes(lines: Column, words: Column, min_words: int) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def hashes(a: pa.Array, n: pa.Array) -> pa.Array:
+        out = []
+        for x, y in zip(a, n):
+            held = x.as_py()
+            runs = {array("q", held[i:j]).tobytes() for i, j in passages(held, y.as_py(), min_words)}
+            out.append([xxhash.xxh3_64_intdigest(run) - (1 << 63) for run in runs])
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return hashes(lines, words)
+
+
 def _align(earlier: Column, later: Column, words: Column, min_words: int) -> Column:
     @F.arrow_udf("array<int>")
     def aligned(a: pa.Array, b: pa.Array, n: pa.Array) -> pa.Array:
@@ -164,15 +187,14 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     spark = docs.sparkSession
     lines = F.split("text", "\n", -1)
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    words = lambda x: F.when(F.trim(x) == "", 0).otherwise(F.size(F.split(F.trim(x), r"\s+")))
     held = materialize(
         spark,
-        docs.where("text is not null").select(key.alias("key"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, words).alias("words")),
+        docs.where("text is not null").select(key.alias("key"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, _word_count).alias("words")),
         "lines",
     )
-    rare_lines = held.select("key", F.explode(F.array_distinct(F.filter("lines", lambda h, i: F.get("words", i) >= min_words))).alias("line"))
-    first = rare_lines.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
-    pairs = rare_lines.join(first, "line").where("first < key").select("key", "first").distinct()
+    shared = held.select("key", F.explode(_passage_hashes(F.col("lines"), F.col("words"), min_words)).alias("passage"))
+    first = shared.groupBy("passage").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
+    pairs = shared.join(first, "passage").where("first < key").select("key", "first").distinct()
     pairs = materialize(spark, pairs, "pairs")
 
     # A document that is the first holder for many others is copied once per part of its pairs.

@@ -141,6 +141,14 @@ def test_no_rare_line_of_the_earlier_document_is_left(earlier, later, left):
     assert "".join(chr(h) for j, h in enumerate(b) if j not in gone) == left
 
 
+def test_passages_of_short_lines_and_without_spaces_are_cut(spark):
+    verse = "The gate stood open\n\nA cold wind\nCame from the sea"
+    unspaced = "昨日は海の近くの古い町を歩いて写真を撮りました。"
+    rows = [(1, "One\n" + verse), (2, verse + "\nTwo"), (3, unspaced), (4, "四\n" + unspaced), (5, "A cold wind\nFive")]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs_of(spark, rows)).collect()}
+    assert out == {1: rows[0][1], 2: "Two", 3: unspaced, 4: "四", 5: rows[4][1]}
+
+
 def test_quotations_are_found_and_clean_documents_left(spark):
     rng = random.Random(8)
     items = [(i, " ".join(words(rng, n))) for i, n in enumerate([3, 6, 9, 15, 22, 31, 48, 70, 400])] + [(50, None), (51, ""), (None, "a b c d e f")]
