@@ -1,14 +1,14 @@
 """Benchmark decontamination: documents that quote test items.
 
-Every document is read in windows about as long as the items, each with a 64-bit SimHash of
-its word pairs.  The items' own windows are held in a multi-index: four tables, one per 16-bit
+Every document is read in short windows, each with a 64-bit SimHash of its word pairs.  The items' own windows are held in a multi-index: four tables, one per 16-bit
 block, list under each block value all item windows that differ from it by at most a quarter
 of the radius.  Fingerprints within the radius agree that closely on some block, so a table
 lookup finds every one of them.  Candidates are then verified exactly: the item's five-word
 shingles, weighted by how few items share them, must be found in the passage to 80 %.
 
-An item is indexed at several offsets and documents are read with strides no longer than
-these, so a quotation at any place is compared in perfect alignment.
+An item is indexed at every offset, so a quotation is found by any unchanged run of eight words,
+wherever it begins or ends.  Each changed word costs five shingles, so a quotation that keeps
+80 % of them has such a run, and the radius need not make up for changed words.
 
 Defined results for odd input: NULL and empty texts and items match nothing; an item with
 fewer than five words is a single shingle and must occur whole; repeated items match under
@@ -32,8 +32,8 @@ from dimhistory.llm.simhash_dedup import _BYTE_COUNTS
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
-LONGEST_WINDOW = 240  # a byte-wide counter holds the window's word pairs
-LARGEST_STRIDE = 16
+WINDOW = 6
+LARGEST_STRIDE = 3  # an unchanged run of WINDOW + LARGEST_STRIDE - 1 words holds a whole window
 ITEMS_PER_PASS = 20_000
 CHUNK = 50_000  # words handled at once
 BLOCKS = 4
@@ -76,7 +76,7 @@ class ItemIndex:
     """Item windows by length, with one table per 16-bit block of their fingerprints."""
 
     items: list[tuple[int, list[str]]]
-    radius: int = 11
+    radius: int = 3
 
     def __post_init__(self):
         holders = Counter(s for _, words in self.items for s in set(shingles(words)))
@@ -88,14 +88,15 @@ class ItemIndex:
         flips = np.array([sum(1 << b for b in c) for r in range(near + 1) for c in combinations(range(16), r)], np.uint16)
         self.groups = []
         for length, members in sorted(groups.items()):
-            stride = min(LARGEST_STRIDE, *(len(self.items[k][1]) - length + 1 for k in members), LARGEST_STRIDE)
+            stride = min(LARGEST_STRIDE, *(len(self.items[k][1]) - length + 1 for k in members))
             prints, owner, offset = [], [], []
             for k in members:
                 hashes = word_hashes(self.items[k][1])
                 sums = running_counts(pair_hashes(hashes) if len(hashes) > 1 else hashes)
-                prints.append(window_prints(sums, np.arange(stride), length))
-                owner += [k] * stride
-                offset += range(stride)
+                offsets = range(len(hashes) - length + 1)
+                prints.append(window_prints(sums, np.array(offsets), length))
+                owner += [k] * len(offsets)
+                offset += offsets
             prints = np.concatenate(prints)
             tables = []
             for block in range(BLOCKS):
@@ -109,13 +110,8 @@ class ItemIndex:
 
     @staticmethod
     def window_length(words: int) -> int:
-        """Largest step of a geometric scale that leaves an item room for several offsets."""
-        if words < 8:
-            return words
-        length = 6
-        while (longer := -(-length * 4 // 3)) <= 0.85 * words and longer <= LONGEST_WINDOW:
-            length = longer
-        return length
+        """Items too short for an unchanged run beside a changed word are compared whole."""
+        return words if words < WINDOW + LARGEST_STRIDE - 1 else WINDOW
 
     def candidates(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """(item, word at which it would begin, first word of the window) of all windows within
@@ -208,7 +204,7 @@ def _index(items: tuple, radius: int) -> ItemIndex:
     return _held[items, radius]
 
 
-def quotations(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 11) -> DataFrame:
+def quotations(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 3) -> DataFrame:
     """``(doc_id, text_hash, item_id, first_word, similarity)`` for every quoted item.
 
     Items go to the tasks in blocks of ``ITEMS_PER_PASS``, each compared with all documents.
@@ -227,7 +223,7 @@ def quotations(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, ra
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 11) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 3) -> DataFrame:
     """``docs`` without the documents that quote an item."""
     quoted = quotations(docs, benchmark, threshold, radius).select("doc_id", "text_hash").distinct()
     return docs.join(quoted, docs["doc_id"].eqNullSafe(quoted["doc_id"]) & (F.xxhash64(docs["text"]) == quoted["text_hash"]), "left_anti")

@@ -166,6 +166,24 @@ def test_quotations_are_found_and_clean_documents_left(spark):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_every_quotation_at_the_threshold_is_found():
+    rng = random.Random(10)
+    items = [(i, words(rng, n)) for i, n in enumerate([15, 20, 30, 34, 45, 59, 100, 500, 1000] * 6)]
+    index = decontamination.ItemIndex(items)
+    wanted = 0
+    for i, item in items:
+        for cut in (0, 0.08, 0.15, 0.18):
+            for changes in (0, 1, len(item) // 30, len(item) // 26):
+                quoted = item[int(cut * len(item)) :]
+                for c in range(changes):  # evenly spread, which leaves the shortest unchanged runs
+                    quoted[(c + 1) * len(quoted) // (changes + 1)] = "changed"
+                if index.similarity(i, quoted) >= 0.8:
+                    wanted += 1
+                    text = " ".join(words(rng, rng.randrange(1000, 1100)) + quoted + words(rng, 50))
+                    assert i in {k for k, _, _ in index.matches([text], 0.8)[0]}
+    assert wanted > 300
+
+
 def test_shards_are_even_and_places_gapless(spark, tmp_path):
     rng = random.Random(9)
     rows = [(i, "x" * rng.randrange(3000)) for i in range(3000)] + [(5000, None), (None, "é"), (7, "again")]
