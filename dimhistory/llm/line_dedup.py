@@ -33,7 +33,8 @@ from dimhistory.llm.columns import materialize, temp_name
 
 MIN_WORDS = 5
 PAIRS_PER_TASK = 500
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Thai, Lao, Burmese, Khmer, kana and Han; ranges, since a search by script name is slow.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int, rare: set[int]) -> list[tuple[int, int]]:
