@@ -2,7 +2,7 @@
 
 Each function takes a session and a folder that holds ``documents`` (doc_id, text, ...),
 ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text), and returns one
-DataFrame over all documents.
+DataFrame over all documents.  The last two functions take the rows themselves.
 """
 
 from __future__ import annotations
@@ -12,11 +12,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.llm import decontamination, line_dedup, personal_data, quality_classifier, quality_rules, segmentation, sharding, simhash_dedup, toxicity
+from dimhistory.llm import (
+    conversation_repair,
+    decontamination,
+    line_dedup,
+    periodic_runs,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    segmentation,
+    sharding,
+    simhash_dedup,
+    source_mixing,
+    toxicity,
+)
+from dimhistory.llm.columns import materialize
 from dimhistory.session import new_location
 
 SHARDS = 16
 VOCABULARY_FILE = "piece_bpe_32k.model"
+# Weights of the sources in order of their name, repeated as often as needed.
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +119,44 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     docs = _table(spark, folder, "documents")
     return segmentation.encode_documents(docs, vocabulary())
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from every document, sources weighing 3, 1 and 2 in turn."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"))
+    docs = materialize(spark, docs, "document_sizes")  # the texts are read once
+    sizes = source_mixing.source_sizes(docs)
+    ordered = sorted(sizes, key=lambda source: (source is None, source or ""))
+    weights = {source: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, source in enumerate(ordered)}
+    mix = source_mixing.mix_sources(docs, weights, share=1.5, most=2, sizes=sizes)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired turns of every conversation in ``conversations(conv_id)``."""
+    ids = conversations.select(F.col("conv_id").alias("id")).distinct()
+    found = conversation_repair.repair_conversations(turns)
+    joined = ids.join(found, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    digest = F.sha2(F.coalesce(F.array_join(lines, "\n"), F.lit("")), 256)
+    return joined.select(F.col("id").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest.alias("repaired_sha256"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Number, longest and digest of the periodic runs of every document, and digest of its text without them."""
+    runs = F.col("runs")
+    ranked = F.transform(runs, lambda r: F.struct((-r["length"] / r["period"]).alias("rank"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.transform(runs, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size(runs) > 0, F.lit("\n")).otherwise(""))
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).withColumn("best", F.array_min(ranked))
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
