@@ -75,15 +75,11 @@ def failed_checks(
     spec: HistorySpec,
     run: RunParams,
     checks: tuple[str, ...] = CHECK_NAMES,
-    extra: DataFrame | None = None,
-    found: dict | None = None,
 ) -> list[str]:
     """Names of the checks one run fails, sorted.
 
     The two schemas are compared first (no job); a schema that does not fit fails the run
-    with ``schema:<check>`` names.  The data checks then run as one small job.  ``extra``
-    may add one-row frames of further boolean columns to that job; their values are
-    stored in ``found`` rather than reported as failures.
+    with ``schema:<check>`` names.  The data checks then run as one small job.
     """
     problems = schema_problems(batch.schema, history.schema, spec)
     if problems:
@@ -91,18 +87,44 @@ def failed_checks(
     failed = []
     if "mode" in checks and run.mode is None:
         failed.append("mode")
-    if not set(checks) - {"mode"} and extra is None:
+    if not set(checks) - {"mode"}:
         return failed
     both = batch_flags(batch, spec).unionByName(history_flags(history, spec, run), allowMissingColumns=True)
-    if extra is not None:
-        both = both.unionByName(extra, allowMissingColumns=True)
     flags = _flags_row(both.agg(*[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in both.columns]))
     failed += [name for name, bad in flags.items() if bad and name in checks]
-    if found is not None and extra is not None:
-        found.update({c: flags.get(c, False) for c in extra.columns})
     return sorted(failed)
 
 
+def conflicts(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunParams, failed: list[str], shown: int = 5) -> dict[str, str]:
+    """What made each failed check fail: the latest conflicting date, or the first few keys."""
+    spec = spec.resolve(history.columns)
+    start, end, cur = F.col(spec.start), F.col(spec.end), is_current(spec.end, run.marker)
+    dates = {
+        "run_date": ("latest start", F.max(start)),
+        "open_end": ("latest end", F.max(end)),
+        "stale_end": ("latest closed end", F.max(F.when(~cur, end))),
+    }
+    found = {}
+    asked = [c for c in dates if c in failed]
+    if asked:
+        latest = history.agg(*[dates[c][1].alias(c) for c in asked]).first()
+        found |= {c: f"{dates[c][0]} {latest[c]}" for c in asked}
+    repeated = {
+        "duplicate_key": lambda: duplicate_keys(batch, list(spec.keys)),
+        "duplicate_current": lambda: duplicate_current_keys(history, spec, run.marker),
+    }
+    for check, keys in repeated.items():
+        if check in failed:
+            rows = keys().select(*spec.keys).orderBy(*spec.keys).limit(shown).collect()
+            found[check] = "keys " + ", ".join("/".join(map(str, r)) for r in rows)
+    if "null_key" in failed:
+        without = F.greatest(*[F.col(k).isNull() for k in spec.keys], F.lit(False))
+        found["null_key"] = f"{batch.filter(without).count()} rows without {' or '.join(spec.keys)}"
+    if "mode" in failed:
+        found["mode"] = repr(run.raw_mode)
+    return found
+
+
 def normalized_mode(col: str = "load_mode"):
     folded = F.lower(F.trim(F.col(col)))
     return F.when(folded.isin("full", "delta"), folded)

@@ -13,11 +13,9 @@ versions.  Per batch key, with ``d`` the run date and ``m`` the open-end marker:
 A full run also closes the current versions of keys missing from the batch.  Everything
 else passes through untouched.
 
-The plan uses a single join.  The history is split into *live* rows (current, or a
-tombstone dated ``d``) and *frozen* rows; only the live rows are shuffled, joined to the
-batch with one full outer join on the keys, classified with one ``CASE`` chain and
-emitted as one or two versions per joined row.  The frozen rows are appended without a
-shuffle.
+Closed versions are appended without a shuffle.  The current versions meet the batch in one left
+join, which needs no shuffle of the history where the batch is small.  Batch keys without a
+current version come from an anti join that reads only the keys of the history.
 """
 
 from __future__ import annotations
@@ -80,88 +78,56 @@ def classify(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunPa
     m = date_lit(run.marker)
     d_1 = date_lit(run.day_before)
 
-    frozen = history.filter(frozen_predicate(spec, run)).select(*cols, F.lit(None).cast("string").alias(CHANGE))
-
-    # One window per key over the live rows: current rows sort first, so the first row
-    # tells whether the key has a current version, and row 1 is the tombstone to reopen.
-    orderable = [c for c in tracked if not has_map(history.schema[c].dataType)]
-    ranked = Window.partitionBy(*keys).orderBy(F.col("_cur").desc(), *[F.col(c).asc_nulls_first() for c in orderable])
-    current = history.filter(live_predicate(spec, run))
-    kept = frozen
-    if not run.is_full:
-        # A delta leaves keys outside the batch alone, so their rows need no shuffle: the keys
-        # of the (small) batch go to the history.
-        touched = batch.select(*[F.col(c).alias(k) for k in keys for c in batch.columns if c.lower() == k.lower()])
-        rest = current.join(touched, keys, "left_anti").select(*cols, F.lit(None).cast("string").alias(CHANGE))
-        current, kept = current.join(touched, keys, "left_semi"), frozen.unionByName(rest)
-    live = (
-        current
-        .withColumn("_cur", is_current(spec.end, run.marker))
-        .withColumn("_has_cur", F.first("_cur").over(ranked))
-        .withColumn("_rn", F.row_number().over(ranked))
-        .select(
-            *keys,
-            *[F.col(c).alias(_H + c) for c in cols if c not in keys],
-            "_cur",
-            "_has_cur",
-            "_rn",
-            F.lit(True).alias("_h"),
-        )
-    )
     src_cols = {c.lower(): c for c in batch.columns}
     src = batch.select(
         *[F.col(src_cols[k.lower()]).alias(k) for k in keys],
         *[F.col(src_cols[c.lower()]).cast(history.schema[c].dataType).alias(_S + c) for c in tracked],
         F.lit(True).alias("_s"),
     )
-    joined = src.join(live, on=keys, how="full_outer")
+    cur = is_current(spec.end, run.marker)
+    held = [*keys, *[F.col(c).alias(_H + c) for c in cols if c not in keys]]
 
-    s_present = F.col("_s").isNotNull()
-    h_present = F.col("_h").isNotNull()
-    same = values_struct(joined, tracked, _S).eqNullSafe(values_struct(joined, tracked, _H))
-    started_today = F.col(_H + start).eqNullSafe(d)
-
-    def row(values_from: str, start_c: Column, end_c: Column, flag_c: Column | None, change: str | None) -> Column:
-        fields = []
-        for c in cols:
-            if c in keys:
-                fields.append(F.col(c).alias(c))
-            elif c == start:
-                fields.append(start_c.alias(c))
-            elif c == end:
-                fields.append(end_c.alias(c))
-            elif flag and c == flag:
-                fields.append(flag_c.alias(c))
-            else:
-                fields.append(F.col(values_from + c).alias(c))
-        fields.append(F.lit(change).cast("string").alias(CHANGE))
-        return F.struct(*fields)
-
-    flag_type = history.schema[flag].dataType if flag else None
+    def row(values_from: str, start_c: Column, end_c: Column, flag_c: Column | None, change: str | None | Column) -> Column:
+        given = {start: start_c, end: end_c, flag: flag_c}
+        fields = [F.col(c) if c in keys else given[c].alias(c) if c in given else F.col(values_from + c).alias(c) for c in cols]
+        return F.struct(*fields, (change if isinstance(change, Column) else F.lit(change).cast("string")).alias(CHANGE))
 
     def flag_lit(v):
-        return F.lit(v).cast(flag_type) if flag else None
-
-    old_as_is = row(_H, F.col(_H + start), F.col(_H + end), F.col(_H + flag) if flag else None, None)
-
-    def new_version(kind: str) -> Column:
-        return row(_S, d, m, flag_lit("Y"), kind)
+        return F.lit(v).cast(history.schema[flag].dataType) if flag else None
 
     def closed_old(kind: str) -> Column:
         return row(_H, F.col(_H + start), d_1, flag_lit("N"), kind)
 
-    cur, has_cur, first = F.col("_cur"), F.col("_has_cur"), F.col("_rn") == 1
-    emitted = (
-        F.when(s_present & ~h_present, F.array(new_version(INSERT)))
-        .when(s_present & cur & same, F.array(old_as_is))
-        .when(s_present & cur & started_today, F.array(new_version(OVERWRITE)))
-        .when(s_present & cur, F.array(closed_old(CLOSE), new_version(INSERT)))
-        .when(s_present & ~has_cur & first, F.array(new_version(REOPEN)))
-        .when(~s_present & cur & F.lit(run.is_full), F.array(closed_old(DELETE)))
-        .otherwise(F.array(old_as_is))
+    def new_version(kind: str | Column) -> Column:
+        return row(_S, d, m, flag_lit("Y"), kind)
+
+    as_it_was = row(_H, F.col(_H + start), F.col(_H + end), F.col(_H + flag) if flag else None, None)
+    joined = history.filter(cur).select(*held).join(src, keys, "left")
+    staged = F.col("_s").isNotNull()
+    same = values_struct(joined, tracked, _S).eqNullSafe(values_struct(joined, tracked, _H))
+    current = joined.select(
+        F.inline(
+            F.when(~staged, F.array(closed_old(DELETE) if run.is_full else as_it_was))
+            .when(same, F.array(as_it_was))
+            .when(F.col(_H + start).eqNullSafe(d), F.array(new_version(OVERWRITE)))
+            .otherwise(F.array(closed_old(CLOSE), new_version(INSERT)))
+        )
     )
-    changed = joined.select(F.inline(emitted)).hint("rebalance")  # few rows; without this, many small files
-    return changed.unionByName(kept)
+
+    # Keys that are new or come back: the first tombstone of the run date, if any, is reopened.
+    orderable = [F.col(_H + c).asc_nulls_first() for c in tracked if not has_map(history.schema[c].dataType)]
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*(orderable or [F.lit(1)]))) == 1
+    tombstones = history.filter((F.col(start) == d) & (F.col(end) == d_1) & ~cur).select(*held).withColumn("_first", first)
+    opened = src.join(history.filter(cur).select(*keys), keys, "left_anti").join(tombstones, keys, "full_outer")
+    opened = opened.select(
+        F.when(F.col("_s").isNotNull() & F.coalesce("_first", F.lit(True)), new_version(F.when(F.col("_first"), REOPEN).otherwise(INSERT)))
+        .otherwise(as_it_was)
+        .alias("_row")
+    ).select("_row.*")
+
+    frozen = history.filter(frozen_predicate(spec, run)).select(*cols, F.lit(None).cast("string").alias(CHANGE))
+    changed = current.unionByName(opened).hint("rebalance")  # few rows; without this, many small files
+    return changed.unionByName(frozen)
 
 
 def apply_run(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunParams) -> DataFrame:

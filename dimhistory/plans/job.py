@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.operators.checks import failed_checks
+from dimhistory.operators.checks import conflicts, failed_checks
 from dimhistory.operators.versioning import CHANGE, INSERT, UPDATES, classify
 from dimhistory.session import new_location
+from dimhistory.sources.tables import publish
 from dimhistory.spec import CHECK_NAMES, HistorySpec, RunParams
 
 
@@ -57,6 +58,12 @@ def write_classified(classified: DataFrame, path: str) -> tuple[int, int]:
     return int(metrics.get("inserted", 0) or 0), int(metrics.get("updated", 0) or 0)
 
 
+def rejection(history: DataFrame, batch: DataFrame, spec: HistorySpec, run: RunParams, failed: list[str]) -> str:
+    """A message that names each failed check with the dates or keys in conflict."""
+    found = {} if failed[0].startswith("schema:") else conflicts(history, batch, spec, run, failed)
+    return "rejected: " + ", ".join(f"{check} ({found[check]})" if check in found else check for check in failed)
+
+
 def load(
     history: DataFrame,
     batch: DataFrame,
@@ -72,7 +79,7 @@ def load(
     try:
         failed = failed_checks(history, batch, spec, run, checks)
         if failed:
-            return LoadResult(-1, "rejected: " + ", ".join(failed), run.run_date, run_id=run.run_id)
+            return LoadResult(-1, rejection(history, batch, spec, run, failed), run.run_date, run_id=run.run_id)
         target = path or new_location(history.sparkSession, "history")
         inserted, updated = write_classified(classify(history, batch, spec, run), target)
         return LoadResult(
@@ -90,7 +97,7 @@ def load(
 
 def load_tables(
     spark: SparkSession,
-    source_table: str,
+    source: str | DataFrame,
     history_table: str,
     spec: HistorySpec,
     mode: str,
@@ -98,9 +105,18 @@ def load_tables(
     marker=_dt.date(9999, 12, 31),
     path: str | None = None,
 ) -> LoadResult:
-    """Load a staging table into a history table, both given by catalog name."""
+    """Load a staging table into the history table of that name.
+
+    The new history is written to a new folder, and then the table is pointed at it, so the next
+    call, and every reader, finds it under the same name.  A rejected or failed call leaves the
+    table as it was.
+    """
     run = RunParams.of(run_date, marker, mode)
-    return load(spark.table(history_table), spark.table(source_table), spec, run, path)
+    batch = spark.table(source) if isinstance(source, str) else source
+    result = load(spark.table(history_table), batch, spec, run, path)
+    if result.applied:
+        publish(spark, history_table, result.history_path)
+    return result
 
 
 def history_after(spark: SparkSession, history: DataFrame, result: LoadResult) -> DataFrame:

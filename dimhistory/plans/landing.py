@@ -1,9 +1,9 @@
 """Landing jobs: CSV lines to staging, file inventory, seeding and the daily land-and-load.
 
-The staging table is a Parquet folder whose rows carry their ``file_name``; a second
-folder lists failed files with their first bad line.  Before landing, files already present
-in either are removed from the input, so each file lands at most once; each landing is one
-appending write, committed by Spark's file commit protocol as a whole.
+Each landing writes a folder of its own: a list of failed files with their first bad line, then
+the rows of the others, which carry their ``file_name``.  The landing counts once Spark has marked
+the rows complete, so one that stops half-way leaves nothing behind and lands again.  Files that an
+earlier landing has are removed from the input, so each file lands at most once.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimhistory.plans.store import VersionedHistory
-from dimhistory.session import new_location, path_exists
+from dimhistory.plans.replay import replay
+from dimhistory.plans.run_log import LoadedHistory
+from dimhistory.session import list_names, new_location, path_exists
 from dimhistory.sources import landing as ld
-from dimhistory.sources.tables import earliest_run, read_table, table_path
+from dimhistory.sources.tables import earliest_run, read_table, rows_by_run, table_path
 from dimhistory.spec import STORE_SPEC, RunParams
 
 STAGING_SCHEMA = T.StructType(
@@ -34,24 +35,21 @@ FAILED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.Stru
 
 
 class StagingArea:
-    """A staging table and its failed-file list, below one folder."""
+    """Staging rows and failed files of every landing, below one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.staging_path = f"{self.root}/staging"
-        self.failed_path = f"{self.root}/failed_files"
+        self.landings = f"{root.rstrip('/')}/landings"
 
-    def create_if_missing(self) -> None:
-        for path, schema in ((self.staging_path, STAGING_SCHEMA), (self.failed_path, FAILED_SCHEMA)):
-            if not path_exists(self.spark, path):
-                self.spark.createDataFrame([], schema).write.parquet(path)
+    def _read(self, part: str, schema: T.StructType) -> DataFrame:
+        complete = [f"{self.landings}/{n}" for n in list_names(self.spark, self.landings) if path_exists(self.spark, f"{self.landings}/{n}/rows/_SUCCESS")]
+        return self.spark.read.schema(schema).parquet(*[f"{n}/{part}" for n in complete]) if complete else self.spark.createDataFrame([], schema)
 
     def staging(self) -> DataFrame:
-        return self.spark.read.schema(STAGING_SCHEMA).parquet(self.staging_path)
+        return self._read("rows", STAGING_SCHEMA)
 
     def failed(self) -> DataFrame:
-        return self.spark.read.schema(FAILED_SCHEMA).parquet(self.failed_path)
+        return self._read("failed", FAILED_SCHEMA)
 
     def seen_files(self) -> DataFrame:
         return self.staging().select("file_name").union(self.failed().select("file_name")).distinct()
@@ -63,17 +61,14 @@ class StagingArea:
         one to list the failed files, one to land the rest.  The list is a table, not a
         collected one, since it grows with the input.
         """
-        self.create_if_missing()
         fresh = lines.join(self.seen_files(), "file_name", "left_anti")
-        parsed = f"{self.root}/parsed/{uuid.uuid4().hex}"
-        ld.typed_lines(fresh).write.parquet(parsed)
-        typed = self.spark.read.parquet(parsed)
-        failed_part = f"{self.root}/parsed/{uuid.uuid4().hex}"
-        ld.failed_files(typed).select("file_name", F.col("first_bad_line").cast("int")).write.parquet(failed_part)
-        failed = self.spark.read.schema(FAILED_SCHEMA).parquet(failed_part)
+        landing = f"{self.landings}/{uuid.uuid4().hex}"
+        ld.typed_lines(fresh).write.parquet(f"{landing}/parsed")
+        typed = self.spark.read.parquet(f"{landing}/parsed")
+        ld.failed_files(typed).select("file_name", F.col("first_bad_line").cast("int")).write.parquet(f"{landing}/failed")
+        failed = self.spark.read.schema(FAILED_SCHEMA).parquet(f"{landing}/failed")
         rows = typed.join(failed.select("file_name"), "file_name", "left_anti")
-        rows.select(*STAGING_SCHEMA.fieldNames()).write.mode("append").parquet(self.staging_path)
-        failed.write.mode("append").parquet(self.failed_path)
+        rows.select(*STAGING_SCHEMA.fieldNames()).write.parquet(f"{landing}/rows")
         return failed.count()
 
 
@@ -118,39 +113,31 @@ def seed_history_append(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_and_load(spark: SparkSession, lines: DataFrame, history_path: str, root: str,
-                  marker: _dt.date | None = _dt.date(9999, 12, 31)) -> VersionedHistory:
+                  marker: _dt.date | None = _dt.date(9999, 12, 31)) -> LoadedHistory:
     """The daily job: land each file, then load it as a run dated and typed by its path.
 
     Files are taken in order of their landing date, then name; each landed file becomes one
-    run applied to the history left by the previous one, through a versioned history whose
-    ledger, kept by full file name, lets a restarted job skip files already loaded.  A file that failed landing, or
-    whose run is rejected, changes nothing.
+    run applied to the history left by the previous one.  The run list, kept by full file name,
+    lets a restarted job skip files already loaded.  A file that failed landing, has no date in
+    its path, or whose run is rejected changes nothing.
     """
     area = StagingArea(spark, f"{root}/landing")
     area.land(lines)
     files = (
-        ld.inventory(lines).select("file_name", "landed_on", "kind")
+        ld.inventory(lines).where("landed_on is not null").select("file_name", "landed_on", "kind")
         .join(area.failed().select("file_name"), "file_name", "left_anti")
         .orderBy("landed_on", "file_name")
-        .collect()
+        .collect()  # one row per file
     )
-    store = VersionedHistory(spark, f"{root}/history", history_path)
-    done = store.finished_runs()
-    for f in files:
-        run_id = f["file_name"]
-        if run_id in done:
-            continue
-        run = RunParams.of(f["landed_on"], marker, f["kind"], run_id)
-        batch = area.staging().filter(F.col("file_name") == f["file_name"]).select("store_id", "location", "value")
-        store.apply(batch, STORE_SPEC, run)
-    return store
+    runs = [RunParams.of(f["landed_on"], marker, f["kind"], f["file_name"]) for f in files]
+    staged = area.staging().select("store_id", "location", "value", F.col("file_name").alias("run_id"))
+    return replay(LoadedHistory(spark, f"{root}/history", history_path), rows_by_run(spark, staged), runs, STORE_SPEC)
 
 
 def land_and_load_files(spark: SparkSession, base: str) -> DataFrame:
     """Land the landed CSV files and load each into the store history in date order."""
     root = new_location(spark, "daily")
-    store = land_and_load(spark, read_table(spark, base, "store_landing"), table_path(base, "store_history"), root)
-    return store.current()
+    return land_and_load(spark, read_table(spark, base, "store_landing"), table_path(base, "store_history"), root).current()
 
 
 _SPLIT = r"""

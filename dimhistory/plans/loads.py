@@ -7,11 +7,14 @@ the resulting history as a DataFrame read back from where the job wrote it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from dimhistory.plans.job import history_after, load
-from dimhistory.sources.tables import batch_of, earliest_run, read_table
+from dimhistory.functions.predicates import OPEN_END, date_lit
+from dimhistory.plans.job import history_after, load, load_tables
+from dimhistory.sources.tables import batch_of, create_history_table, earliest_run, read_table, rows_by_run, runs_in_order
 from dimhistory.spec import ASSORTMENT_SPEC, DELTA, FULL, STORE_SPEC, HistorySpec, RunParams
 
 STORES = "stores"
@@ -65,29 +68,48 @@ def history_diff_after_delta(spark: SparkSession, base: str) -> DataFrame:
     return history_diff(read_table(spark, base, "store_history"), delta_load(spark, base))
 
 
-def empty_history(spark: SparkSession, staging_schema: T.StructType, spec: HistorySpec = STORE_SPEC) -> DataFrame:
-    """An empty history: the staging columns plus the start, end and flag columns."""
-    fields = [f for f in staging_schema.fields if f.name != "run_id"]
-    fields += [T.StructField(spec.start, T.DateType()), T.StructField(spec.end, T.DateType())]
-    if spec.flag:
-        fields.append(T.StructField(spec.flag, T.StringType()))
-    return spark.createDataFrame([], T.StructType(fields))
+def new_table_name(stem: str) -> str:
+    """A table name that no other job uses."""
+    return f"{stem}_{uuid.uuid4().hex[:12]}"
 
 
 def initial_load(spark: SparkSession, base: str) -> DataFrame:
-    """First load of the store dimension: the earliest full run into an empty history.
+    """First load of the store dimension: the earliest full run into a newly created table.
 
-    The history starts as the staging columns plus the audit columns; a batch with a NULL
-    or repeated key is rejected before anything is written, leaving the history empty.
+    The table has the staging columns plus the audit columns; a batch with a NULL or repeated key
+    is rejected before anything is written, leaving it empty.
     """
-    runs = read_table(spark, base, "load_runs")
-    run = earliest_run(runs, STORES, FULL)
-    batches = read_table(spark, base, "store_batches")
-    history = empty_history(spark, batches.schema)
-    result = load(history, batch_of(batches, run.run_id), STORE_SPEC, run)
-    return history_after(spark, history, result)
+    run = earliest_run(read_table(spark, base, "load_runs"), STORES, FULL)
+    batch = batch_of(read_table(spark, base, "store_batches"), run.run_id)
+    table = new_table_name("store_history")
+    create_history_table(spark, table, batch.schema, STORE_SPEC)
+    result = load_tables(spark, batch, table, STORE_SPEC, run.mode, run.run_date, run.marker)
+    if not result.applied and not result.rejected:
+        raise RuntimeError(result.message)
+    return spark.table(table)
 
 
+def build_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """The store dimension built under a table name, from its creation through every run.
+
+    One row per run: its outcome, how many rows and open versions the table then has, and the
+    latest start in it if that lies after the run date.
+    """
+    table = new_table_name("store_dimension")
+    batches = read_table(spark, base, "store_batches")
+    create_history_table(spark, table, batches.drop("run_id").schema, STORE_SPEC)
+    staged = rows_by_run(spark, batches)
+    is_open = F.col("end_date").isNull() | (F.col("end_date") == date_lit(OPEN_END))
+    report = []
+    for run in runs_in_order(read_table(spark, base, "load_runs"), STORES):
+        result = load_tables(spark, batch_of(staged, run.run_id), table, STORE_SPEC, run.raw_mode, run.run_date, run.marker)
+        if not result.applied and not result.rejected:
+            raise RuntimeError(result.message)
+        state = spark.table(table).agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_open).alias("open"), F.max("start_date").alias("latest")).first()
+        late = state["latest"] if state["latest"] and state["latest"] > run.run_date else None
+        report.append((run.run_id, result.return_code, state["rows"], state["open"], late, result.message))
+    return spark.createDataFrame(report, "run_id bigint, return_code int, all_rows bigint, open_rows bigint, conflict_start date, message string")
+
 
 def run_ctes_sql(run_select: str, history_select: str = "SELECT * FROM store_history", checks=None) -> str:
     """Common table expressions (DuckDB dialect) describing one store run against a history.

@@ -17,64 +17,45 @@ from dimhistory.plans.job import LoadResult, load
 from dimhistory.plans.changes import CHANGE_COUNTS_SQL
 from dimhistory.plans.checks import LOAD_PREFLIGHT_SQL
 from dimhistory.plans.loads import run_applied_sql
-from dimhistory.plans.store import VersionedHistory
+from dimhistory.plans.run_log import LoadedHistory
 from dimhistory.session import new_location
-from dimhistory.sources.tables import batch_of, read_table, runs_in_order, table_path
+from dimhistory.sources.tables import batch_of, read_table, rows_by_run, runs_in_order, table_path
 from dimhistory.spec import ASSORTMENT_SPEC, STORE_SPEC, HistorySpec, RunParams
 
 SAME_DAY = _dt.date(2024, 3, 5)
 
 
-def replay(
-    spark: SparkSession,
-    store: VersionedHistory,
-    batches: DataFrame,
-    runs: list[RunParams],
-    spec: HistorySpec,
-    stop_after: int | None = None,
-) -> VersionedHistory:
+def replay(history: LoadedHistory, batches: DataFrame, runs: list[RunParams], spec: HistorySpec, stop_after: int | None = None) -> LoadedHistory:
     """Apply runs in order, each to the history left by the previous one.
 
-    Runs already in the ledger are skipped, so calling again after a stop resumes after
-    the last finished run.  ``stop_after`` ends the call after that many new runs.  Each
-    run rewrites only the live part of the history (see :class:`VersionedHistory`).
+    Finished runs are skipped, so calling again after a stop resumes after the last one.
+    ``stop_after`` ends the call after that many new runs.
     """
-    done = store.finished_runs()
-    applied_now = 0
-    for run in runs:
-        if run.run_id in done:
-            continue
-        if stop_after is not None and applied_now >= stop_after:
-            break
-        store.apply(batch_of(batches, run.run_id), spec, run)
-        applied_now += 1
-    return store
-
-
-def _store_replay(spark: SparkSession, base: str, target: str, spec: HistorySpec, keep=None) -> DataFrame:
-    history_name = "store_history" if target == "stores" else f"{target}_history"
-    batch_name = "store_batches" if target == "stores" else f"{target}_batches"
-    runs = runs_in_order(read_table(spark, base, "load_runs"), target)
-    if keep is not None:
-        runs = [r for r in runs if keep(r)]
-    store = VersionedHistory(spark, new_location(spark, f"{target}_replay"), table_path(base, history_name))
-    replay(spark, store, read_table(spark, base, batch_name), runs, spec)
-    return store.current()
+    for run in [r for r in runs if not history.is_finished(r.run_id)][:stop_after]:
+        history.apply(batch_of(batches, run.run_id), spec, run)
+    return history
+
+
+def _replayed(spark: SparkSession, base: str, target: str, spec: HistorySpec, keep=None) -> LoadedHistory:
+    name = "store" if target == "stores" else target
+    runs = [r for r in runs_in_order(read_table(spark, base, "load_runs"), target) if keep is None or keep(r)]
+    history = LoadedHistory(spark, new_location(spark, f"{target}_replay"), table_path(base, f"{name}_history"))
+    return replay(history, rows_by_run(spark, read_table(spark, base, f"{name}_batches")), runs, spec)
 
 
 def replay_store_runs(spark: SparkSession, base: str) -> DataFrame:
     """The store history after every stores run in submission order (bad runs rejected)."""
-    return _store_replay(spark, base, "stores", STORE_SPEC)
+    return _replayed(spark, base, "stores", STORE_SPEC).current()
 
 
 def replay_assortment_runs(spark: SparkSession, base: str) -> DataFrame:
     """The assortment history after every assortment run in submission order."""
-    return _store_replay(spark, base, "assortment", ASSORTMENT_SPEC)
+    return _replayed(spark, base, "assortment", ASSORTMENT_SPEC).current()
 
 
 def same_day_rerun(spark: SparkSession, base: str) -> DataFrame:
     """The store history after every stores run dated 2024-03-05, in submission order."""
-    return _store_replay(spark, base, "stores", STORE_SPEC, keep=lambda r: r.run_date == SAME_DAY)
+    return _replayed(spark, base, "stores", STORE_SPEC, keep=lambda r: r.run_date == SAME_DAY).current()
 
 
 def rollback_last_run(spark: SparkSession, base: str) -> DataFrame:
@@ -82,11 +63,9 @@ def rollback_last_run(spark: SparkSession, base: str) -> DataFrame:
 
     The result is the history as it stood before the undone run; its folder is untouched.
     """
-    runs = runs_in_order(read_table(spark, base, "load_runs"), "stores")
-    store = VersionedHistory(spark, new_location(spark, "rollback"), table_path(base, "store_history"))
-    replay(spark, store, read_table(spark, base, "store_batches"), runs, STORE_SPEC)
-    store.rollback()
-    return store.current()
+    history = _replayed(spark, base, "stores", STORE_SPEC)
+    history.rollback()
+    return history.current()
 
 
 STATUS_SCHEMA = T.StructType(
@@ -123,7 +102,7 @@ def load_runs_by_name(
     from dimhistory.functions.predicates import is_current, is_tombstone
 
     history = spark.table(history_table)
-    batches = spark.table(source_table)
+    batches = rows_by_run(spark, spark.table(source_table))
     spec = spec.resolve(history.columns)
     outcomes = {r["run_id"]: list(r["failed"]) for r in runs_preflight(history, batches, runs, spec).collect()}
     params = {r.run_id: r for r in (RunParams.of(x["run_date"], x["end_marker"], x["load_mode"], x["run_id"]) for x in runs.collect())}

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dimhistory.spec import RunParams
+from dimhistory.session import new_location
+from dimhistory.spec import HistorySpec, RunParams
 
 
 def table_path(base: str, name: str) -> str:
@@ -59,18 +61,36 @@ def batch_of(batches: DataFrame, run_id: int) -> DataFrame:
     return batches.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
 
 
-def create_tables(spark: SparkSession, staging_table: str, history_table: str, staging_schema, spec) -> None:
-    """Create a Parquet staging table and its history table, each only if missing.
+def rows_by_run(spark: SparkSession, batches: DataFrame, key: str = "run_id") -> DataFrame:
+    """Staged rows written once, in a folder per run, so that each run reads its own rows only."""
+    path = new_location(spark, "rows_by_run")
+    batches.hint("rebalance", key).write.partitionBy(key).parquet(path)
+    return spark.read.schema(batches.schema).parquet(path)
 
-    The history table has the staging columns plus the start and end dates and, when the
-    spec names one, the active flag.
-    """
-    from pyspark.sql import types as T
 
+def history_schema(staging_schema: T.StructType, spec: HistorySpec) -> T.StructType:
+    """The staging columns plus the start and end dates and, if the spec names one, the active flag."""
+    fields = [*staging_schema.fields, T.StructField(spec.start, T.DateType()), T.StructField(spec.end, T.DateType())]
+    return T.StructType(fields + ([T.StructField(spec.flag, T.StringType())] if spec.flag else []))
+
+
+def create_history_table(spark: SparkSession, name: str, staging_schema: T.StructType, spec: HistorySpec) -> None:
+    """Create an empty history table of this name in a folder of its own, if there is none."""
+    if not spark.catalog.tableExists(name):
+        path, schema = new_location(spark, "history"), history_schema(staging_schema, spec)
+        spark.createDataFrame([], schema).write.parquet(path)
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
+def create_tables(spark: SparkSession, staging_table: str, history_table: str, staging_schema: T.StructType, spec: HistorySpec) -> None:
+    """Create a Parquet staging table and its history table, each only if missing."""
     if not spark.catalog.tableExists(staging_table):
         spark.createDataFrame([], staging_schema).write.format("parquet").saveAsTable(staging_table)
-    if not spark.catalog.tableExists(history_table):
-        fields = list(staging_schema.fields) + [T.StructField(spec.start, T.DateType()), T.StructField(spec.end, T.DateType())]
-        if spec.flag:
-            fields.append(T.StructField(spec.flag, T.StringType()))
-        spark.createDataFrame([], T.StructType(fields)).write.format("parquet").saveAsTable(history_table)
+    create_history_table(spark, history_table, staging_schema, spec)
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Point a table at another folder.  The catalog changes in one step, so readers see the old
+    rows or the new ones."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)

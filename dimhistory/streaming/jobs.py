@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dimhistory.plans.landing import StagingArea
 from dimhistory.plans.receipts import RECEIPT_KEY, enrich_receipts
 from dimhistory.plans.replay import replay
-from dimhistory.plans.store import VersionedHistory
+from dimhistory.plans.run_log import LoadedHistory
 from dimhistory.session import list_names, new_location, path_exists, read_text, write_text
 from dimhistory.sources.tables import read_table, runs_in_order, table_path
 from dimhistory.spec import STORE_SPEC
@@ -49,12 +50,14 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(stream_path(spark, path))
 
 
-def write_attempt(df: DataFrame, root: str, batch_id: int) -> None:
+def write_attempt(df: DataFrame, root: str, batch_id: int, by: str | None = None) -> None:
     """Write one micro-batch's output to a new attempt folder of that batch.
 
     A micro-batch replayed after a failure writes a second attempt beside the first; no
-    folder is ever replaced.  Readers take one committed attempt per batch."""
-    df.write.parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+    folder is ever replaced.  Readers take one committed attempt per batch.  ``by`` splits
+    the attempt into a folder per value of a column."""
+    writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+    writer.parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def committed_attempts(spark: SparkSession, root: str) -> list[str]:
@@ -76,6 +79,12 @@ def read_attempts(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_runs(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Attempts that are split by run, so that a filter on ``run_id`` reads only its folders."""
+    parts = [spark.read.schema(schema).parquet(path) for path in committed_attempts(spark, root)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
 def _use_disk_state(spark: SparkSession) -> None:
     """Keep large streaming state (one entry per receipt id) in RocksDB on local disk
     rather than in executor memory, unless the session already chose a provider."""
@@ -174,7 +183,6 @@ def run_landing_stream(spark: SparkSession, source: str, root: str, max_files: i
     it has landed are kept for :func:`late_lines`.
     """
     area = StagingArea(spark, f"{root}/area")
-    area.create_if_missing()
     drains = len(list_names(spark, f"{root}/drained"))
     pending = f"{root}/pending/{drains}"
     schema = spark.read.parquet(source).schema
@@ -223,38 +231,34 @@ def _latest_note(spark: SparkSession, folder: str) -> str | None:
 def run_runs_stream(spark: SparkSession, source: str, runs_table: DataFrame, history_path: str, root: str, max_files: int | None = None) -> DataFrame:
     """Apply store runs as their staged rows arrive as a stream.
 
-    Arrived rows are kept in a pending folder, one sub-folder per micro-batch.  A run counts
-    as complete once rows of a later run have arrived, or when the stream has drained; no run
-    later than the latest one that has arrived is applied.  Complete runs are applied in order
-    through the versioned history, whose ledger makes each run apply at most once across
-    restarts.  If rows arrive for a run already applied, the history goes back to the version
-    before it and is replayed from there.
+    Each micro-batch writes its rows in a folder per run, and how many it has of each.  A run
+    counts as complete once rows of a later run have arrived, or when the stream has drained; no
+    run later than the latest one that has arrived is applied.  Complete runs are applied in
+    order, each at most once across restarts.  If rows arrive for a run already applied, the
+    history goes back to the version before it and is replayed from there.
     """
-    pending = f"{root}/pending"
-    store = VersionedHistory(spark, f"{root}/history", history_path)
+    history = LoadedHistory(spark, f"{root}/history", history_path)
     runs = runs_in_order(runs_table, "stores")
-
-    source_schema = spark.read.parquet(source).schema
-
-    def staged() -> DataFrame:
-        return read_attempts(spark, pending, source_schema)
+    schema = spark.read.parquet(source).schema
 
     def apply_arrived(drained: bool) -> None:
-        counts = {r.run_id: r["count"] for r in staged().groupBy("run_id").count().collect()}  # one row per run
+        arrived = read_attempts(spark, f"{root}/counts", "run_id bigint, rows bigint")
+        counts = {r.run_id: r["rows"] for r in arrived.groupBy("run_id").agg(F.sum("rows").alias("rows")).collect()}  # one row per run
         last = max((k for k in counts if k is not None), default=None)
         if last is None:
             return
         due = [r for r in runs if r.run_id < last or (drained and r.run_id == last)]
-        done, applied_with = store.finished_runs(), json.loads(_latest_note(spark, f"{root}/applied") or "{}")
-        changed = next((r.run_id for r in due if r.run_id in done and applied_with.get(str(r.run_id), 0) != counts.get(r.run_id, 0)), None)
+        applied_with = json.loads(_latest_note(spark, f"{root}/applied") or "{}")
+        changed = next((r.run_id for r in due if history.is_finished(r.run_id) and applied_with.get(str(r.run_id), 0) != counts.get(r.run_id, 0)), None)
         if changed is not None:
-            store.undo_from(changed)
-        # Noted first: should the replay stop half-way, the runs it missed are not in the ledger.
+            history.undo_from(changed)
+        # Noted first: should the replay stop half-way, the runs it missed are not in the run list.
         _note(spark, f"{root}/applied", json.dumps({str(r.run_id): counts.get(r.run_id, 0) for r in due}))
-        replay(spark, store, staged(), due, STORE_SPEC)
+        replay(history, read_runs(spark, f"{root}/pending", schema), due, STORE_SPEC)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        write_attempt(df, pending, batch_id)
+        write_attempt(df, f"{root}/pending", batch_id, by="run_id")
+        write_attempt(df.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")), f"{root}/counts", batch_id)
         apply_arrived(drained=False)
 
     query = (
@@ -266,7 +270,7 @@ def run_runs_stream(spark: SparkSession, source: str, runs_table: DataFrame, his
     )
     query.awaitTermination()
     apply_arrived(drained=True)
-    return store.current()
+    return history.current()
 
 
 def stream_store_runs(spark: SparkSession, base: str) -> DataFrame:

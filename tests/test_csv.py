@@ -189,9 +189,9 @@ def test_daily_job_resumes_without_reloading(spark, tmp_path):
     later = "landing/stores/2025-01-09/stores_delta_20250109_2.csv"
     day1 = [(first, 1, "h"), (first, 2, "A,a,1")]
     store = land_and_load(spark, lines(spark, day1), initial, str(tmp_path / "job"))
-    assert [e["return_code"] for e in store.entries()] == [0]
+    assert [r.return_code for r in store.runs()] == [0]
     store = land_and_load(spark, lines(spark, day1 + [(later, 1, "h"), (later, 2, "B,b,2")]), initial, str(tmp_path / "job"))
-    assert [e["return_code"] for e in store.entries()] == [0, 0]
+    assert [r.return_code for r in store.runs()] == [0, 0]
     assert {(r.store_id, r.start_date, r.end_date) for r in store.current().collect()} == {
         ("A", dt.date(2025, 1, 2), OPEN),
         ("B", dt.date(2025, 1, 9), OPEN),

@@ -2,9 +2,10 @@
 
 import pytest
 from helpers import D, OPEN, as_set, hist, stage
+from dimhistory.plans import job
 from dimhistory.plans.job import history_after, load
 from dimhistory.plans.replay import replay
-from dimhistory.plans.store import VersionedHistory
+from dimhistory.plans.run_log import LoadedHistory
 from dimhistory.spec import STORE_SPEC, RunParams
 
 
@@ -33,26 +34,27 @@ RUNS = [
 def start(spark, tmp_path, name):
     initial = str(tmp_path / f"{name}-initial")
     hist(spark, []).write.parquet(initial)
-    return VersionedHistory(spark, str(tmp_path / name), initial)
+    return LoadedHistory(spark, str(tmp_path / name), initial)
 
 
 def test_resume_gives_same_history(spark, tmp_path):
     straight = start(spark, tmp_path, "straight")
-    replay(spark, straight, batches(spark), RUNS, STORE_SPEC)
+    replay(straight, batches(spark), RUNS, STORE_SPEC)
     stopped = start(spark, tmp_path, "stopped")
-    replay(spark, stopped, batches(spark), RUNS, STORE_SPEC, stop_after=2)
-    assert len(stopped.finished_runs()) == 2
-    again = VersionedHistory(spark, stopped.root, stopped.initial_path)
-    replay(spark, again, batches(spark), RUNS, STORE_SPEC)
+    replay(stopped, batches(spark), RUNS, STORE_SPEC, stop_after=2)
+    assert len(stopped.runs()) == 2
+    again = LoadedHistory(spark, stopped.root, stopped.initial_path)
+    replay(again, batches(spark), RUNS, STORE_SPEC)
     assert as_set(again.current()) == as_set(straight.current())
-    codes = [(e["run_id"], e["return_code"]) for e in again.entries()]
-    assert codes == [(1, 0), (2, 0), (3, 0), (4, -1), (5, 0)]
+    listed = again.run_list().orderBy("position").collect()
+    assert [(r.run_id, r.return_code) for r in listed] == [("1", 0), ("2", 0), ("3", 0), ("4", -1), ("5", 0)]
+    assert listed[3].message == "rejected: duplicate_key (keys C)"
 
 
 def test_rollback_restores_previous_version(spark, tmp_path):
     store = start(spark, tmp_path, "rb")
-    replay(spark, store, batches(spark), RUNS[:2], STORE_SPEC)
-    before_last = as_set(store.read_version(store.applied_stack()[0]))
+    replay(store, batches(spark), RUNS[:2], STORE_SPEC)
+    before_last = as_set(spark.read.parquet(store.runs()[0].history_path))
     store.rollback()
     assert as_set(store.current()) == before_last
     assert ("A", "a", 1, D(2024, 1, 1), OPEN, "Y") in before_last
@@ -60,32 +62,32 @@ def test_rollback_restores_previous_version(spark, tmp_path):
 
 def test_undone_run_is_applied_again_by_the_next_replay(spark, tmp_path):
     store = start(spark, tmp_path, "redo")
-    replay(spark, store, batches(spark), RUNS, STORE_SPEC)
+    replay(store, batches(spark), RUNS, STORE_SPEC)
     complete = as_set(store.current())
     store.rollback()
     assert as_set(store.current()) != complete
-    replay(spark, store, batches(spark), RUNS, STORE_SPEC)
+    replay(store, batches(spark), RUNS, STORE_SPEC)
     assert as_set(store.current()) == complete
 
 
 def test_run_that_failed_while_writing_is_applied_after_a_restart(spark, tmp_path, monkeypatch):
     straight = start(spark, tmp_path, "unbroken")
-    replay(spark, straight, batches(spark), RUNS, STORE_SPEC)
+    replay(straight, batches(spark), RUNS, STORE_SPEC)
     store = start(spark, tmp_path, "broken")
-    write = VersionedHistory._write_split
 
-    def fails_on_run_2(self, classified, spec, run, target):
-        if run.run_id == 2:
+    def fails_on_run_2(classified, path):
+        if path_of_run.pop() == 2:
             raise OSError("disk lost")  # made up for the test
-        return write(self, classified, spec, run, target)
+        return write(classified, path)
 
-    monkeypatch.setattr(VersionedHistory, "_write_split", fails_on_run_2)
-    with pytest.raises(OSError):
-        replay(spark, store, batches(spark), RUNS, STORE_SPEC)
-    assert store.finished_runs() == {1}
+    write, path_of_run = job.write_classified, [2, 1]
+    monkeypatch.setattr(job, "write_classified", fails_on_run_2)
+    with pytest.raises(RuntimeError, match="disk lost"):
+        replay(store, batches(spark), RUNS, STORE_SPEC)
+    assert [r.run_id for r in store.runs()] == ["1"]
     monkeypatch.undo()
-    again = VersionedHistory(spark, store.root, store.initial_path)
-    replay(spark, again, batches(spark), RUNS, STORE_SPEC)
+    again = LoadedHistory(spark, store.root, store.initial_path)
+    replay(again, batches(spark), RUNS, STORE_SPEC)
     assert as_set(again.current()) == as_set(straight.current())
 
 
@@ -103,18 +105,14 @@ def test_repeated_run_changes_nothing(spark, tmp_path):
     store = start(spark, tmp_path, "rep")
     twice = [RUNS[0], RunParams.of(D(2024, 1, 1), OPEN, "full", 6)]
     b = batches(spark).unionByName(stage(spark, [("A", "a", 1), ("B", "b", 2)]).selectExpr("6L AS run_id", "*"))
-    replay(spark, store, b, twice, STORE_SPEC)
-    entries = store.entries()
-    assert entries[-1]["rows_inserted"] == 0 and entries[-1]["rows_updated"] == 0
-
-
-def test_closed_rows_are_written_once(spark, tmp_path):
-    store = start(spark, tmp_path, "seg")
-    replay(spark, store, batches(spark), RUNS, STORE_SPEC)
-    versions = store.applied_stack()
-    # After the first run every version keeps the closed segments of the one before it.
-    for before, after in zip(versions[1:], versions[2:]):
-        assert after["closed"][: len(before["closed"])] == before["closed"]
+    replay(store, b, twice, STORE_SPEC)
+    last = store.runs()[-1]
+    assert last.rows_inserted == 0 and last.rows_updated == 0
+
+
+def test_history_after_all_runs(spark, tmp_path):
+    store = start(spark, tmp_path, "all")
+    replay(store, batches(spark), RUNS, STORE_SPEC)
     assert as_set(store.current()) == as_set(
         hist(
             spark,
@@ -232,8 +230,7 @@ def test_runs_by_name_share_the_closed_rows(spark, tmp_path):
             assert as_set(written) == as_set(apply_run(history, batch, STORE_SPEC, run))
 
 
-def test_reopening_a_closed_tombstone_rewrites_in_full(spark, tmp_path):
-    """A back-dated run that reopens a tombstone kept in a closed segment takes the full path."""
+def test_back_dated_run_reopens_a_tombstone(spark, tmp_path):
     initial = str(tmp_path / "tomb-initial")
     hist(spark, [("K", "k", 1, D(2024, 1, 5), OPEN, "Y")]).write.parquet(initial)
     runs = [
@@ -242,11 +239,9 @@ def test_reopening_a_closed_tombstone_rewrites_in_full(spark, tmp_path):
         RunParams.of(D(2024, 1, 5), OPEN, "delta", 3),
     ]
     b = spark.createDataFrame([(3, "K", "k2", 2)], "run_id bigint, store_id string, location string, value bigint")
-    store = VersionedHistory(spark, str(tmp_path / "tomb"), initial)
-    replay(spark, store, b, runs, STORE_SPEC)
-    assert [e["return_code"] for e in store.entries()] == [0, 0, 0]
+    store = LoadedHistory(spark, str(tmp_path / "tomb"), initial)
+    replay(store, b, runs, STORE_SPEC)
+    assert [r.return_code for r in store.runs()] == [0, 0, 0]
     expected = straight_replay(spark, spark.read.parquet(initial), b, runs, STORE_SPEC)
     assert as_set(store.current()) == as_set(expected)
     assert as_set(store.current()) == as_set(hist(spark, [("K", "k2", 2, D(2024, 1, 5), OPEN, "Y")]))
-    before, after = store.applied_stack()[-2:]
-    assert before["closed"] and not set(before["closed"]) & set(after["closed"])
