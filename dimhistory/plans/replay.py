@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from dimhistory.functions.predicates import date_lit
 from dimhistory.operators.checks import runs_preflight
+from dimhistory.operators.known import known_history
 from dimhistory.plans.job import LoadResult, load
 from dimhistory.plans.changes import CHANGE_COUNTS_SQL
 from dimhistory.plans.checks import LOAD_PREFLIGHT_SQL
@@ -167,34 +168,48 @@ def load_by_name(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
-def snapshot_history(batches: DataFrame, snapshots: DataFrame, key: str, values: list[str], marker: _dt.date = _dt.date(9999, 12, 31)) -> DataFrame:
+def snapshot_history(
+    batches: DataFrame,
+    snapshots: DataFrame,
+    key: str,
+    values: list[str],
+    marker: _dt.date = _dt.date(9999, 12, 31),
+    added: dict[str, _dt.date] | None = None,
+) -> DataFrame:
     """Versions built in one pass from ordered full snapshots.
 
     ``snapshots`` lists ``run_id`` and ``run_date`` of the snapshots to use.  They are
     numbered in date order (a small list); each key's presence and values per snapshot
     then form islands of unchanged consecutive snapshots, and each island is one version,
     ending the day before the next snapshot that lacks or changes it.
+
+    ``added`` names columns that staging gained later, with the first day that has them.  Two
+    snapshots are compared on the columns both have, so a new column opens no version by itself;
+    a version takes the column's value from its first snapshot that has it.
     """
     numbered = snapshots.withColumn("_i", F.row_number().over(Window.orderBy("run_date", "run_id")))
     listed = numbered.collect()  # a few columns of the run list; finding the usable runs reads every batch, so once only
     last_i = len(listed)
+    since = {c: sum(r["run_date"] < day for r in listed) + 1 for c, day in (added or {}).items()}
     numbered = batches.sparkSession.createDataFrame(listed, numbered.schema)
     rows = batches.join(F.broadcast(numbered), "run_id").select(key, *values, "_i")
     order = Window.partitionBy(key).orderBy("_i")
-    vals = F.struct(*[F.col(v) for v in values])
-    continues = (F.lag("_i").over(order) == F.col("_i") - 1) & F.lag(vals).over(order).eqNullSafe(vals)
+    continues = F.lag("_i").over(order) == F.col("_i") - 1
+    for v in values:
+        continues &= F.lag(v).over(order).eqNullSafe(F.col(v)) | (F.col("_i") <= since.get(v, 0))
     islands = rows.withColumn("_new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1)).withColumn(
         "_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    spans = islands.groupBy(key, "_island").agg(F.min_by(vals, F.col("_i")).alias("_v"), F.min("_i").alias("_first"), F.max("_i").alias("_last"))
+    first_values = [F.min_by(v, F.when(F.col("_i") >= since.get(v, 0), F.col("_i"))).alias(v) for v in values]
+    spans = islands.groupBy(key, "_island").agg(*first_values, F.min("_i").alias("_first"), F.max("_i").alias("_last"))
     dates = F.broadcast(numbered.select(F.col("_i").alias("_j"), F.col("run_date").alias("_date")))
-    starts = spans.join(dates, F.col("_first") == F.col("_j")).select(key, "_v", "_last", F.col("_date").alias("start_date"))
+    starts = spans.join(dates, F.col("_first") == F.col("_j")).select(key, *values, "_last", F.col("_date").alias("start_date"))
     nexts = dates.select(F.col("_j").alias("_n"), F.col("_date").alias("_next_date"))
     ended = starts.join(nexts, F.col("_last") + 1 == F.col("_n"), "left")
     is_open = F.col("_last") == F.lit(last_i)
     return ended.select(
         key,
-        *[F.col("_v")[v].alias(v) for v in values],
+        *values,
         "start_date",
         F.when(is_open, date_lit(marker)).otherwise(F.date_sub("_next_date", 1)).alias("end_date"),
         F.when(is_open, F.lit("Y")).otherwise(F.lit("N")).alias("active_flag"),
@@ -217,6 +232,15 @@ def usable_snapshots(runs: DataFrame, batches: DataFrame, key: str) -> DataFrame
     return good.withColumn("_r", F.row_number().over(last_of_day)).filter("_r = 1").drop("_r")
 
 
+def store_history_as_known(spark: SparkSession, base: str) -> DataFrame:
+    """The store history on two time axes, so that any earlier report can be reproduced."""
+    runs = read_table(spark, base, "load_runs").where(F.col("target_table") == "stores")
+    found = known_history(read_table(spark, base, "store_history"), read_table(spark, base, "store_batches"), runs, STORE_SPEC)
+    path = new_location(spark, "history_as_known")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def history_from_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """A store history backfilled from every usable full snapshot in one pass."""
     runs = read_table(spark, base, "load_runs")
@@ -247,8 +271,8 @@ SAME_DAY_RERUN_SQL = replay_sql("target_table = 'stores' AND run_date = DATE '20
 # Store history after every stores run in submission order.
 REPLAY_STORE_RUNS_SQL = replay_sql("target_table = 'stores'", 72)
 
-# Full snapshots backfilled into versions.
-HISTORY_FROM_SNAPSHOTS_SQL = """
+# The usable full snapshots, numbered by date, as the common table expression ``snaps``.
+USABLE_SNAPSHOTS_SQL = """
 WITH full_runs AS (
   SELECT run_id, run_date FROM load_runs WHERE target_table = 'stores' AND lower(trim(load_mode)) = 'full'),
 bad AS (
@@ -257,7 +281,10 @@ bad AS (
 good AS (SELECT * FROM full_runs WHERE run_id NOT IN (SELECT run_id FROM bad)),
 snaps AS (
   SELECT run_id, run_date, row_number() OVER (ORDER BY run_date, run_id) AS i
-  FROM (SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY run_id DESC) AS r FROM good) WHERE r = 1),
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY run_id DESC) AS r FROM good) WHERE r = 1)"""
+
+# Full snapshots backfilled into versions.
+HISTORY_FROM_SNAPSHOTS_SQL = USABLE_SNAPSHOTS_SQL + """,
 k AS (SELECT count(*) AS n FROM snaps),
 p AS (SELECT b.store_id, b.location, b.value, s.i FROM store_batches b JOIN snaps s USING (run_id)),
 q AS (

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from dimhistory.plans.job import LoadResult, load
 from dimhistory.session import path_exists
@@ -26,6 +27,7 @@ class LoadedHistory:
     def __init__(self, spark: SparkSession, root: str, initial_path: str):
         self.spark, self.root, self.initial_path = spark, root.rstrip("/"), initial_path
         self.schema = spark.read.parquet(initial_path).schema
+        self.listed = spark.createDataFrame([], RUN_LIST).schema
         # One row per run; read once, then kept in step by this writer.
         self._rows: list[Row] = self.run_list().orderBy("position").collect()
 
@@ -37,9 +39,10 @@ class LoadedHistory:
         return self.spark.read.schema(RUN_LIST).parquet(path)
 
     def _add(self, run_id, undone: bool, *outcome) -> None:
-        added = self.spark.createDataFrame([(len(self._rows), str(run_id), undone, *outcome)], RUN_LIST)
-        added.coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
-        self._rows += added.collect()
+        row = Row(*[f.name for f in self.listed.fields])(len(self._rows), str(run_id), undone, *outcome)
+        values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in self.listed.fields]
+        self.spark.range(1).coalesce(1).select(*values).write.mode("append").parquet(f"{self.root}/runs")
+        self._rows.append(row)
 
     def runs(self) -> list[Row]:
         """The runs that stand: those listed, without the undone ones."""
