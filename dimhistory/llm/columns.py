@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,15 @@ def add_fields(df: DataFrame, column, fields: list[str]) -> DataFrame:
     held = temp_name("struct")
     clash = [c for c in df.columns if c.lower() in {f.lower() for f in fields}]
     return df.drop(*clash).withColumn(held, column).select("*", *[F.col(held)[f].alias(f) for f in fields]).drop(held)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark goes on using a worker process after a stage; what the process keeps then counts against
+    the executor in every later one.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)

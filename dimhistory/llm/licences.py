@@ -42,8 +42,13 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
@@ -52,6 +57,8 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 )
+# Licences that begin like another one and add a clause of their own: where both are found, the longer one counts.
+EXTENDS = {"BSD-3-Clause": "BSD-2-Clause"}
 # Licences that differ from another one's text by a name and some sentences.
 VARIANTS = (
     (
@@ -64,8 +71,8 @@ VARIANTS = (
     ),
     ("AGPL-3.0", "GPL-3.0", ("GNU General Public License", "GNU Affero General Public License"), "Remote Network Interaction"),
 )
-LONGEST_BLOCK = 100  # terms; twice the longest notice
 TERM = r"[a-z0-9]+"
+LONGEST_BLOCK = 2 * max(len(re.findall(TERM, text.lower())) for _, text in TEMPLATES)  # terms
 # Words that common prose has too ("mit" is German for "with"); looked for last.
 COMMON = frozenset("a and any are as at be by can for from in is it may mit not of on or that the this to under with without you".split())
 
@@ -172,7 +179,7 @@ def notices(texts: DataFrame, threshold: float = 0.78) -> DataFrame:
     whole = likely.select("text_hash", F.lit(-1).cast("bigint").alias("unit"), F.col("text").alias("line"))
     noticed = close_units(line_blocks(likely, pattern).unionByName(whole), weights, threshold).withColumn("complete", F.lit(False))
     licences = close_units(whole, TemplateWeights(licence_texts()), threshold).withColumn("complete", F.lit(True))
-    best = F.max(F.struct("complete", F.round("similarity", 9).alias("similarity"), "terms", "licence"))
+    best = F.max(F.struct("complete", (~F.col("complete") & F.col("licence").isin(*EXTENDS)).alias("extends"), F.round("similarity", 9).alias("similarity"), "terms", "licence"))
     found = noticed.unionByName(licences).groupBy("text_hash").agg(best.alias("best"), F.max(F.col("unit") == -1).alias("is_licence_file"))
     return found.select("text_hash", "best.licence", "best.similarity", "is_licence_file")
 
@@ -197,17 +204,19 @@ def scan_licences(files: DataFrame, threshold: float = 0.78) -> DataFrame:
     """One row per row of ``files(path, text, ...)``, without the text, plus the columns
     ``licence`` (NULL if none), ``origin`` ("notice", "folder" or NULL), ``similarity`` of the
     notice and ``licence_path``, the file that the licence comes from."""
-    others = [c for c in files.columns if c.lower() not in {"path", "text", "licence", "origin", "similarity", "licence_path", "folder", "text_hash", "is_licence_file"}]
+    results = ("licence", "origin", "similarity", "licence_path")
+    others = [c for c in files.columns if c.lower() not in {"path", "text", *results}]
+    rest = F.struct(F.lit(None).alias("_"), *others).alias("rest")  # kept apart, as their names may be those used here
     folder = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).when(F.col("path").isNotNull(), F.lit(""))
     own = notices(files, threshold)
-    marked = files.select("path", *others, folder.alias("folder"), F.xxhash64("text").alias("text_hash")).join(own, "text_hash", "left").drop("text_hash")
+    marked = files.select("path", rest, folder.alias("folder"), F.xxhash64("text").alias("text_hash")).join(own, "text_hash", "left").drop("text_hash")
     marked = materialize(files.sparkSession, marked, "noticed_files")  # read for the files and for their folders
     inherited = folder_licences(marked).select("folder", F.col("licence").alias("above"), F.col("licence_path").alias("above_path"))
     joined = marked.join(inherited, "folder", "left")
     origin = F.when(F.col("licence").isNotNull(), "notice").when(F.col("above").isNotNull(), "folder")
     return joined.select(
         "path",
-        *others,
+        *[F.col("rest")[c].alias(c) for c in others],
         F.coalesce("licence", "above").alias("licence"),
         origin.alias("origin"),
         "similarity",

@@ -4,11 +4,11 @@ Two documents overlap when they share a rare line, one of at least ``min_words``
 neighbouring short lines that together have as many; a short line alone recurs by chance.  In
 scripts without spaces two characters count as a word.  Each such passage brings a document one
 partner, the earliest document that holds it, so a passage shared by thousands of documents makes thousands
-of pairs and not millions.  The two documents are then aligned with patience diff (rare lines
-that are unique on both sides anchor the alignment, equal neighbours extend it), and aligned
-blocks of at least ``min_words`` words leave the later document.  Passages that do not align,
-since they stand in another order or are held several times, are then looked up one by one.
-Every removed line therefore stays in an earlier document.
+of pairs and not millions.  The passages of the two documents are then aligned with patience diff:
+those that can be told apart by their order of occurrence anchor the alignment, and equal lines
+beside them go along.  Aligned passages leave the later document, and what is left is aligned
+again, so passages in another order or held several times are found too.  Every removed line
+therefore stays in an earlier document.
 
 "Earlier" means a smaller doc_id; a document whose partner serves many others is split over
 tasks by the others' hash.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from array import array
 from bisect import bisect_left
+from collections import Counter
 
 import pyarrow as pa
 import xxhash
@@ -37,14 +38,14 @@ PAIRS_PER_TASK = 500
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
-def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int, rare: set[int]) -> list[tuple[int, int]]:
-    """Longest rising run of rare lines that are unique in both slices, as (place in a, place in b)."""
-    place_a: dict[int, int] = {}
+def anchors(a: list, b: list, a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
+    """Longest rising run of entries that are unique in both slices, as (place in a, place in b)."""
+    place_a: dict = {}
     for i in range(a0, a1):
         place_a[a[i]] = -1 if a[i] in place_a else i
-    place_b: dict[int, int] = {}
+    place_b: dict = {}
     for j in range(b0, b1):
-        if b[j] in rare and place_a.get(b[j], -1) >= 0:
+        if place_a.get(b[j], -1) >= 0:
             place_b[b[j]] = -1 if b[j] in place_b else j
     shared = sorted((j, place_a[h]) for h, j in place_b.items() if j >= 0)
     ends, tops, before = [], [], []
@@ -60,9 +61,8 @@ def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int, rare
     return run[::-1]
 
 
-def patience(a: list[int], b: list[int], rare: set[int] | None = None) -> list[tuple[int, int]]:
-    """Aligned lines of ``a`` and ``b``, in order; only ``rare`` lines anchor (by default all)."""
-    rare = set(b) if rare is None else rare
+def patience(a: list, b: list) -> list[tuple[int, int]]:
+    """Aligned entries of ``a`` and ``b``, in order."""
     matched, todo = [], [(0, len(a), 0, len(b))]
     while todo:
         a0, a1, b0, b1 = todo.pop()
@@ -74,7 +74,7 @@ def patience(a: list[int], b: list[int], rare: set[int] | None = None) -> list[t
             matched.append((a1, b1))
         if a0 == a1 or b0 == b1:
             continue
-        run = anchors(a, b, a0, a1, b0, b1, rare)
+        run = anchors(a, b, a0, a1, b0, b1)
         for i, j in run:
             todo.append((a0, i, b0, j))
             a0, b0 = i, j
@@ -100,44 +100,55 @@ def passages(lines: list[int], words: list[int], min_words: int) -> list[tuple[i
     return found
 
 
+def numbered(runs: list[tuple]) -> list[tuple]:
+    """Each run with how often it came before, which makes all of them different."""
+    seen: Counter = Counter()
+    found = []
+    for run in runs:
+        found.append((run, seen[run]))
+        seen[run] += 1
+    return found
+
+
+def aligned_either_way(a: list, b: list) -> list[tuple[int, int]]:
+    """Alignment of ``a`` and ``b``, or of ``a`` from its end where that aligns more.
+
+    One of the two has at least the square root of the entries they share, so aligning what is left
+    again and again takes few rounds in any order.
+    """
+    found = patience(a, b)
+    if len(found) ** 2 < len(b):
+        found = max(found, [(len(a) - 1 - i, j) for i, j in patience(a[::-1], b)], key=len)
+    return found
+
+
 def repeated_lines(earlier: list[int], later: list[int], words: list[int], min_words: int = MIN_WORDS) -> list[int]:
     """Places in ``later`` that leave it: every passage that ``earlier`` has, with its equal neighbours.
 
-    ``words`` counts the words of the lines of ``later``.
+    The passages of both documents are aligned, copies in the order of their occurrence: first those
+    with equal lines on both sides, then on one side, then all.  What is aligned leaves, and the rest
+    is aligned again, until no passage of the earlier document is left.  ``words`` counts the words
+    of the lines of ``later``.
     """
-    gone: set[int] = set()
-    blocks: list[list[tuple[int, int]]] = []
-    for i, j in patience(earlier, later, {h for h, n in zip(later, words) if n >= min_words}):
-        if not blocks or (i, j) != (blocks[-1][-1][0] + 1, blocks[-1][-1][1] + 1):
-            blocks.append([])
-        blocks[-1].append((i, j))
-    for block in blocks:
-        if sum(words[j] for _, j in block) >= min_words:
-            gone.update(j for _, j in block)
-
-    # What did not align is looked up, at best where the line before or after is equal too.
     length = dict(zip(later, words))
-    before: dict[tuple, int] = {}
-    after: dict[tuple, int] = {}
-    for i, end in passages(earlier, [length.get(h, min_words) for h in earlier], min_words):
-        run = tuple(earlier[i:end])
-        for key in (run, (run, earlier[i - 1] if i else None)):
-            before.setdefault(key, i)
-        for key in (run, (run, earlier[end] if end < len(earlier) else None)):
-            after.setdefault(key, end)
-    for j, end in passages(later, words, min_words):
-        run = tuple(later[j:end])
-        if run not in before or not gone.isdisjoint(range(j, end)):
-            continue
-        gone.update(range(j, end))
-        i = before.get((run, later[j - 1] if j else None), before[run])
-        while i and j and j - 1 not in gone and earlier[i - 1] == later[j - 1]:
-            i, j = i - 1, j - 1
-            gone.add(j)
-        i = after.get((run, later[end] if end < len(later) else None), after[run])
-        while i < len(earlier) and end < len(later) and end not in gone and earlier[i] == later[end]:
-            gone.add(end)
-            i, end = i + 1, end + 1
+    held = passages(earlier, [length.get(h, min_words) for h in earlier], min_words)
+    known = {tuple(earlier[i:end]) for i, end in held}
+    left = [(j, end) for j, end in passages(later, words, min_words) if tuple(later[j:end]) in known]
+    gone: set[int] = set()
+    for before, after in ((1, 1), (0, 1), (1, 0), (0, 0)):
+        around = lambda lines, found: numbered([tuple(lines[max(i - before, 0) : end + after]) for i, end in found])
+        places = around(earlier, held) if left else []
+        while aligned := aligned_either_way(places, around(later, left)):
+            for x, y in aligned:
+                (i, i_end), (j, end) = held[x], left[y]
+                gone.update(range(j, end))
+                while i and j and j - 1 not in gone and earlier[i - 1] == later[j - 1]:
+                    i, j = i - 1, j - 1
+                    gone.add(j)
+                while i_end < len(earlier) and end < len(later) and end not in gone and earlier[i_end] == later[end]:
+                    gone.add(end)
+                    i_end, end = i_end + 1, end + 1
+            left = [(j, end) for j, end in left if not gone.issuperset(range(j, end))]
     return sorted(gone)
 
 

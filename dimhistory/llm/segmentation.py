@@ -32,6 +32,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.llm.columns import release_memory
+
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 BATCH_BYTES = 1_200_000  # text encoded at once: the more, the more words repeat and share a lattice
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -442,5 +444,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2,
                 restores = pa.array([back == (texts[i] or "") for i, back in zip(owner, decode_ids(ids, pieces))])
                 columns = [part["doc_id"].take(pa.array(owner)), order, ids, *logs, restores]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "sample", "ids", "log_probability", "log_inclusion", "restores"])
+                del texts, found, flat, ids, owner, order, columns
+            release_memory()
 
     return rows.mapInArrow(encoded, f"doc_id {kind}, sample int, ids array<int>, log_probability double, log_inclusion double, restores boolean")

@@ -277,3 +277,17 @@ def test_notices_wrapped_over_several_lines(spark):
     files = [(f"{k}{width}.c", "/*\n * " + "\n * ".join(textwrap.wrap(t, width)) + "\n */" + code) for k, t in notices.items() for width in (30, 70)]
     out = licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
     assert {r.path: r.licence for r in out} == {f"{k}{width}.c": k for k in notices for width in (30, 70)}
+
+
+def test_standard_headers_above_code(spark):
+    """The headers that the licences themselves ask for, at full length."""
+    no_warranty = "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+    code = "\n\nint main() { return 0; }\n" * 9
+    gnu = {k: next(t for n, t in licences.TEMPLATES if n == k and len(t) > 150) for k in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")}
+    headers = {k: f"Copyright (C) 2019 The Authors\n\n{t}.\n\n{no_warranty}" for k, t in gnu.items()}
+    headers |= {k: t for k, t in licences.licence_texts() if k.startswith("BSD")}
+    files = [(f"{k}/x.c", "/*\n * " + "\n * ".join(line for part in t.split("\n") for line in textwrap.wrap(part, 72) or [""]) + "\n */" + code, 7) for k, t in headers.items()]
+    frame = spark.createDataFrame(files, "path string, text string, above int").withColumn("folder", F.lit("kept")).withColumn("text_hash", F.lit("kept"))
+    out = licences.scan_licences(frame).collect()
+    assert {r.path: r.licence for r in out} == {f"{k}/x.c": k for k in headers}
+    assert {(r.above, r.folder, r.text_hash) for r in out} == {(7, "kept", "kept")}
