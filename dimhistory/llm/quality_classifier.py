@@ -135,10 +135,16 @@ def _vectors(text: Column) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Discriminant:
-    """Fit on at most about ``max_rows`` rows of ``labels(doc_id, label)`` and their texts."""
+    """Fit on at most about ``max_rows`` rows of ``labels(doc_id, label)`` and their texts.
+
+    Without any labelled document, every text scores one half.
+    """
     sample = labelled_sample(docs, labels, max_rows)
     rows = sample.select("label", _vectors(F.col("text")).alias("x")).toArrow()
-    x = np.array(rows["x"].to_pylist(), float).reshape(len(rows), -1)
+    if not len(rows):
+        size = len(statistics(None))
+        return Discriminant(np.zeros((2, size)), np.zeros((2, size, size)), np.zeros(2))
+    x = np.array(rows["x"].to_pylist(), float)
     return fit_discriminant(x, np.array(rows["label"].to_pylist(), int))
 
 

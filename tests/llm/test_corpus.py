@@ -149,7 +149,7 @@ def test_passages_of_short_lines_and_without_spaces_are_cut(spark):
     assert out == {1: rows[0][1], 2: "Two", 3: unspaced, 4: "四", 5: rows[4][1]}
 
 
-def test_quotations_are_found_and_clean_documents_left(spark):
+def test_quotations_are_found_and_clean_documents_left(spark, monkeypatch):
     rng = random.Random(8)
     items = [(i, " ".join(words(rng, n))) for i, n in enumerate([3, 6, 9, 15, 22, 31, 48, 70, 400])] + [(50, None), (51, ""), (None, "a b c d e f")]
     rows = []
@@ -164,6 +164,9 @@ def test_quotations_are_found_and_clean_documents_left(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(9)} | {(20, 7)}
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [21, 22, 23, 24]
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 3)
+    key = lambda r: (r.doc_id, r.item_id, r.first_word, round(r.similarity, 9))
+    assert sorted(map(key, decontamination.quotations(docs, benchmark).collect())) == sorted(map(key, found.collect()))
 
 
 def test_every_quotation_at_the_threshold_is_found():

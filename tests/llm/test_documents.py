@@ -146,13 +146,38 @@ def test_classifiers_need_both_labels(spark):
     for module in (quality_classifier, toxicity):
         with pytest.raises(ValueError):
             module.fit(docs, labels)
+        module.fit(docs.limit(0), labels.limit(0))
 
 
 def test_grammar_weighs_clauses():
     model = toxicity.ToxicityModel.of({"grumbl": 5.0})  # a made-up insult
-    weight = lambda text: sum(toxicity.clause_weights(text, model))
+    weight = lambda text: sum(np.dot(clause, model.patterns) for clause in toxicity.clause_matches(text, model))
     assert weight("you grumbler") > weight("the grumbler") > weight("not a grumbler") > 0
     assert weight("they said he is a grumbler") < weight("he is a grumbler")
     assert weight("I will kill you") > 0 == weight("they kill time")
     assert weight("I will kill time. You wait") == 0  # the clauses are apart
     assert weight("a grumbler. a grumbler") == 2 * weight("a grumbler")
+
+
+def test_patterns_decide_where_words_are_equal():
+    """Texts with the same made-up insult, toxic only when it is aimed at someone and not reported."""
+    rng = random.Random(9)
+    model = toxicity.ToxicityModel.of({"grumbl": 5.0})
+    frames = [("You are a grumbler.", 1), ("She said you are a grumbler.", 0), ("The grumbler sat there.", 0), ("You are not a grumbler.", 0)]
+    rows = [(prose(rng, 9) + " " + text, label) for text, label in frames for _ in range(50)]
+    found = np.array([toxicity.evidence(text, model) for text, _ in rows])
+    labels = np.array([label for _, label in rows], float)
+    patterns, shift = toxicity.fit_patterns(found, labels)
+    assert ((found @ patterns + shift > 0) == labels).all()
+    together = found.sum(1)  # the words alone
+    assert len(set(together.round(6))) == 1
+
+
+def test_coverage_rejects_what_the_base_rule_keeps():
+    """One in ten words repeats, which the base rule allows, but these words hold most of the characters."""
+    heavy = [f"{'long' * 6}{i}" for i in range(14)]
+    plain = [f"w{i}" for i in range(140)]
+    text = " ".join([*heavy, *plain, *heavy])
+    n_words, _, _, _, repeated, failed, kept, *_ = quality_rules.measure(text, quality_rules.RepetitionLimits())
+    assert (n_words, repeated, failed, kept) == (168, 28, False, False)
+    assert quality_rules.measure(" ".join([*heavy, *plain]), quality_rules.RepetitionLimits())[6]
