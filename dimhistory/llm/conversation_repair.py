@@ -165,6 +165,7 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
 
     space = F.lit(" ")
     turn = F.struct(F.col("turn"), F.coalesce("role", space).alias("role"), F.coalesce("text", space).alias("text"))
-    numbers = F.max("turn") - F.min("turn") + 1 - F.countDistinct("turn")
-    gathered = turns.groupBy("conv_id").agg(F.coalesce(numbers, F.lit(0)).cast("bigint").alias("gaps"), F.sort_array(F.collect_list(turn)).alias("turns"))
-    return gathered.select("conv_id", "gaps", repaired("turns").alias("found")).select("conv_id", "gaps", "found.*")
+    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    numbers = F.array_distinct(F.array_compact("turns.turn"))
+    gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers), F.lit(0)).cast("bigint")
+    return gathered.select("conv_id", gaps.alias("gaps"), repaired("turns").alias("found")).select("conv_id", "gaps", "found.*")

@@ -427,6 +427,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2,
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = _encoder(vocabulary, samples, sharpness)
         pieces = pa.array(vocabulary.pieces, pa.large_binary())
         for batch in batches:
