@@ -6,7 +6,7 @@ import os
 import pytest
 
 from compare import assert_same
-from dimhistory.plans import changes, checks, history_views, landing, loads, receipts, replay
+from dimhistory.plans import changes, checks, coverage, history_views, landing, loads, receipts, replay, star_schema
 from dimhistory.streaming import jobs
 
 CASES = [
@@ -48,6 +48,9 @@ CASES = [
     (replay.same_day_rerun, replay.SAME_DAY_RERUN_SQL),
     (replay.load_by_name, replay.LOAD_BY_NAME_SQL),
     (replay.history_from_snapshots, replay.HISTORY_FROM_SNAPSHOTS_SQL),
+    (coverage.store_assortment_timeline, coverage.STORE_ASSORTMENT_TIMELINE_SQL),
+    (coverage.placeholder_versions, coverage.PLACEHOLDER_VERSIONS_SQL),
+    (star_schema.receipts_star_schema, star_schema.RECEIPTS_STAR_SCHEMA_SQL),
     (receipts.receipts_as_of_join, receipts.RECEIPTS_AS_OF_JOIN_SQL),
     (receipts.receipts_by_location_version, receipts.RECEIPTS_BY_LOCATION_VERSION_SQL),
     (receipts.orphan_receipts, receipts.ORPHAN_RECEIPTS_SQL),
