@@ -40,7 +40,8 @@ def quarantine_reasons(batches: DataFrame, keys: list[str], group: list[str]) ->
     """Every staged row with ``reason``: null_key, duplicate_key, or NULL when loadable.
 
     Repeated keys are found by an aggregate joined back on (group, keys); a hot key is
-    split by the adaptive skew-join handling of the shuffled join.
+    split by the adaptive skew-join handling of the shuffled join.  Rows without a key stay out of
+    the join, which would send all those of a group to one task.
     """
     not_null = F.lit(True)
     for k in keys:
@@ -52,13 +53,9 @@ def quarantine_reasons(batches: DataFrame, keys: list[str], group: list[str]) ->
         .filter(F.col("_n") > 1)
         .select(*group, *keys, F.lit(True).alias("_dup"))
     )
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    return batches.join(repeated, [*group, *keys], "left").select(
-        *batches.columns,
-        F.when(any_null, F.lit(NULL_KEY)).when(F.col("_dup"), F.lit(DUPLICATE_KEY)).alias("reason"),
-    )
+    keyed = batches.filter(not_null).join(repeated, [*group, *keys], "left")
+    keyless = batches.filter(~not_null).select(*batches.columns, F.lit(NULL_KEY).alias("reason"))
+    return keyed.select(*batches.columns, F.when(F.col("_dup"), F.lit(DUPLICATE_KEY)).alias("reason")).unionByName(keyless)
 
 
 def write_split(marked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from dimhistory.operators.counts import change_counts_per_run
 from dimhistory.operators.versioning import CHANGE, changeset as changeset_of
 from dimhistory.sources.tables import batch_of, earliest_run, read_table, runs_for
 from dimhistory.plans.checks import LOAD_PREFLIGHT_SQL
-from dimhistory.spec import DELTA, FULL, STORE_SPEC
+from dimhistory.spec import ASSORTMENT_SPEC, DELTA, FULL, STORE_SPEC, HistorySpec
 
 STORES = "stores"
 HISTORY_COLUMNS = ["store_id", "location", "value", "start_date", "end_date", "active_flag"]
@@ -81,28 +81,25 @@ def change_preview(spark: SparkSession, base: str, per_kind: int = 5) -> DataFra
     )
 
 
+def _counts_per_valid_run(spark: SparkSession, base: str, name: str, target: str, spec: HistorySpec) -> DataFrame:
+    history = read_table(spark, base, f"{name}_history")
+    batches = read_table(spark, base, f"{name}_batches")
+    runs = runs_for(read_table(spark, base, "load_runs"), target)
+    checked = runs_preflight(history, batches, runs, spec).filter("passes").select("run_id")
+    valid = runs.join(checked, "run_id").select("run_id", "run_date", "end_marker", normalized_mode().alias("mode"))
+    # One row per run, taken to the driver so that the checks run once, not per use.
+    return change_counts_per_run(history, batches, spark.createDataFrame(valid.collect(), valid.schema), spec)
+
+
 def change_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per valid stores run, applied alone to the given history: how many of each change."""
-    history = read_table(spark, base, "store_history")
-    batches = read_table(spark, base, "store_batches")
-    runs = runs_for(read_table(spark, base, "load_runs"), STORES)
-    checked = runs_preflight(history, batches, runs, STORE_SPEC).filter("passes").select("run_id")
-    # The valid-run list is one row per run; cached so the checks run once, not per use.
-    valid = runs.join(checked, "run_id").select("run_id", "run_date", "end_marker", normalized_mode().alias("mode")).cache()
-    return change_counts_per_run(history, batches, valid, STORE_SPEC)
+    return _counts_per_valid_run(spark, base, "store", STORES, STORE_SPEC)
 
 
 def assortment_change_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per valid assortment run, applied alone to the given assortment history: how many
     store-and-SKU keys (or current rows, for delete and keep) fall in each kind of change."""
-    from dimhistory.spec import ASSORTMENT_SPEC
-
-    history = read_table(spark, base, "assortment_history")
-    batches = read_table(spark, base, "assortment_batches")
-    runs = runs_for(read_table(spark, base, "load_runs"), "assortment")
-    checked = runs_preflight(history, batches, runs, ASSORTMENT_SPEC).filter("passes").select("run_id")
-    valid = runs.join(checked, "run_id").select("run_id", "run_date", "end_marker", normalized_mode().alias("mode")).cache()
-    return change_counts_per_run(history, batches, valid, ASSORTMENT_SPEC)
+    return _counts_per_valid_run(spark, base, "assortment", "assortment", ASSORTMENT_SPEC)
 
 
 _EARLIEST = """

@@ -44,10 +44,10 @@ def parse_date(value) -> _dt.date | None:
 
 
 def normalize_mode(mode: str | None) -> str | None:
-    """Trim and case-fold a load mode; return None when it is neither full nor delta."""
+    """Trim (spaces only, as SQL does) and case-fold a load mode; None when it is neither full nor delta."""
     if mode is None:
         return None
-    folded = mode.strip().lower()
+    folded = mode.strip(" ").lower()
     return folded if folded in (FULL, DELTA) else None
 
 

@@ -25,6 +25,7 @@ BASE = [
         (BASE, [("A", "x", 1)], RunParams.of(D(2024, 2, 1), None), "stale_end"),
         (BASE, [("A", "x", 1)], RunParams.of(D(2023, 12, 20)), "stale_end"),
         (BASE, [("A", "x", 1)], RunParams.of(D(2024, 2, 1), OPEN, "fulll"), "mode"),
+        (BASE, [("A", "x", 1)], RunParams.of(D(2024, 2, 1), OPEN, "full\t"), "mode"),  # only spaces are trimmed
     ],
 )
 def test_rejected_runs_leave_history(spark, tmp_path, history_rows, batch_rows, run, check):
